@@ -1,0 +1,157 @@
+"""The warehouse: six Parquet tables with all-or-nothing appends and whole-table swaps.
+
+Layout under the warehouse root, for each table:
+
+    <table>/g000000/000001-<token>/part-*.parquet   appended segment
+    <table>/g000001/000000-<token>/...              a rewrite starts a new generation
+
+A segment counts once Spark's job commit has written its `_SUCCESS` marker,
+so a write that stops part way leaves nothing readers can see. A rewrite
+writes the complete table as the first segment of a new generation, which
+becomes current only when committed. Generation 0 may start from a seed
+folder holding `<table>.parquet`, read in place and never copied. Listing
+goes through the Hadoop FileSystem API, so any storage Spark can write works.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kinetiq.schemas import WAREHOUSE
+
+_GEN = re.compile(r"^g(\d{6})$")
+_SEG = re.compile(r"^(\d{6})-[0-9a-f]+$")
+
+
+class Warehouse:
+    """Six warehouse tables (plus quarantine tables) under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.seed = seed.rstrip("/") if seed else None
+        self.on_commit: list[Callable[[str], None]] = []
+
+    # -- file system -------------------------------------------------------
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _children(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p))
+
+    def _committed(self, segment_dir: str) -> bool:
+        return self._exists(f"{segment_dir}/_SUCCESS")
+
+    # -- layout ------------------------------------------------------------
+    def _generation(self, table: str) -> int:
+        """The newest generation whose first segment is committed (0 if none)."""
+        best = 0
+        for name in self._children(f"{self.root}/{table}"):
+            m = _GEN.match(name)
+            if not m or int(m.group(1)) == 0:
+                continue
+            gdir = f"{self.root}/{table}/{name}"
+            if any(s.startswith("000000-") and self._committed(f"{gdir}/{s}") for s in self._children(gdir)):
+                best = max(best, int(m.group(1)))
+        return best
+
+    def _segments(self, table: str, gen: int) -> list[str]:
+        gdir = f"{self.root}/{table}/g{gen:06d}"
+        segs = [s for s in self._children(gdir) if _SEG.match(s)]
+        return [f"{gdir}/{s}" for s in segs if self._committed(f"{gdir}/{s}")]
+
+    def _new_segment(self, table: str, gen: int, first: bool = False) -> str:
+        gdir = f"{self.root}/{table}/g{gen:06d}"
+        if first:
+            seq = 0
+        else:
+            used = [int(m.group(1)) for s in self._children(gdir) if (m := _SEG.match(s))]
+            seq = max(used, default=0) + 1
+        return f"{gdir}/{seq:06d}-{uuid.uuid4().hex}"
+
+    def schema(self, table: str) -> StructType:
+        return WAREHOUSE[table][0]
+
+    def paths(self, table: str) -> list[str]:
+        gen = self._generation(table)
+        paths = []
+        if gen == 0 and self.seed and self._exists(f"{self.seed}/{table}.parquet"):
+            paths.append(f"{self.seed}/{table}.parquet")
+        return paths + self._segments(table, gen)
+
+    # -- reads -------------------------------------------------------------
+    def table(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The committed contents of a table, listed now and fixed for this DataFrame."""
+        schema = schema or self.schema(table)
+        paths = self.paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in WAREHOUSE}
+
+    def max_id(self, table: str) -> int:
+        value = self.table(table).agg(F.max(WAREHOUSE[table][1])).first()[0]
+        return int(value) if value is not None else 0
+
+    # -- writes ------------------------------------------------------------
+    def _write(self, df: DataFrame, path: str, schema: StructType | None, sort: list[str] | None) -> int:
+        if schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if sort:
+            df = df.sortWithinPartitions(*sort)
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return int(obs.get.get("rows", 0))
+
+    def append(self, table: str, df: DataFrame, sort: list[str] | None = None) -> int:
+        """Append rows as one new segment; returns the number of rows written."""
+        gen = self._generation(table)
+        rows = self._write(df, self._new_segment(table, gen), self.schema(table), sort)
+        self._notify(table)
+        return rows
+
+    def replace(self, table: str, df: DataFrame, sort: list[str] | None = None) -> int:
+        """Rewrite a table whole into a new generation; current only once committed."""
+        gen = max([int(m.group(1)) for n in self._children(f"{self.root}/{table}") if (m := _GEN.match(n))] + [0])
+        rows = self._write(df, self._new_segment(table, gen + 1, first=True), self.schema(table), sort)
+        self._notify(table)
+        return rows
+
+    def quarantine(self, name: str, df: DataFrame) -> int:
+        """Keep rejected rows, with their reasons, in `_quarantine/<name>` for review."""
+        return self._write(df, f"{self.root}/_quarantine/{name}/{uuid.uuid4().hex}", None, None)
+
+    def quarantined(self, name: str) -> DataFrame | None:
+        base = f"{self.root}/_quarantine/{name}"
+        dirs = [f"{base}/{d}" for d in self._children(base) if self._committed(f"{base}/{d}")]
+        return self.spark.read.parquet(*dirs) if dirs else None
+
+    def _notify(self, table: str) -> None:
+        for hook in self.on_commit:
+            hook(table)
+
+    def stats(self, names) -> list[tuple[str, int, int | None, int | None]]:
+        """(table, rows, smallest id, largest id) of each named table."""
+        out = []
+        for name in names:
+            key = WAREHOUSE[name][1]
+            r = self.table(name).agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+            out.append((name, int(r[0]), r[1], r[2]))
+        return out
