@@ -12,14 +12,18 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's spark.checkpoint.dir for reliable checkpoints."""
+    """The session's reliable checkpoint folder, from spark.checkpoint.dir.
+
+    When the session names none, a folder under spark.sql.warehouse.dir is
+    used, which on a cluster is shared storage as well.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for reliable checkpoints")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -119,7 +123,8 @@ def build_members(clean: DataFrame, members: DataFrame, seq: str | None = None)
         max_id(members, "UserID"),
     )
     return ranked.select(
-        "UserID", "FirstName", "LastName", as_decimal(F.col("Height"), 5, 2).alias("Height")
+        "UserID", "FirstName", "LastName", as_decimal(F.col("Height"), 5, 2).alias("Height"),
+        *([F.col("_seq").alias(seq)] if seq else []),
     )
 
 

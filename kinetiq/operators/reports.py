@@ -33,8 +33,9 @@ def first_training_rows(metrics: DataFrame) -> DataFrame:
     aggregate with map-side combining, so no group is ever sorted whole.
     """
     order = ["Date", "TrainingProgramName", "TrainingSplit", "Weight", "TrainingProgramID"]
+    ranked = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     best = metrics.groupBy("UserID", "Week", "Exercise").agg(
-        F.min(F.struct(*order, *TRAINING_CARD_METRICS)).alias("_first")
+        F.min(F.struct(*ranked, *TRAINING_CARD_METRICS)).alias("_first")
     )
     return best.select("UserID", "Week", "Exercise", *[F.col(f"_first.{m}").alias(m) for m in TRAINING_CARD_METRICS])
 

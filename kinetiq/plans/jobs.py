@@ -345,22 +345,26 @@ def weekly_refresh(spark, folder):
     return spark.createDataFrame(rows, "table_name string, rows_appended bigint, rows_after bigint")
 
 
+def workbook_sequence(rows: DataFrame) -> DataFrame:
+    """Tag sheet rows with `_seq`: their workbook's arrival (first _modified, then _file)."""
+    arrival = rows.groupBy("_file").agg(F.min("_modified").alias("_arrived"))
+    return rows.join(arrival, "_file").withColumn("_seq", F.struct("_arrived", "_file")).drop("_arrived")
+
+
 def incremental_load_sequence(spark, folder):
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "sequence")
-    rows = t.weigh_sheet_rows.withColumn("_seq", F.struct("_modified", "_file"))
-    result = loads.weigh_workbook_load(wh, rows, seq="_seq", keep_batches=True)
-    files = rows.select("_file").distinct()
-    per = {
-        "members_appended": result.batches["members"].groupBy(F.col("_seq._file").alias("_file")).count(),
-        "weigh_ins_appended": result.batches["weigh_ins"].groupBy("_file").count(),
-        "body_measures_appended": result.batches["body_measures"].groupBy("_file").count(),
-    }
-    out = files
-    for name, counts in per.items():
-        out = out.join(counts.withColumnRenamed("count", name), "_file", "left")
-    out = out.select("_file", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in per])
-    return spark.createDataFrame(out.collect(), out.schema)
+    rows = workbook_sequence(t.weigh_sheet_rows)
+    per: dict[str, DataFrame] = {}
+    loads.weigh_workbook_load(wh, rows, seq="_seq", per_batch=per)
+    out = rows.select("_file").distinct()
+    for table in ("members", "weigh_ins", "body_measures"):
+        counts = per[table].select(F.col("_seq._file").alias("_file"), F.col("count").alias(f"{table}_appended"))
+        out = out.join(counts, "_file", "left")
+    return out.select(
+        "_file", *[F.coalesce(F.col(f"{t}_appended"), F.lit(0)).cast("long").alias(f"{t}_appended")
+                   for t in ("members", "weigh_ins", "body_measures")]
+    )
 
 
 # -- table maintenance ------------------------------------------------------------------

@@ -45,6 +45,12 @@ def _seq_cols(seq: str | None) -> tuple[str, ...]:
     return (seq,) if seq else ()
 
 
+def _count_batches(per_batch, table: str, rows: DataFrame, seq: str | None) -> None:
+    """Rows appended per batch, computed now from rows whose ids are already fixed."""
+    if per_batch is not None and seq:
+        per_batch[table] = rows.groupBy(seq).count().checkpoint(eager=True)
+
+
 # -- weigh-in workbooks ------------------------------------------------------
 def weigh_batch(sheet_rows: DataFrame, members: DataFrame, seq: str | None = None):
     """Cleaned rows, validation and the facts of each valid row with every matching member."""
@@ -61,14 +67,20 @@ def new_weigh_facts(ok: DataFrame, stored: DataFrame, seq: str | None = None) ->
 
 
 def weigh_workbook_load(
-    wh: Warehouse, sheet_rows: DataFrame, seq: str | None = None, hook: Hook = None
+    wh: Warehouse, sheet_rows: DataFrame, seq: str | None = None, hook: Hook = None,
+    per_batch: dict[str, DataFrame] | None = None,
 ) -> dict[str, int]:
-    """Load weigh-in sheet rows into members, weigh_ins and body_measures."""
+    """Load weigh-in sheet rows into members, weigh_ins and body_measures.
+
+    Returns rows appended per table. With `seq` and a `per_batch` dict, it also
+    fills per_batch[table] with the rows appended by each batch (`seq`, count).
+    """
     clean = prepare.clean_weigh_rows(sheet_rows, keep=_seq_cols(seq)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         appended = {}
         new_members = keys.build_members(clean, wh.table("members"), seq)
         appended["members"] = wh.append("members", new_members, sort=["UserID"])
+        _count_batches(per_batch, "members", new_members, seq)
         _done(hook, "members")
 
         validated = quality.validate_weigh_rows(clean)
@@ -84,11 +96,13 @@ def weigh_workbook_load(
         weigh = new_weigh_facts(ok, wh.table("weigh_ins"), seq)
         weigh = keys.dense_ids(weigh, "WeighInID", order, wh.max_id("weigh_ins"))
         appended["weigh_ins"] = wh.append("weigh_ins", weigh, sort=["UserID", "Date"])
+        _count_batches(per_batch, "weigh_ins", weigh, seq)
         _done(hook, "weigh_ins")
 
         measures = new_weigh_facts(ok, wh.table("body_measures"), seq)
         measures = keys.dense_ids(measures, "MeasurementID", order, wh.max_id("body_measures"))
         appended["body_measures"] = wh.append("body_measures", measures, sort=["UserID", "Date"])
+        _count_batches(per_batch, "body_measures", measures, seq)
         _done(hook, "body_measures")
         return appended
     finally:

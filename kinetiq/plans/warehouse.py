@@ -103,6 +103,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def raw(self, table: str) -> DataFrame:
+        """The committed contents with the column types the files were written with."""
+        paths = self.paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema(table))
+        return self.spark.read.parquet(*paths)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE}
 
