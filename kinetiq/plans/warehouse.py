@@ -110,6 +110,13 @@ class Warehouse:
             return self.spark.createDataFrame([], self.schema(table))
         return self.spark.read.parquet(*paths)
 
+    def appended(self, table: str) -> DataFrame:
+        """Rows appended to the current generation of a table, without the seed rows."""
+        paths = self._segments(table, self._generation(table))
+        if not paths:
+            return self.spark.createDataFrame([], self.schema(table))
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE}
 
