@@ -367,6 +367,28 @@ def incremental_load_sequence(spark, folder):
     )
 
 
+class LoadInterrupted(RuntimeError):
+    """Raised to stop a load between two table appends."""
+
+
+def resume_interrupted_load(spark, folder):
+    """A weigh-in load stopped after its weigh_ins append, then run again to completion."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "resume")
+
+    def stop_after_weigh_ins(table: str) -> None:
+        if table == "weigh_ins":
+            raise LoadInterrupted(table)
+
+    try:
+        loads.weigh_workbook_load(wh, t.weigh_sheet_rows, hook=stop_after_weigh_ins)
+    except LoadInterrupted:
+        pass
+    loads.weigh_workbook_load(wh, t.weigh_sheet_rows)
+    rows = [(name, wh.table(name).count()) for name in ("members", "weigh_ins", "body_measures")]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
 # -- table maintenance ------------------------------------------------------------------
 def cascade_delete_member(spark, folder):
     wh = scratch_warehouse(spark, folder, "cascade")
