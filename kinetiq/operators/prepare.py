@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinetiq.sources.tables import spread
 from kinetiq.functions import first_token, int_token, nan_to_null, rest_tokens, squeeze_ws, strip_ws
 
 SHEET = ("_file", "_sheet_idx")
@@ -40,7 +41,7 @@ def clean_weigh_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     NaN counts as NULL in every number column. `keep` carries extra input
     columns (such as _modified) through to the output.
     """
-    r = rows.withColumns({c: nan_to_null(F.col(c)) for c in WEIGH_NUMBERS})
+    r = spread(rows, *SHEET).withColumns({c: nan_to_null(F.col(c)) for c in WEIGH_NUMBERS})
     r = keep_started_sheets(r, "Weight").filter(F.col("Weight").isNotNull())
     r = _names(r).withColumn("Week", int_token(F.col("_sheet"), 1))
     return r.select(
@@ -51,7 +52,7 @@ def clean_weigh_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def clean_training_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training sheet rows of started sheets with a date, Week and split names."""
-    r = rows.withColumn("Weight", nan_to_null(F.col("Weight")))
+    r = spread(rows, *SHEET).withColumn("Weight", nan_to_null(F.col("Weight")))
     r = keep_started_sheets(r, "Date").filter(F.col("Date").isNotNull())
     r = _names(r).withColumn("Week", int_token(F.col("_sheet"), 1))
     return r.select(

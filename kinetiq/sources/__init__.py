@@ -1,6 +1,6 @@
 """Readers: Parquet tables, wearable JSON exports and .xlsx workbooks."""
 
 from kinetiq.sources.exports import parse_sleep_fields, read_profiles, read_sleep_exports
-from kinetiq.sources.tables import TableSet, read_table
+from kinetiq.sources.tables import TableSet, read_table, spread
 
-__all__ = ["TableSet", "read_table", "read_sleep_exports", "read_profiles", "parse_sleep_fields"]
+__all__ = ["TableSet", "read_table", "spread", "read_sleep_exports", "read_profiles", "parse_sleep_fields"]

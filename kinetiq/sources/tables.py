@@ -15,6 +15,20 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition `df` on `cols` when it has fewer partitions than the cluster has cores.
+
+    Raw feeds often arrive as a few large files that scan as a few tasks,
+    while parsing them is CPU-bound; spreading them first lets every core
+    work. Later aggregates on the same columns reuse the partitioning. Inputs
+    that already have enough partitions are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *cols)
+
+
 class TableSet:
     """The warehouse tables and raw feeds stored in one folder as `<name>.parquet`."""
 
