@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinetiq.functions.numeric import ONE_RM_SHARES
 from kinetiq.operators import body, sleep, training
 
 # View names in dependency order, with the operator each one shows.
@@ -73,8 +74,18 @@ class MetricViews:
         }
 
 
+def register_one_rm_function(spark: SparkSession) -> None:
+    """SQL function one_rm_fraction(reps): share of the one-rep maximum, NULL outside 1..15."""
+    shares = ", ".join(f"CAST({s} AS DECIMAL(5,4))" for s in ONE_RM_SHARES)
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION one_rm_fraction(reps INT) RETURNS DECIMAL(5,4) "
+        f"RETURN CASE WHEN reps BETWEEN 1 AND {len(ONE_RM_SHARES)} THEN element_at(array({shares}), reps) END"
+    )
+
+
 def register_metric_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[str]:
-    """Create or replace the eleven temporary views; returns their names."""
+    """Create or replace the eleven temporary views and the 1RM function; returns the view names."""
+    register_one_rm_function(spark)
     for name, df in MetricViews(tables).views().items():
         df.createOrReplaceTempView(name)
     return list(VIEW_NAMES)

@@ -76,3 +76,11 @@ def test_body_fat_guards(spark):
     got = [r[0] for r in df.select(body_fat_expr(F.col("w"), F.col("n"), F.col("h"))).collect()]
     assert got[1:] == [None, None, None, None]
     assert got[0] == Decimal("0.1837")
+
+
+def test_sql_one_rm_function(spark):
+    from kinetiq.plans.views import register_one_rm_function
+
+    register_one_rm_function(spark)
+    got = [r[0] for r in spark.sql("SELECT one_rm_fraction(r) FROM VALUES (0), (1), (10), (15), (16), (NULL) AS t(r)").collect()]
+    assert got == [None, Decimal("1.0000"), Decimal("0.7500"), Decimal("0.6300"), None, None]
