@@ -60,8 +60,10 @@ def weekly_measurements(body_measures: DataFrame, members: DataFrame) -> DataFra
 def weekly_body(weigh_ins: DataFrame, body_measures: DataFrame, members: DataFrame) -> DataFrame:
     """Member weeks present in both weekly_weight and weekly_measurements."""
     w = weekly_weight(weigh_ins, members)
-    m = weekly_measurements(body_measures, members).select(
-        "UserID", "Week", *[f"Average{x}" for x in MEASURES]
+    # weekly_weight already keeps only stored members, so the measurement means
+    # need no second join with members.
+    m = body_measures.groupBy("UserID", "Week").agg(
+        *[mean_of(F.col(x)).alias(f"Average{x}") for x in MEASURES]
     )
     return w.join(m, ["UserID", "Week"]).select(
         "UserID", "User_name", "Week", "AverageWeight", "Height",

@@ -56,8 +56,7 @@ def weigh_batch(sheet_rows: DataFrame, members: DataFrame, seq: str | None = Non
     """Cleaned rows, validation and the facts of each valid row with every matching member."""
     clean = prepare.clean_weigh_rows(sheet_rows, keep=_seq_cols(seq))
     validated = quality.validate_weigh_rows(clean)
-    facts = matching.split_body_facts(clean, members, keep=_seq_cols(seq))
-    ok = facts.join(quality.valid(validated).select(*LINEAGE).distinct(), LINEAGE, "left_semi")
+    ok = matching.split_body_facts(quality.valid(validated), members, keep=_seq_cols(seq))
     return clean, validated, ok
 
 
@@ -88,9 +87,9 @@ def weigh_workbook_load(
             "weigh_sheet_rows",
             quality.rejected(validated).select(*LINEAGE, "User_name", "Date", "Week", "reasons"),
         )
-        members = wh.table("members")
-        facts = matching.split_body_facts(clean, members, keep=_seq_cols(seq))
-        ok = facts.join(quality.valid(validated).select(*LINEAGE).distinct(), LINEAGE, "left_semi")
+        # Validation rules look at one row at a time, so valid rows are
+        # filtered before the facts are built; no join back is needed.
+        ok = matching.split_body_facts(quality.valid(validated), wh.table("members"), keep=_seq_cols(seq))
         order = [F.col(c) for c in (*LINEAGE, "UserID")]
 
         weigh = new_weigh_facts(ok, wh.table("weigh_ins"), seq)
@@ -114,9 +113,8 @@ def training_batch(sheet_rows: DataFrame, members: DataFrame, programs: DataFram
     """Cleaned rows, validation and resolved sets of valid rows."""
     clean = prepare.clean_training_rows(sheet_rows, keep=_seq_cols(seq))
     validated = quality.validate_training_rows(clean)
-    sets = prepare.explode_reps(clean)
-    resolved = matching.resolve_training_rows(sets, members, programs)
-    ok = resolved.join(quality.valid(validated).select(*LINEAGE).distinct(), LINEAGE, "left_semi")
+    sets = prepare.explode_reps(quality.valid(validated).drop("reasons"))
+    ok = matching.resolve_training_rows(sets, members, programs)
     return clean, validated, ok
 
 
@@ -146,9 +144,8 @@ def training_workbook_load(
             quality.rejected(validated).select(*LINEAGE, "User_name", "Date", "Reps", "Week", "reasons"),
         )
         members = members if members is not None else wh.table("members")
-        sets = prepare.explode_reps(clean)
-        resolved = matching.resolve_training_rows(sets, members, wh.table("programs"))
-        ok = resolved.join(quality.valid(validated).select(*LINEAGE).distinct(), LINEAGE, "left_semi")
+        sets = prepare.explode_reps(quality.valid(validated).drop("reasons"))
+        ok = matching.resolve_training_rows(sets, members, wh.table("programs"))
         new = new_set_rows(ok, wh.table("workout_sets"), seq)
         order = [F.col(c) for c in (*LINEAGE, "Set", "UserID", "TrainingProgramID")]
         new = keys.dense_ids(new, "ExerciseID", order, wh.max_id("workout_sets"))
