@@ -146,9 +146,16 @@ def build_programs(clean: DataFrame, programs: DataFrame, seq: str | None = None
 def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key has no stored row, NULL equal to NULL (a left anti join).
 
-    Stored keys are de-duplicated first, which combines them map-side.
+    The stored keys are first cut down to those the batch contains (a semi
+    join against the batch's distinct keys, which the planner may broadcast
+    when they are small), then de-duplicated map-side. A small load against
+    a long history therefore never shuffles the whole history.
     """
-    existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
+    wanted = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
+    existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    existing = existing.join(
+        wanted, [F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys], "left_semi"
+    ).distinct()
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
     return batch.join(existing, cond, "left_anti")
 

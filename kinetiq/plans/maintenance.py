@@ -14,10 +14,27 @@ from pyspark.sql import functions as F
 
 from kinetiq.operators.keys import ensure_checkpoint_dir
 from kinetiq.plans.warehouse import Warehouse
+from kinetiq.schemas import WAREHOUSE
 
 MEMBER_TABLES = ("members", "weigh_ins", "body_measures", "workout_sets", "sleep_records")
 
 
+def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> list[str]:
+    """Create the namespace and the six warehouse tables as Parquet tables, if absent.
+
+    With `location`, each table's files live in `<location>/<table>`.
+    Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    names = []
+    for table, (schema, _) in WAREHOUSE.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        where = f" LOCATION '{location.rstrip('/')}/{table}'" if location else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({columns}) USING parquet{where}")
+        names.append(f"{namespace}.{table}")
+    return names
+
+
 def inactive_members(members: DataFrame, weigh_ins: DataFrame, weeks: tuple[int, int]) -> DataFrame:
     """Members with no weigh-in whose Week lies in `weeks` (inclusive)."""
     active = weigh_ins.filter(F.col("Week").between(*weeks)).select("UserID")
