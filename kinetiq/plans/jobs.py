@@ -110,6 +110,18 @@ def member_week_overview(spark, folder):
     return reports.member_week_overview(v.body_metrics(), v.training_metrics(), v.weekly_sleep())
 
 
+def training_load_trend(spark, folder):
+    from kinetiq.operators import trends
+
+    return trends.training_load_trend(_views(spark, folder).training_metrics())
+
+
+def sleep_consistency(spark, folder):
+    from kinetiq.operators import trends
+
+    return trends.sleep_consistency(_views(spark, folder).sleep_nights(), _t(spark, folder).weigh_ins)
+
+
 def body_cards(spark, folder):
     return reports.body_cards(_views(spark, folder).body_metrics())
 
