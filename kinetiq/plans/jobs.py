@@ -425,8 +425,7 @@ def register_warehouse_views(spark: SparkSession, wh: Warehouse) -> list[str]:
 
 
 def register_metric_views(spark, folder):
-    wh = Warehouse(spark, f"{folder}/.unused", seed=folder)
-    names = _register(spark, {name: wh.table(name) for name in WAREHOUSE})
+    names = _register(spark, _warehouse_tables(spark, folder))
     counts = [(n, spark.table(n).count()) for n in names]
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 

@@ -114,3 +114,24 @@ def test_new_weigh_ins_brute_force(spark, small):
     )
     got = sorted(tuple(r)[:3] + (r["UserID"],) for r in jobs.new_weigh_ins(spark, small).collect())
     assert got == expected
+
+
+def test_training_and_sleep_reruns_append_nothing(spark, small):
+    t = TableSet(spark, small)
+    wh = fresh(spark, small)
+    loads.weigh_workbook_load(wh, t.weigh_sheet_rows)
+    first = loads.training_workbook_load(wh, t.training_sheet_rows)
+    assert first["workout_sets"] > 0
+    assert loads.training_workbook_load(wh, t.training_sheet_rows) == {"programs": 0, "workout_sets": 0}
+    added = loads.sleep_export_load(wh, t.sleep_exports, t.profile_exports).count()
+    assert added > 0
+    assert loads.sleep_export_load(wh, t.sleep_exports, t.profile_exports).count() == 0
+    ids = wh.table("workout_sets").select("ExerciseID")
+    assert ids.distinct().count() == ids.count()
+
+
+def test_views_registered_for_sql(spark, small):
+    rows = {r["view_name"]: r["rows"] for r in jobs.register_metric_views(spark, small).collect()}
+    assert len(rows) == 11
+    assert rows["VWM_BodyMetrics"] == jobs.body_metrics(spark, small).count()
+    assert spark.sql("SELECT COUNT(*) FROM VS_Metrics_Weekly").first()[0] == rows["VS_Metrics_Weekly"]
