@@ -193,14 +193,29 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _row_hash(cols: list[str]) -> Column:
+    """64-bit hash of the columns; NULLs are marked so that (NULL, x) and (x, NULL) differ."""
+    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
+
+
 def repeated_fact_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Groups of fact rows equal in every column but the id: smallest id and number of copies."""
+    """Groups of fact rows equal in every column but the id: smallest id and number of copies.
+
+    Rows are first counted by a hash of all their columns, which shuffles a
+    few bytes per row instead of whole rows (comments can be kilobytes).
+    Only rows whose hash repeats are then grouped on the columns themselves,
+    so a hash collision can never merge different rows.
+    """
     frames = []
     for table in ("weigh_ins", "body_measures", "workout_sets", "sleep_records"):
         schema, key = WAREHOUSE[table]
         rest = [c for c in schema.fieldNames() if c != key]
-        groups = tables[table].groupBy(*rest).agg(
-            F.min(key).alias("kept_id"), F.count(F.lit(1)).alias("_n")
+        hashed = tables[table].withColumn("_h", _row_hash(rest))
+        repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1").select("_h")
+        groups = (
+            hashed.join(repeated, "_h", "left_semi")
+            .groupBy("_h", *rest)
+            .agg(F.min(key).alias("kept_id"), F.count(F.lit(1)).alias("_n"))
         )
         frames.append(
             groups.filter(F.col("_n") > 1).select(
