@@ -155,25 +155,37 @@ def check_rules() -> list[tuple[str, str, Column]]:
     return rules
 
 
-def _counts_per_table(tables: Mapping[str, DataFrame], items, label: str, value: str) -> DataFrame:
-    """One aggregate pass per table counting each item's violations, then unpivoted."""
-    parts = []
-    for table in dict.fromkeys(t for t, _, _ in items):
-        mine = [(col, bad) for t, col, bad in items if t == table]
-        agg = tables[table].agg(*[F.count_if(bad).alias(f"_{i}") for i, (_, bad) in enumerate(mine)]).first()
-        parts += [(table, col, int(agg[i])) for i, (col, _) in enumerate(mine)]
+def _count_rules(tables: Mapping[str, DataFrame], items) -> list[tuple[str, str, str, int]]:
+    """(table, kind, column, violating rows) of every (table, kind, column, violated) item,
+    with one aggregate pass per table however many rules it has."""
+    out = []
+    for table in dict.fromkeys(t for t, _, _, _ in items):
+        mine = [(kind, col, bad) for t, kind, col, bad in items if t == table]
+        agg = tables[table].agg(*[F.count_if(bad).alias(f"_{i}") for i, (_, _, bad) in enumerate(mine)]).first()
+        out += [(table, kind, col, int(agg[i])) for i, (kind, col, _) in enumerate(mine)]
+    return out
+
+
+def _not_null_items():
+    return [(t, "not_null", c, F.col(c).isNull()) for t, c in NOT_NULL]
+
+
+def _check_items():
+    return [(t, "check", c, ~F.coalesce(ok, F.lit(True))) for t, c, ok in check_rules()]
+
+
+def _counts_frame(tables: Mapping[str, DataFrame], items, value: str) -> DataFrame:
+    rows = [(t, c, n) for t, _, c, n in _count_rules(tables, items)]
     spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(parts, f"table_name string, {label} string, {value} bigint")
+    return spark.createDataFrame(rows, f"table_name string, column_name string, {value} bigint")
 
 
 def not_null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    items = [(t, c, F.col(c).isNull()) for t, c in NOT_NULL]
-    return _counts_per_table(tables, items, "column_name", "null_rows")
+    return _counts_frame(tables, _not_null_items(), "null_rows")
 
 
 def check_rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    items = [(t, c, ~F.coalesce(ok, F.lit(True))) for t, c, ok in check_rules()]
-    return _counts_per_table(tables, items, "column_name", "violations")
+    return _counts_frame(tables, _check_items(), "violations")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -258,12 +270,11 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every declared rule with its kind and number of violating rows, zeros included."""
-    nn = not_null_violations(tables).select(
-        "table_name", F.lit("not_null").alias("kind"), F.col("column_name").alias("rule"),
-        F.col("null_rows").alias("violations"),
-    )
-    ck = check_rule_violations(tables).select(
-        "table_name", F.lit("check").alias("kind"), F.col("column_name").alias("rule"), "violations"
+    spark = next(iter(tables.values())).sparkSession
+    # NOT NULL and CHECK rules of a table are counted in the same pass.
+    rules = spark.createDataFrame(
+        _count_rules(tables, _not_null_items() + _check_items()),
+        "table_name string, kind string, rule string, violations bigint",
     )
     dup = duplicate_keys(tables).groupBy("table_name").agg(F.sum("occurrences").alias("_v"))
     pk_tables = tables[next(iter(tables))].sparkSession.createDataFrame(
@@ -282,7 +293,7 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name", F.lit("foreign_key").alias("kind"), "rule",
         F.coalesce(F.col("_v"), F.lit(0)).cast("long").alias("violations"),
     )
-    return _union([nn, ck, pk, fk])
+    return _union([rules, pk, fk])
 
 
 def exercise_coverage(
