@@ -143,21 +143,34 @@ def build_programs(clean: DataFrame, programs: DataFrame, seq: str | None = None
     return ranked.select("TrainingProgramID", "TrainingProgramName")
 
 
+# Bytes a broadcast key row takes, per key column, as a conservative bound.
+_KEY_ROW_BYTES = 32
+
+
+def _broadcast_rows(spark: SparkSession, n_keys: int) -> int:
+    """How many key rows fit under the session's broadcast threshold (0 if disabled)."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    size = int(threshold.removesuffix("b")) if threshold.removesuffix("b").lstrip("-").isdigit() else 10485760
+    return max(0, size) // (_KEY_ROW_BYTES * n_keys)
+
+
 def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key has no stored row, NULL equal to NULL (a left anti join).
 
-    The stored keys are first cut down to those the batch contains (a semi
-    join against the batch's distinct keys, which the planner may broadcast
-    when they are small), then de-duplicated map-side. A small load against
-    a long history therefore never shuffles the whole history.
+    When the batch's distinct keys are few enough to broadcast (counted first,
+    against the session's broadcast threshold), the stored keys are cut down
+    to those keys map-side before anything is shuffled, so a small load
+    against a long history never shuffles the history. Otherwise the stored
+    keys are de-duplicated map-side and anti-joined as they are.
     """
-    wanted = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
+    spark = batch.sparkSession
     existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    existing = existing.join(
-        wanted, [F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys], "left_semi"
-    ).distinct()
+    wanted = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
+    if wanted.count() <= _broadcast_rows(spark, len(keys)):
+        cut = [F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+        existing = existing.join(F.broadcast(wanted), cut, "left_semi")
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    return batch.join(existing, cond, "left_anti")
+    return batch.join(existing.distinct(), cond, "left_anti")
 
 
 def first_arrivals(batch: DataFrame, keys: list[str], seq: str | None) -> DataFrame:

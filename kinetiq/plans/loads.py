@@ -75,6 +75,7 @@ def weigh_workbook_load(
     fills per_batch[table] with the rows appended by each batch (`seq`, count).
     """
     clean = prepare.clean_weigh_rows(sheet_rows, keep=_seq_cols(seq)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [clean]
     try:
         appended = {}
         new_members = keys.build_members(clean, wh.table("members"), seq)
@@ -90,6 +91,10 @@ def weigh_workbook_load(
         # Validation rules look at one row at a time, so valid rows are
         # filtered before the facts are built; no join back is needed.
         ok = matching.split_body_facts(quality.valid(validated), wh.table("members"), keep=_seq_cols(seq))
+        # Read by two key checks (weigh_ins and body_measures), each of which
+        # also takes the batch's own keys: keep it instead of rebuilding it.
+        ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(ok)
         order = [F.col(c) for c in (*LINEAGE, "UserID")]
 
         weigh = new_weigh_facts(ok, wh.table("weigh_ins"), seq)
@@ -105,7 +110,8 @@ def weigh_workbook_load(
         _done(hook, "body_measures")
         return appended
     finally:
-        clean.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 # -- training workbooks ------------------------------------------------------
@@ -132,6 +138,7 @@ def training_workbook_load(
     members to resolve names without loading the weigh-in workbooks first.
     """
     clean = prepare.clean_training_rows(sheet_rows, keep=_seq_cols(seq)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [clean]
     try:
         appended = {}
         new_programs = keys.build_programs(clean, wh.table("programs"), seq)
@@ -146,6 +153,9 @@ def training_workbook_load(
         members = members if members is not None else wh.table("members")
         sets = prepare.explode_reps(quality.valid(validated).drop("reasons"))
         ok = matching.resolve_training_rows(sets, members, wh.table("programs"))
+        # The key check reads the batch twice (its keys, then its rows).
+        ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(ok)
         new = new_set_rows(ok, wh.table("workout_sets"), seq)
         order = [F.col(c) for c in (*LINEAGE, "Set", "UserID", "TrainingProgramID")]
         new = keys.dense_ids(new, "ExerciseID", order, wh.max_id("workout_sets"))
@@ -162,7 +172,8 @@ def training_workbook_load(
         _done(hook, "workout_sets")
         return appended
     finally:
-        clean.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 # -- sleep exports -------------------------------------------------------------
@@ -190,17 +201,25 @@ def sleep_export_load(
 ) -> DataFrame:
     """Append new sleep windows of matched members; returns the appended rows."""
     members = members if members is not None else wh.table("members")
-    validated, matched = sleep_batch(sleep_exports, profile_exports, members, seq)
-    wh.quarantine(
-        "sleep_entries",
-        quality.rejected(validated).select("export_id", "entry_pos", "CalendarDate", "reasons"),
-    )
-    new = new_sleep_rows(matched, wh.table("sleep_records"), seq)
-    order = [F.col(c) for c in ("export_id", "entry_pos", "UserID")]
-    new = keys.dense_ids(new, "SleepID", order, wh.max_id("sleep_records"))
-    gen_before = wh.paths("sleep_records")
-    wh.append("sleep_records", new, sort=["UserID", "CalendarDate"])
-    _done(hook, "sleep_records")
+    validated, _ = sleep_batch(sleep_exports, profile_exports, members, seq)
+    # Parsed once: read by the quarantine write and twice by the key check.
+    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matched = matching.match_sleep_members(
+            quality.valid(validated), exports.read_profiles(profile_exports), members
+        )
+        wh.quarantine(
+            "sleep_entries",
+            quality.rejected(validated).select("export_id", "entry_pos", "CalendarDate", "reasons"),
+        )
+        new = new_sleep_rows(matched, wh.table("sleep_records"), seq)
+        order = [F.col(c) for c in ("export_id", "entry_pos", "UserID")]
+        new = keys.dense_ids(new, "SleepID", order, wh.max_id("sleep_records"))
+        gen_before = wh.paths("sleep_records")
+        wh.append("sleep_records", new, sort=["UserID", "CalendarDate"])
+        _done(hook, "sleep_records")
+    finally:
+        validated.unpersist()
     added = [p for p in wh.paths("sleep_records") if p not in gen_before]
     return wh.spark.read.schema(wh.schema("sleep_records")).parquet(*added)
 
