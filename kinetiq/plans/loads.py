@@ -99,13 +99,13 @@ def weigh_workbook_load(
 
         weigh = new_weigh_facts(ok, wh.table("weigh_ins"), seq)
         weigh = keys.dense_ids(weigh, "WeighInID", order, wh.max_id("weigh_ins"))
-        appended["weigh_ins"] = wh.append("weigh_ins", weigh, sort=["UserID", "Date"])
+        appended["weigh_ins"] = wh.append("weigh_ins", weigh, sort=["Date", "UserID"])
         _count_batches(per_batch, "weigh_ins", weigh, seq)
         _done(hook, "weigh_ins")
 
         measures = new_weigh_facts(ok, wh.table("body_measures"), seq)
         measures = keys.dense_ids(measures, "MeasurementID", order, wh.max_id("body_measures"))
-        appended["body_measures"] = wh.append("body_measures", measures, sort=["UserID", "Date"])
+        appended["body_measures"] = wh.append("body_measures", measures, sort=["Date", "UserID"])
         _count_batches(per_batch, "body_measures", measures, seq)
         _done(hook, "body_measures")
         return appended
@@ -216,7 +216,7 @@ def sleep_export_load(
         order = [F.col(c) for c in ("export_id", "entry_pos", "UserID")]
         new = keys.dense_ids(new, "SleepID", order, wh.max_id("sleep_records"))
         gen_before = wh.paths("sleep_records")
-        wh.append("sleep_records", new, sort=["UserID", "CalendarDate"])
+        wh.append("sleep_records", new, sort=["CalendarDate", "UserID"])
         _done(hook, "sleep_records")
     finally:
         validated.unpersist()

@@ -5,6 +5,9 @@ Layout under the warehouse root, for each table:
     <table>/g000000/000001-<token>/part-*.parquet   appended segment
     <table>/g000001/000000-<token>/...              a rewrite starts a new generation
 
+Appended facts are sorted by date within files, so Parquet row-group
+statistics let date and week filters skip most of a table.
+
 A segment counts once Spark's job commit has written its `_SUCCESS` marker,
 so a write that stops part way leaves nothing readers can see. A rewrite
 writes the complete table as the first segment of a new generation, which
@@ -148,6 +151,10 @@ class Warehouse:
         self._notify(table)
         return rows
 
+    def compact(self, table: str, sort: list[str] | None = None) -> int:
+        """Rewrite a table's segments as one new generation (after many small appends)."""
+        return self.replace(table, self.table(table), sort=sort)
+
     def quarantine(self, name: str, df: DataFrame) -> int:
         """Keep rejected rows, with their reasons, in `_quarantine/<name>` for review."""
         return self._write(df, f"{self.root}/_quarantine/{name}/{uuid.uuid4().hex}", None, None)

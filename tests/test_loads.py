@@ -135,3 +135,13 @@ def test_views_registered_for_sql(spark, small):
     assert len(rows) == 11
     assert rows["VWM_BodyMetrics"] == jobs.body_metrics(spark, small).count()
     assert spark.sql("SELECT COUNT(*) FROM VS_Metrics_Weekly").first()[0] == rows["VS_Metrics_Weekly"]
+
+
+def test_compact_keeps_rows(spark, small):
+    t = TableSet(spark, small)
+    wh = fresh(spark, small)
+    loads.weigh_workbook_load(wh, t.weigh_sheet_rows)
+    before = contents(wh, "weigh_ins")
+    wh.compact("weigh_ins", sort=["Date", "UserID"])
+    assert contents(wh, "weigh_ins") == before
+    assert len(wh.paths("weigh_ins")) == 1
