@@ -38,10 +38,12 @@ def _names(df: DataFrame) -> DataFrame:
 def clean_weigh_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weigh-in sheet rows of started sheets with a weight, Week and split names.
 
+    Rows are spread by their full lineage, so one very large sheet still
+    fills every core; the first-row check is a map-side combined aggregate.
     NaN counts as NULL in every number column. `keep` carries extra input
     columns (such as _modified) through to the output.
     """
-    r = spread(rows, *SHEET).withColumns({c: nan_to_null(F.col(c)) for c in WEIGH_NUMBERS})
+    r = spread(rows, *LINEAGE).withColumns({c: nan_to_null(F.col(c)) for c in WEIGH_NUMBERS})
     r = keep_started_sheets(r, "Weight").filter(F.col("Weight").isNotNull())
     r = _names(r).withColumn("Week", int_token(F.col("_sheet"), 1))
     return r.select(
@@ -52,7 +54,7 @@ def clean_weigh_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def clean_training_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training sheet rows of started sheets with a date, Week and split names."""
-    r = spread(rows, *SHEET).withColumn("Weight", nan_to_null(F.col("Weight")))
+    r = spread(rows, *LINEAGE).withColumn("Weight", nan_to_null(F.col("Weight")))
     r = keep_started_sheets(r, "Date").filter(F.col("Date").isNotNull())
     r = _names(r).withColumn("Week", int_token(F.col("_sheet"), 1))
     return r.select(

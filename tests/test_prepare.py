@@ -59,3 +59,12 @@ def test_clean_weigh_rows_nan_names_and_week(spark):
     assert first["Waist"] is None
     other = [r for r in clean if r["_sheet_idx"] == 1][0]
     assert other["Week"] is None and other["Date"] is None
+
+
+def test_hot_sheet_is_cleaned_whole(spark):
+    # Made-up rows: one sheet holds most of the input.
+    rows = [("Week 41", 0, r, "Ana Orv", D, "10") for r in range(1, 3001)]
+    rows += [("Week 42", 1, 1, "Bo Lin", None, "10"), ("Week 42", 1, 2, "Bo Lin", D, "10")]
+    clean = prepare.clean_training_rows(training_rows(spark, rows))
+    assert clean.count() == 3000
+    assert prepare.explode_sets(clean).count() == 3000
