@@ -3,7 +3,7 @@
 Each `sql/<query>.sql` is written independently of the DataFrame operators, in
 portable SQL over the warehouse tables and raw feeds registered as views
 under their own names. A file may embed another query's SQL as a subquery
-with `{{name}}`.
+with `{{name}}`; files whose name starts with `_` are such shared parts only.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def reference_sql(name: str) -> str:
