@@ -154,19 +154,29 @@ def _broadcast_rows(spark: SparkSession, n_keys: int) -> int:
     return max(0, size) // (_KEY_ROW_BYTES * n_keys)
 
 
-def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key: str | None = None) -> DataFrame:
     """Batch rows whose key has no stored row, NULL equal to NULL (a left anti join).
 
-    When the batch's distinct keys are few enough to broadcast (counted first,
-    against the session's broadcast threshold), the stored keys are cut down
-    to those keys map-side before anything is shuffled, so a small load
-    against a long history never shuffles the history. Otherwise the stored
+    One pass over the batch's distinct keys gives their number and, for
+    `range_key` (a date column of the key), their smallest and largest value.
+    The stored scan is then limited to that range and to NULLs, a filter
+    Parquet statistics apply to whole row groups, as facts are stored sorted
+    by date. When the keys are few enough to broadcast (checked against the
+    session's broadcast threshold), the stored keys are also cut down to them
+    map-side, so a small load never shuffles the history. Otherwise the stored
     keys are de-duplicated map-side and anti-joined as they are.
     """
     spark = batch.sparkSession
-    existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     wanted = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
-    if wanted.count() <= _broadcast_rows(spark, len(keys)):
+    stats = [F.count(F.lit(1)).alias("n")]
+    if range_key:
+        stats += [F.min(f"_b_{range_key}").alias("lo"), F.max(f"_b_{range_key}").alias("hi")]
+    info = wanted.agg(*stats).first()
+    existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    if range_key and info["lo"] is not None:
+        c = F.col(f"_s_{range_key}")
+        existing = existing.filter(c.between(info["lo"], info["hi"]) | c.isNull())
+    if info["n"] <= _broadcast_rows(spark, len(keys)):
         cut = [F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys]
         existing = existing.join(F.broadcast(wanted), cut, "left_semi")
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]

@@ -62,7 +62,7 @@ def weigh_batch(sheet_rows: DataFrame, members: DataFrame, seq: str | None = Non
 
 def new_weigh_facts(ok: DataFrame, stored: DataFrame, seq: str | None = None) -> DataFrame:
     """Valid facts whose (UserID, Date) is not stored, NULL equal to NULL; batch repeats stay."""
-    return keys.first_arrivals(keys.not_stored(ok, stored, WEIGH_KEY), WEIGH_KEY, seq)
+    return keys.first_arrivals(keys.not_stored(ok, stored, WEIGH_KEY, range_key="Date"), WEIGH_KEY, seq)
 
 
 def weigh_workbook_load(
@@ -125,7 +125,7 @@ def training_batch(sheet_rows: DataFrame, members: DataFrame, programs: DataFram
 
 
 def new_set_rows(ok: DataFrame, stored: DataFrame, seq: str | None = None) -> DataFrame:
-    return keys.first_arrivals(keys.not_stored(ok, stored, SET_KEY), SET_KEY, seq)
+    return keys.first_arrivals(keys.not_stored(ok, stored, SET_KEY, range_key="Date"), SET_KEY, seq)
 
 
 def training_workbook_load(
@@ -192,7 +192,7 @@ def sleep_batch(
 
 
 def new_sleep_rows(matched: DataFrame, stored: DataFrame, seq: str | None = None) -> DataFrame:
-    return keys.first_arrivals(keys.not_stored(matched, stored, SLEEP_KEY), SLEEP_KEY, seq)
+    return keys.first_arrivals(keys.not_stored(matched, stored, SLEEP_KEY, range_key="CalendarDate"), SLEEP_KEY, seq)
 
 
 def sleep_export_load(
