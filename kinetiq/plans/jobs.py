@@ -46,123 +46,150 @@ def scratch_warehouse(spark: SparkSession, folder: str | None, label: str) -> Wa
 
 # -- metric views ----------------------------------------------------------------
 def weekly_weight(spark, folder):
+    """Mean weigh-in per member and programme week, with name and height."""
     return _views(spark, folder).weekly_weight()
 
 
 def weekly_measurements(spark, folder):
+    """Mean chest, waist, neck, arm and body-fat fraction per member and week."""
     return _views(spark, folder).weekly_measurements()
 
 
 def weekly_body(spark, folder):
+    """Member weeks with both weigh-in and tape means, side by side."""
     return _views(spark, folder).weekly_body()
 
 
 def body_metrics(spark, folder):
+    """Weekly BMI, FFMI, lean and fat mass, waist-to-height and weight change per member."""
     return _views(spark, folder).body_metrics()
 
 
 def body_week_slice(spark, folder):
+    """Body metrics of one week; changes still compare with each member's previous week."""
     return body_ops.body_week_slice(_views(spark, folder).body_metrics(), BODY_SLICE_WEEK)
 
 
 def one_rm_fraction(spark, folder):
+    """Share of the one-rep maximum for every distinct rep count stored."""
     from kinetiq.operators.training import one_rm_fraction as op
 
     return op(_t(spark, folder).workout_sets)
 
 
 def training_sets(spark, folder):
+    """Every stored set of a known member and programme, with both names."""
     return _views(spark, folder).training_sets()
 
 
 def rep_averages(spark, folder):
+    """Highest set number and mean reps per member, day, programme, split, exercise and load."""
     return _views(spark, folder).rep_averages()
 
 
 def training_metrics(spark, folder):
+    """Projected 1RM, effective volume, load per rep and intensity per exercise and load."""
     return _views(spark, folder).training_metrics()
 
 
 def training_week_slice(spark, folder):
+    """Training metrics of one week for one exercise name, compared exactly."""
     from kinetiq.operators.training import training_week_slice as op
 
     return op(_views(spark, folder).training_metrics(), TRAINING_SLICE_WEEK, TRAINING_SLICE_EXERCISE)
 
 
 def sleep_nights(spark, folder):
+    """Nights of known members with REM defaulted to 0 and total hours."""
     return _views(spark, folder).sleep_nights()
 
 
 def sleep_scores(spark, folder):
+    """Stage shares and the six banded scores of every night."""
     return _views(spark, folder).sleep_scores()
 
 
 def sleep_metrics(spark, folder):
+    """Stage score, overall 25-100 score and rating of every night."""
     return _views(spark, folder).sleep_metrics()
 
 
 def weekly_sleep(spark, folder):
+    """Mean overall sleep score and rating per member and programme week."""
     return _views(spark, folder).weekly_sleep()
 
 
 def member_week_overview(spark, folder):
+    """One weekly coaching row per member: body, training volume and sleep."""
     v = _views(spark, folder)
     return reports.member_week_overview(v.body_metrics(), v.training_metrics(), v.weekly_sleep())
 
 
 def training_load_trend(spark, folder):
+    """Weekly training volume and intensity per member and the change in volume."""
     from kinetiq.operators import trends
 
     return trends.training_load_trend(_views(spark, folder).training_metrics())
 
 
 def sleep_consistency(spark, folder):
+    """Per member-week: nights, mean and spread of hours, spread of bedtime."""
     from kinetiq.operators import trends
 
     return trends.sleep_consistency(_views(spark, folder).sleep_nights(), _t(spark, folder).weigh_ins)
 
 
 def body_cards(spark, folder):
+    """Display cards (metric, text value) of body metrics for every member and week."""
     return reports.body_cards(_views(spark, folder).body_metrics())
 
 
 def training_cards(spark, folder):
+    """Display cards of the first training row per member, week and exercise."""
     return reports.training_cards(_views(spark, folder).training_metrics())
 
 
 def sleep_cards(spark, folder):
+    """Display card of weekly sleep score and rating per member and week."""
     return reports.sleep_cards(_views(spark, folder).weekly_sleep())
 
 
 def week_options(spark, folder):
+    """Weeks a user can pick on the body, training and sleep pages."""
     v = _views(spark, folder)
     return reports.week_options(v.body_metrics(), v.training_metrics(), v.weekly_sleep())
 
 
 def exercise_options(spark, folder):
+    """Exercises a user can pick within each training week."""
     return reports.exercise_options(_views(spark, folder).training_metrics())
 
 
 # -- preparing raw feeds -----------------------------------------------------------
 def clean_weigh_rows(spark, folder):
+    """Weigh-in sheet rows of started sheets with a weight, week and split names."""
     return prepare.clean_weigh_rows(_t(spark, folder).weigh_sheet_rows)
 
 
 def clean_training_rows(spark, folder):
+    """Training sheet rows of started sheets with a date, week and split names."""
     return prepare.clean_training_rows(_t(spark, folder).training_sheet_rows)
 
 
 def build_members(spark, folder):
+    """People in the weigh-in sheets not yet stored, with new stable ids."""
     t = _t(spark, folder)
     return keys.build_members(prepare.clean_weigh_rows(t.weigh_sheet_rows), t.members)
 
 
 def build_programs(spark, folder):
+    """Programme names in the training sheets not yet stored, with new ids."""
     t = _t(spark, folder)
     return keys.build_programs(prepare.clean_training_rows(t.training_sheet_rows), t.programs)
 
 
 def body_fat(spark, folder):
+    """Body-fat fraction of every cleaned weigh-in row."""
     clean = prepare.clean_weigh_rows(_t(spark, folder).weigh_sheet_rows)
     return clean.select(
         "_file", "_sheet_idx", "_row",
@@ -181,15 +208,18 @@ def programs_with_new(t: TableSet) -> DataFrame:
 
 
 def split_body_facts(spark, folder):
+    """Weigh-in and measurement facts of every cleaned row and matching member."""
     t = _t(spark, folder)
     return matching.split_body_facts(prepare.clean_weigh_rows(t.weigh_sheet_rows), members_with_new(t))
 
 
 def explode_sets(spark, folder):
+    """One row per performed set from the comma-separated reps of each sheet row."""
     return prepare.explode_sets(prepare.clean_training_rows(_t(spark, folder).training_sheet_rows))
 
 
 def resolve_training_rows(spark, folder):
+    """Member and programme ids of every exploded set."""
     t = _t(spark, folder)
     sets = prepare.explode_reps(prepare.clean_training_rows(t.training_sheet_rows))
     return matching.resolve_training_rows(sets, members_with_new(t), programs_with_new(t)).select(
@@ -199,19 +229,23 @@ def resolve_training_rows(spark, folder):
 
 # -- wearable exports --------------------------------------------------------------
 def read_sleep_exports(spark, folder):
+    """One typed row per sleep window of every wearable export."""
     return exports.read_sleep_exports(_t(spark, folder).sleep_exports)
 
 
 def read_profiles(spark, folder):
+    """First and last name of every export's profile, text as written."""
     return exports.read_profiles(_t(spark, folder).profile_exports)
 
 
 def confirmed_sleep_entries(spark, folder):
+    """Sleep windows confirmed as enhanced or automatic."""
     entries = exports.read_sleep_exports(_t(spark, folder).sleep_exports)
     return matching.confirmed_sleep(entries).select("export_id", "entry_pos")
 
 
 def match_sleep_members(spark, folder):
+    """Members matched to each confirmed window through its profile name."""
     t = _t(spark, folder)
     entries = matching.confirmed_sleep(exports.read_sleep_exports(t.sleep_exports))
     return matching.match_sleep_members(
@@ -227,11 +261,13 @@ def _quarantined(spark, folder, name, validated, cols):
 
 
 def validate_weigh_sheet_rows(spark, folder):
+    """Reasons each cleaned weigh-in row is rejected; rejects are quarantined."""
     validated = quality.validate_weigh_rows(prepare.clean_weigh_rows(_t(spark, folder).weigh_sheet_rows))
     return _quarantined(spark, folder, "weigh_sheet_rows", validated, ["_file", "_sheet_idx", "_row"])
 
 
 def validate_training_sheet_rows(spark, folder):
+    """Reasons each cleaned training row is rejected; rejects are quarantined."""
     validated = quality.validate_training_rows(
         prepare.clean_training_rows(_t(spark, folder).training_sheet_rows)
     )
@@ -239,6 +275,7 @@ def validate_training_sheet_rows(spark, folder):
 
 
 def validate_sleep_entries(spark, folder):
+    """Reasons each confirmed sleep window is rejected; rejects are quarantined."""
     entries = matching.confirmed_sleep(exports.read_sleep_exports(_t(spark, folder).sleep_exports))
     validated = quality.validate_sleep_entries(exports.parse_sleep_fields(entries))
     return _quarantined(spark, folder, "sleep_entries", validated, ["export_id", "entry_pos"])
@@ -250,36 +287,44 @@ def _warehouse_tables(spark, folder):
 
 
 def not_null_violations(spark, folder):
+    """NULL count of every required column."""
     return quality.not_null_violations(_warehouse_tables(spark, folder))
 
 
 def check_rule_violations(spark, folder):
+    """Rows breaking each range or list rule."""
     return quality.check_rule_violations(_warehouse_tables(spark, folder))
 
 
 def duplicate_keys(spark, folder):
+    """Primary key values that are NULL or repeated."""
     return quality.duplicate_keys(_warehouse_tables(spark, folder))
 
 
 def repeated_fact_rows(spark, folder):
+    """Fact rows stored more than once apart from their id."""
     return quality.repeated_fact_rows(_warehouse_tables(spark, folder))
 
 
 def orphan_rows(spark, folder):
+    """Fact rows whose member or programme id has no parent."""
     return quality.orphan_rows(_warehouse_tables(spark, folder))
 
 
 def constraint_audit(spark, folder):
+    """Every declared rule with its kind and number of violations."""
     return quality.constraint_audit(_warehouse_tables(spark, folder))
 
 
 def exercise_coverage(spark, folder):
+    """Per programme, early-week exercises no longer found in later weeks."""
     t = _t(spark, folder)
     return quality.exercise_coverage(t.workout_sets, t.programs)
 
 
 # -- new rows of a batch ---------------------------------------------------------------
 def new_weigh_ins(spark, folder):
+    """Valid weigh-in facts of the sheets whose member and date are not stored."""
     t = _t(spark, folder)
     _, _, ok = loads.weigh_batch(t.weigh_sheet_rows, members_with_new(t))
     return loads.new_weigh_facts(ok, t.weigh_ins).select(
@@ -288,6 +333,7 @@ def new_weigh_ins(spark, folder):
 
 
 def new_sets(spark, folder):
+    """Valid sets of the sheets whose member, programme and day are not stored."""
     t = _t(spark, folder)
     _, _, ok = loads.training_batch(t.training_sheet_rows, members_with_new(t), programs_with_new(t))
     return loads.new_set_rows(ok, t.workout_sets).select(
@@ -296,6 +342,7 @@ def new_sets(spark, folder):
 
 
 def new_sleep_nights(spark, folder):
+    """Valid matched windows whose member, date and start are not stored."""
     t = _t(spark, folder)
     _, matched = loads.sleep_batch(t.sleep_exports, t.profile_exports, members_with_new(t))
     return loads.new_sleep_rows(matched, t.sleep_records).select("export_id", "entry_pos", "UserID")
@@ -311,12 +358,14 @@ def _stats(spark, wh: Warehouse, names) -> DataFrame:
 
 
 def weigh_workbook_load(spark, folder):
+    """Load the weigh-in sheets into members, weigh_ins and body_measures; rows appended."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "weigh-load")
     return _report(spark, loads.weigh_workbook_load(wh, t.weigh_sheet_rows))
 
 
 def training_workbook_load(spark, folder):
+    """Load the training sheets into programs and workout_sets; rows appended."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "training-load")
     appended = loads.training_workbook_load(wh, t.training_sheet_rows, members=members_with_new(t))
@@ -324,12 +373,14 @@ def training_workbook_load(spark, folder):
 
 
 def sleep_export_load(spark, folder):
+    """Load the sleep exports into sleep_records; the appended rows."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "sleep-load")
     return loads.sleep_export_load(wh, t.sleep_exports, t.profile_exports, members=members_with_new(t))
 
 
 def full_reload(spark, folder):
+    """Rebuild all six tables from the raw feeds alone, ids from 1; final counts and ids."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, None, "full-reload")
     for name in WAREHOUSE:
@@ -339,6 +390,7 @@ def full_reload(spark, folder):
 
 
 def reload_body_facts(spark, folder):
+    """Empty and reload weigh_ins and body_measures, ids from 1; final counts and ids."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "reload-body")
     for name in ("weigh_ins", "body_measures"):
@@ -348,6 +400,7 @@ def reload_body_facts(spark, folder):
 
 
 def weekly_refresh(spark, folder):
+    """The weekly run: all three loads, then the metric views; appended and final rows."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "weekly-refresh")
     before = {name: wh.table(name).count() for name in WAREHOUSE}
@@ -364,6 +417,7 @@ def workbook_sequence(rows: DataFrame) -> DataFrame:
 
 
 def incremental_load_sequence(spark, folder):
+    """Weigh-in workbooks loaded one by one in upload order; rows appended per file."""
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "sequence")
     rows = workbook_sequence(t.weigh_sheet_rows)
@@ -403,6 +457,7 @@ def resume_interrupted_load(spark, folder):
 
 # -- table maintenance ------------------------------------------------------------------
 def cascade_delete_member(spark, folder):
+    """Delete members without weigh-ins in weeks 30-40 and all their facts."""
     wh = scratch_warehouse(spark, folder, "cascade")
     doomed = maintenance.inactive_members(wh.table("members"), wh.table("weigh_ins"), INACTIVE_WEEKS)
     result = maintenance.cascade_delete_members(wh, doomed)
@@ -410,6 +465,7 @@ def cascade_delete_member(spark, folder):
 
 
 def restrict_delete_program(spark, folder):
+    """Delete programmes unused in weeks 30-40 unless any set still uses them."""
     wh = scratch_warehouse(spark, folder, "restrict")
     candidates = maintenance.unused_programs(wh.table("programs"), wh.table("workout_sets"), INACTIVE_WEEKS)
     return maintenance.restrict_delete_programs(wh, candidates)
@@ -425,6 +481,7 @@ def register_warehouse_views(spark: SparkSession, wh: Warehouse) -> list[str]:
 
 
 def register_metric_views(spark, folder):
+    """Register the eleven metric views for SQL; each view's row count."""
     names = _register(spark, _warehouse_tables(spark, folder))
     counts = [(n, spark.table(n).count()) for n in names]
     return spark.createDataFrame(counts, "view_name string, rows bigint")
