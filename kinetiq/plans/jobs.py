@@ -14,11 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetiq.functions import as_decimal
 from kinetiq.operators import body as body_ops
 from kinetiq.operators import keys, matching, prepare, quality, reports
 from kinetiq.plans import loads, maintenance
-from kinetiq.plans.views import VIEW_NAMES, MetricViews, register_metric_views as _register
+from kinetiq.plans.views import MetricViews, register_metric_views as _register
 from kinetiq.plans.warehouse import Warehouse
 from kinetiq.schemas import WAREHOUSE
 from kinetiq.sources import TableSet, exports
@@ -486,5 +485,3 @@ def register_metric_views(spark, folder):
     counts = [(n, spark.table(n).count()) for n in names]
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["VIEW_NAMES", "as_decimal"]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetiq.plans import jobs, loads
-from kinetiq.plans.warehouse import Warehouse
 from kinetiq.sources import TableSet
 from tests.conftest import data_dir
 
