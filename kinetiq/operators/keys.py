@@ -34,23 +34,23 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def dense_ids(df: DataFrame, id_col: str, order: list, start: int) -> DataFrame:
-    """Number rows start+1 .. start+n in the order of `order`, which must be unique.
-
-    The rows are range-partitioned and sorted, checkpointed so that partition
-    contents cannot change on recomputation, and numbered by the partition's
-    offset plus the row's position. Only one count per partition reaches the
-    driver, and no window runs over all rows in one task.
+def dense_ids(df: DataFrame, id_col: str, order: list | None, start: int) -> DataFrame:
+    """Number rows start+1 .. start+n, in the order of `order` (which must be unique).
+
+    With an order, the rows are range-partitioned and sorted first. With
+    order=None the ids follow no order, which is all fact tables need, and
+    the rows are numbered where they are, with no shuffle. Either way the
+    rows are checkpointed so that partition contents cannot change on
+    recomputation, and each row's id is its partition's offset plus its
+    position. Only one count per partition reaches the driver, and no window
+    runs over all rows in one task.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    if order:
+        n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _POS_BITS)
     counts = sorted(ranged.groupBy(part.alias("_p")).count().collect())
     offsets, acc = [], 0

@@ -95,16 +95,15 @@ def weigh_workbook_load(
         # also takes the batch's own keys: keep it instead of rebuilding it.
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
-        order = [F.col(c) for c in (*LINEAGE, "UserID")]
 
         weigh = new_weigh_facts(ok, wh.table("weigh_ins"), seq)
-        weigh = keys.dense_ids(weigh, "WeighInID", order, wh.max_id("weigh_ins"))
+        weigh = keys.dense_ids(weigh, "WeighInID", None, wh.max_id("weigh_ins"))
         appended["weigh_ins"] = wh.append("weigh_ins", weigh, sort=["Date", "UserID"])
         _count_batches(per_batch, "weigh_ins", weigh, seq)
         _done(hook, "weigh_ins")
 
         measures = new_weigh_facts(ok, wh.table("body_measures"), seq)
-        measures = keys.dense_ids(measures, "MeasurementID", order, wh.max_id("body_measures"))
+        measures = keys.dense_ids(measures, "MeasurementID", None, wh.max_id("body_measures"))
         appended["body_measures"] = wh.append("body_measures", measures, sort=["Date", "UserID"])
         _count_batches(per_batch, "body_measures", measures, seq)
         _done(hook, "body_measures")
@@ -157,8 +156,7 @@ def training_workbook_load(
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
         new = new_set_rows(ok, wh.table("workout_sets"), seq)
-        order = [F.col(c) for c in (*LINEAGE, "Set", "UserID", "TrainingProgramID")]
-        new = keys.dense_ids(new, "ExerciseID", order, wh.max_id("workout_sets"))
+        new = keys.dense_ids(new, "ExerciseID", None, wh.max_id("workout_sets"))
         rows = new.select(
             "ExerciseID", "UserID", "TrainingProgramID", "Date",
             F.col("Split").alias("TrainingSplit"), "Exercise", "Set",
@@ -213,8 +211,7 @@ def sleep_export_load(
             quality.rejected(validated).select("export_id", "entry_pos", "CalendarDate", "reasons"),
         )
         new = new_sleep_rows(matched, wh.table("sleep_records"), seq)
-        order = [F.col(c) for c in ("export_id", "entry_pos", "UserID")]
-        new = keys.dense_ids(new, "SleepID", order, wh.max_id("sleep_records"))
+        new = keys.dense_ids(new, "SleepID", None, wh.max_id("sleep_records"))
         gen_before = wh.paths("sleep_records")
         wh.append("sleep_records", new, sort=["CalendarDate", "UserID"])
         _done(hook, "sleep_records")
