@@ -16,9 +16,12 @@ from kinetiq.llm.storage import stored
 
 BANDS, ROWS = 32, 4  # a pair at a similarity of 0.75 shares no band in 5 of a million cases
 _FEATURES = "doc_id long, n_shingles long, content binary, bands array<long>, sketch array<long>"
-#: Two bits of each minimum are kept as a sketch. At a similarity of 0.75, 32 of the 256 bits
-#: differ on average, with a deviation of 6.3; a pair is given up beyond six deviations.
-SKETCH_BITS_APART = 70
+#: A sketch has two bits of each minimum, 256 in all. At a similarity of 0.75, 32 of them differ
+#: on average, with a deviation of 6.3; a pair is given up beyond six deviations.
+MINIMA_BITS_APART = 70
+#: Then it has one bit for each of so many slots that shingles fall into: whether their number is
+#: odd. No more of these bits differ than two sets have shingles apart.
+PARITY_BITS = 1024
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -57,9 +60,9 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 7
         entries.where("node <> hub")
         .select(F.col("node").alias("a"), F.col("hub").alias("b"))
         .distinct()
-        .join(_renamed(light, "a"), "a")
-        .join(_renamed(light, "b"), "b")
-        .where(_may_match(percent))
+        .join(light.select(F.col("node").alias("a"), F.struct("n", "sketch").alias("x")), "a")
+        .join(light.select(F.col("node").alias("b"), F.struct("n", "sketch").alias("y")), "b")
+        .where(_may_match(percent, "x", "y"))
         .select("a", "b")
     )
     links = _confirmed(starred, texts, shingle_words, percent)
@@ -68,15 +71,17 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 7
     labelled = entries.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = labelled.where("node = hub").select("bucket", F.col("component").alias("main"))
     labelled = stored(labelled.join(main, "bucket"), "labelled-buckets")
-    split = labelled.where("component <> main").select("bucket").distinct()
-    rest = stored(labelled.join(split, "bucket", "left_semi").join(light, "node"), "split-buckets")
-    left = rest.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("component", "n", "sketch")), F.col("node").alias("a"))
-    right = rest.where("node <> hub").select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in ("component", "n", "sketch")), F.col("node").alias("b"))
+    others = labelled.where("node <> hub").drop("hub")
+    split = others.groupBy("bucket").agg(F.count("*").alias("n"), F.bool_or(F.col("component") != F.col("main")).alias("split"))
+    others = stored(others.join(split.where("split and n > 1").select("bucket"), "bucket", "left_semi"), "split-buckets")
+    others = others.join(light, "node")
+    sides = [F.struct("node", "component", "n", "sketch").alias(side) for side in "ab"]
     crossing = (
-        left.join(right, "bucket")
-        .where((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))))
+        others.where("component <> main").select("bucket", sides[0])
+        .join(others.select("bucket", "main", sides[1]), "bucket")
+        .where("a.component <> b.component and (b.component = main or a.node < b.node)")
         .where(_may_match(percent))
-        .select("a", "b")
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
     crossing = stored(crossing, "crossing-pairs")
@@ -101,15 +106,15 @@ def without_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
-def _renamed(light: DataFrame, side: str) -> DataFrame:
-    return light.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-
-
-def _may_match(percent: int) -> Column:
+def _may_match(percent: int, a: str = "a", b: str = "b") -> Column:
     """False only for pairs whose sizes or sketches put the wanted similarity out of reach."""
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(4))
-    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return sizes & (apart <= SKETCH_BITS_APART)
+    apart = [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(4 + PARITY_BITS // 64)]
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (
+        (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
+        & (sum(apart[:4]) <= MINIMA_BITS_APART)
+        & (sum(apart[4:]) * (100 + percent) <= (n_a + n_b) * (100 - percent))
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -160,14 +165,15 @@ def _features_of(shingle_words: int):
                 low = mixed(minima(s))
                 bands.append(mixed((low.reshape(BANDS, ROWS) * weight).sum(axis=1, dtype=np.uint64) + band))
                 bits = np.stack([low >> np.uint64(62) & np.uint64(1), low >> np.uint64(63)]).astype(np.uint8)
-                sketches.append(np.packbits(bits).view(np.uint64))
+                odd = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                sketches.append(np.packbits(np.append(bits, odd)).view(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
                     pa.array(counts, pa.int64()),
                     pa.array(contents, pa.binary()),
                     _lists(bands, BANDS),
-                    _lists(sketches, 4),
+                    _lists(sketches, 4 + PARITY_BITS // 64),
                 ],
                 ["doc_id", "n_shingles", "content", "bands", "sketch"],
             )
