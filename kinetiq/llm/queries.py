@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kinetiq.llm.decontamination import contamination_digest
 from kinetiq.llm.near_duplicates import near_duplicates
+from kinetiq.llm.storage import shared_folder
+from kinetiq.llm.token_files import encoded_digest
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token files of all documents, and where each document lies in them.
+
+    ``tokenizer_dir`` holds the tokenizer's file and defaults to the variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encoded_digest(_table(spark, folder, "documents"), shared_folder(spark, "tokens"), tokenizer)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat benchmark items, and how much of them."""
+    return contamination_digest(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copied documents."""
     return near_duplicates(_table(spark, folder, "documents"))
