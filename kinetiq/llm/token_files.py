@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,38 +87,48 @@ class CachedEncoder:
     """Encodes texts with a byte-level BPE tokenizer, looking repeated words up.
 
     Such a tokenizer splits a text before it merges, and always before a blank that follows
-    anything but white space. A text cut there gives the same ids piece by piece, and most
+    anything but white space. A text cut there gives the same ids piece by piece, and many
     pieces have been seen before. Strings of special tokens in a text are ordinary text.
     """
 
-    _BEFORE_BLANK = re.compile(r"(?<=\w|[.,;:!?])(?= )")
+    _AFTER_WORD = re.compile(r"(?<=\w|[.,;:!?]) ")
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 400_000) -> None:
+    def __init__(self, tokenizer_file: str, max_pieces: int = 700_000) -> None:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._max_pieces = max_pieces
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        if re.search(r"\s ", text):  # blanks after white space may belong to one token with it
-            pieces = self._BEFORE_BLANK.split(text)
-        else:
-            head, *rest = text.split(" ")
-            pieces = [head, *(" " + x for x in rest)]
+        self._known: dict[str, bytes] = {}  # ids of pieces, without the blank that each begins with
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        cut = []
+        for text in texts:
+            # blanks after white space may belong to one token with it
+            cut.append(self._AFTER_WORD.split(text) if re.search(r"\s ", text) else text.split(" "))
         known = self._known
-        try:
-            return np.frombuffer(b"".join([known[x] for x in pieces]), np.uint32)
-        except KeyError:
-            pass
-        new = [x for x in dict.fromkeys(pieces) if x not in known]
-        if len(known) + len(new) > self._max_pieces:
+        if len(known) > self._max_pieces:
             known.clear()
-            new = list(dict.fromkeys(pieces))
-        for piece, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([known[x] for x in pieces]), np.uint32)
+        new = list({piece for pieces in cut for piece in pieces[1:] if piece not in known})
+        for piece, found in zip(new, self._encoded([" " + piece for piece in new]), strict=True):
+            known[piece] = found
+        heads = self._encoded([pieces[0] for pieces in cut])
+        return [
+            np.frombuffer(head + b"".join([known[piece] for piece in pieces[1:]]), np.uint32)
+            for head, pieces in zip(heads, cut, strict=True)
+        ]
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> CachedEncoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return CachedEncoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 0, block_ids: int = BLOCK_IDS) -> None:
@@ -133,14 +145,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = CachedEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         shard, first = TaskContext.get().partitionId(), 0
         docs, ids, size = [], [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
                 docs.append(doc)
-                ids.append(np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)))
+                ids.append(np.append(found, np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= block_ids:
                     yield _block(shard, first, docs, ids)
