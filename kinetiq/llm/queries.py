@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetiq.llm.decontamination import contamination_digest
+from kinetiq.llm.line_dedup import common_lines_digest
 from kinetiq.llm.near_duplicates import near_duplicates
 from kinetiq.llm.storage import shared_folder
 from kinetiq.llm.token_files import encoded_digest
+from kinetiq.llm.toxicity import toxicity_verdicts
+
+LINE_BATCHES = 4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +34,21 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return contamination_digest(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    return toxicity_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped from each document because ten or more documents have them.
+
+    The table's files arrive in up to ``LINE_BATCHES`` batches.
+    """
+    files = sorted(_table(spark, folder, "documents").inputFiles())
+    batches = [files[i::LINE_BATCHES] for i in range(min(LINE_BATCHES, len(files)))]
+    return common_lines_digest([spark.read.parquet(*batch) for batch in batches])
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copied documents."""
     return near_duplicates(_table(spark, folder, "documents"))
