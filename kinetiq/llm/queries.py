@@ -5,28 +5,72 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinetiq.llm.decontamination import contamination_digest
 from kinetiq.llm.line_dedup import common_lines_digest
+from kinetiq.llm.mixing import mixed_sources
 from kinetiq.llm.near_duplicates import near_duplicates
+from kinetiq.llm.nearest import best_matches, whole_vectors
+from kinetiq.llm.site_quality import site_quality
 from kinetiq.llm.storage import shared_folder
 from kinetiq.llm.token_files import encoded_digest
 from kinetiq.llm.toxicity import toxicity_verdicts
+from kinetiq.llm.url_rules import mined_rules, url_parts, url_tokens, url_verdicts
 
 LINE_BATCHES = 4
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+#: Urls with one of these words in their host are labelled as blocked; rules are mined from them.
+BLOCKED_HOST_WORDS = "adult|bets|casino|pills|porn|viagra"
+#: The source that crawls the open web; all others are curated.
+WEB_SOURCE = "src0"
+DOMAIN_WEIGHTS = {"web": 0.5, "curated": 0.5}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token files of all documents, and where each document lies in them.
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token files of ``docs`` in the shared folder, and where each document lies in them.
 
     ``tokenizer_dir`` holds the tokenizer's file and defaults to the variable TOKENIZER_DIR.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encoded_digest(_table(spark, folder, "documents"), shared_folder(spark, "tokens"), tokenizer)
+    return encoded_digest(docs, shared_folder(docs.sparkSession, "tokens"), tokenizer)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token files of all documents."""
+    return tokenized(_table(spark, folder, "documents"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with as many tokens from the open web as from curated sources.
+
+    Within a domain, languages and sources keep their proportions. The budget is a fifth above
+    the tokens there are, so that the smaller domain is repeated before the other is thinned out.
+    """
+    domain = F.when(F.col("source") == WEB_SOURCE, "web").otherwise("curated")
+    return mixed_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], {"domain": DOMAIN_WEIGHTS}, budget_share=1.2)
+
+
+def weighted_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to train on, and how often, for the target weights."""
+    return mixed_documents(_table(spark, folder, "documents")).select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with that of its source and of the source's part in its language."""
+    return site_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ["source", "lang"])
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url allowed or blocked."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    host, path = url_parts()
+    labelled = pages.select(host.alias("host"), path.alias("path")).select(url_tokens().alias("tokens"), F.col("host").rlike(BLOCKED_HOST_WORDS).alias("blocked"))
+    return url_verdicts(pages, URL_RULES, mined_rules(labelled)).select("page_id", "host", "path", "rule", "verdict", "confidence")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +78,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return contamination_digest(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches, among all vectors, of every hundredth one."""
+    return best_matches(whole_vectors(_table(spark, folder, "embeddings")), "vec_id % 100 = 0")
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     return toxicity_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
