@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinetiq.llm.storage import stored
+
 BUCKET_DOCS = 10_000
 
 
@@ -70,11 +72,11 @@ def mixed_sources(
     keys = [f"_{x}" for x in levels]
     rows = docs.withColumn("n_tokens", estimated_tokens() if tokens is None else tokens)
     rows = rows.withColumns({key: F.coalesce(F.col(x).cast("string"), F.lit("")) for key, x in zip(keys, levels, strict=True)})
-    leaves = rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_docs"))
+    leaves = stored(rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_docs")), "leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     given = {f"_{level}": values for level, values in weights.items()}
     plan = branch_budgets(leaves, keys, given, total * budget_share, max_epochs)
-    plan = plan.select(
+    plan = stored(plan, "budgets").select(
         *keys,
         F.floor(F.col("budget") / F.col("tokens") + 1e-9).alias("_epochs"),
         F.greatest(F.lit(1), F.ceil(F.col("n_docs") / BUCKET_DOCS)).alias("_buckets"),
@@ -88,7 +90,7 @@ def mixed_sources(
     sums = rows.groupBy(*keys, "_bucket").agg(F.sum("n_tokens").alias("_sum"))
     ends = sums.withColumn("_end", F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_bucket"))).drop("_sum")
     starts = ends.join(sums, [*keys, "_bucket"]).withColumn("_start", F.col("_end") - F.col("_sum")).drop("_sum")
-    rows = rows.join(starts, [*keys, "_bucket"])
+    rows = rows.join(stored(starts, "buckets"), [*keys, "_bucket"])
 
     cut = (F.col("_start") < F.col("_rest")) & (F.col("_end") > F.col("_rest"))
     order = Window.partitionBy(*keys, "_bucket").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
