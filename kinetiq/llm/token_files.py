@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,7 @@ ESCAPE = 15
 _PAYLOAD = np.uint64(60)
 
 BLOCK_IDS = 1 << 16
+GROUP_CHARS = 1 << 20
 _BLOCKS = "shard int, first_id long, doc_ids array<long>, n_ids array<int>, words binary, escapes array<binary>"
 _DOCUMENTS = "shard int, doc_id long, first_id long, n_tokens long, ids binary"
 
@@ -93,7 +94,7 @@ class CachedEncoder:
 
     _AFTER_WORD = re.compile(r"(?<=\w|[.,;:!?]) ")
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 700_000) -> None:
+    def __init__(self, tokenizer_file: str, max_pieces: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
@@ -102,23 +103,27 @@ class CachedEncoder:
         self._max_pieces = max_pieces
         self._known: dict[str, bytes] = {}  # ids of pieces, without the blank that each begins with
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        cut = []
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, worked out for about ``GROUP_CHARS`` characters at a time."""
+        group, size = [], 0
         for text in texts:
             # blanks after white space may belong to one token with it
-            cut.append(self._AFTER_WORD.split(text) if re.search(r"\s ", text) else text.split(" "))
+            group.append(self._AFTER_WORD.split(text) if re.search(r"\s ", text) else text.split(" "))
+            size += len(text)
+            if size >= GROUP_CHARS:
+                yield from self._looked_up(group)
+                group, size = [], 0
+        yield from self._looked_up(group)
+
+    def _looked_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         known = self._known
         if len(known) > self._max_pieces:
             known.clear()
-        new = list({piece for pieces in cut for piece in pieces[1:] if piece not in known})
+        new = list({piece for pieces in group for piece in pieces[1:]}.difference(known))
         for piece, found in zip(new, self._encoded([" " + piece for piece in new]), strict=True):
             known[piece] = found
-        heads = self._encoded([pieces[0] for pieces in cut])
-        return [
-            np.frombuffer(head + b"".join([known[piece] for piece in pieces[1:]]), np.uint32)
-            for head, pieces in zip(heads, cut, strict=True)
-        ]
+        for head, pieces in zip(self._encoded([pieces[0] for pieces in group]), group, strict=True):
+            yield np.frombuffer(head + b"".join(map(known.__getitem__, pieces[1:])), np.uint32)
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -149,8 +154,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
         shard, first = TaskContext.get().partitionId(), 0
         docs, ids, size = [], [], 0
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
+            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode(text.as_py() or "" for text in batch.column(1)), strict=True):
                 docs.append(doc)
                 ids.append(np.append(found, np.uint32(end_id)))
                 size += len(ids[-1])
