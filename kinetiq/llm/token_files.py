@@ -94,7 +94,7 @@ class CachedEncoder:
 
     _AFTER_WORD = re.compile(r"(?<=\w|[.,;:!?]) ")
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, max_pieces: int = 900_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
