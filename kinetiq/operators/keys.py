@@ -149,8 +149,9 @@ _KEY_ROW_BYTES = 32
 
 def _broadcast_rows(spark: SparkSession, n_keys: int) -> int:
     """How many key rows fit under the session's broadcast threshold (0 if disabled)."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    size = int(threshold.removesuffix("b")) if threshold.removesuffix("b").lstrip("-").isdigit() else 10485760
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    number = threshold.rstrip("bkmgtp")
+    size = int(number) << 10 * " kmgtp".index((threshold[len(number) :] or " ")[0].replace("b", " "))
     return max(0, size) // (_KEY_ROW_BYTES * n_keys)
 
 

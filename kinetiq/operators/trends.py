@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +25,24 @@ def training_load_trend(training: DataFrame) -> DataFrame:
     )
 
 
-def _minutes_from_noon(ts) -> F.Column:
-    """Minutes after 12:00 of a timestamp's time of day, so evening and early
-    morning bedtimes lie close together (22:00 is 600, 01:00 is 780)."""
-    minutes = F.hour(ts) * 60 + F.minute(ts)
-    return F.pmod(minutes + 720, F.lit(1440))
-
-
 def sleep_consistency(nights: DataFrame, weigh_ins: DataFrame) -> DataFrame:
     """Per member and programme week (from same-day weigh-ins, as in weekly_sleep):
     nights counted, mean and sample standard deviation of total hours, and the
-    sample standard deviation of bedtime in minutes. One night gives NULL spreads."""
-    days = weigh_ins.select("UserID", F.col("Date").alias("CalendarDate"), "Week")
-    joined = nights.join(days, ["UserID", "CalendarDate"])
-    return joined.groupBy("UserID", "Week").agg(
+    sample standard deviation of bedtime in minutes. One night gives NULL spreads.
+
+    A night counts once, however often its day was weighed in. Bedtimes lie on a
+    clock: their spread is taken around their circular mean, so that 11:50 and
+    12:10 are 20 minutes apart in every time zone."""
+    days = weigh_ins.select("UserID", F.col("Date").alias("CalendarDate"), "Week").distinct()
+    ts = F.col("SleepStartTimestampGMT")
+    joined = nights.join(days, ["UserID", "CalendarDate"]).withColumn("_m", F.hour(ts) * 60 + F.minute(ts))
+    week = Window.partitionBy("UserID", "Week")
+    angle = F.col("_m") * math.pi / 720
+    mean = F.round(F.atan2(F.avg(F.sin(angle)).over(week), F.avg(F.cos(angle)).over(week)) * 720 / math.pi)
+    apart = F.pmod(F.col("_m") - mean + 720, F.lit(1440))
+    return joined.withColumn("_apart", apart).groupBy("UserID", "Week").agg(
         F.count(F.lit(1)).alias("nights"),
         F.avg("total_sleep_time_hours").alias("mean_hours"),
         F.stddev_samp("total_sleep_time_hours").alias("sd_hours"),
-        F.stddev_samp(_minutes_from_noon(F.col("SleepStartTimestampGMT")).cast("double")).alias("sd_bedtime_minutes"),
+        F.stddev_samp("_apart").alias("sd_bedtime_minutes"),
     )

@@ -16,7 +16,12 @@ from kinetiq.operators.keys import ensure_checkpoint_dir
 from kinetiq.plans.warehouse import Warehouse
 from kinetiq.schemas import WAREHOUSE
 
-MEMBER_TABLES = ("members", "weigh_ins", "body_measures", "workout_sets", "sleep_records")
+# Facts first: as long as members remain, an interrupted delete can find its people again.
+# Each with the column that its files are sorted by.
+MEMBER_TABLES = {
+    "weigh_ins": "Date", "body_measures": "Date", "workout_sets": "Date", "sleep_records": "CalendarDate",
+    "members": "UserID",
+}
 
 
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> list[str]:
@@ -37,7 +42,7 @@ def create_tables(spark: SparkSession, namespace: str, location: str | None = No
 
 def inactive_members(members: DataFrame, weigh_ins: DataFrame, weeks: tuple[int, int]) -> DataFrame:
     """Members with no weigh-in whose Week lies in `weeks` (inclusive)."""
-    active = weigh_ins.filter(F.col("Week").between(*weeks)).select("UserID")
+    active = weigh_ins.filter(F.col("Week").between(*weeks)).select("UserID").distinct()
     return members.join(active, "UserID", "left_anti").select("UserID")
 
 
@@ -47,22 +52,22 @@ def cascade_delete_members(wh: Warehouse, doomed: DataFrame) -> list[tuple[str,
     Each table is rewritten whole into a new generation, so it changes
     completely or not at all. Rows with a NULL UserID are never deleted.
     The doomed ids are fixed first, because the tables they derive from are
-    about to change. Returns (table, rows deleted, rows left) per table.
+    about to change. A delete that was interrupted can be run again. Returns (table, rows deleted, rows left) per table.
     """
     ensure_checkpoint_dir(wh.spark)
     ids = doomed.select("UserID").filter(F.col("UserID").isNotNull()).distinct().checkpoint(eager=True)
     result = []
-    for table in MEMBER_TABLES:
+    for table, order in MEMBER_TABLES.items():
         before = wh.table(table)
         total = before.count()
-        left = wh.replace(table, before.join(ids, "UserID", "left_anti"), sort=["UserID"])
+        left = wh.replace(table, before.join(ids, "UserID", "left_anti"), sort=[order])
         result.append((table, total - left, left))
     return result
 
 
 def unused_programs(programs: DataFrame, workout_sets: DataFrame, weeks: tuple[int, int]) -> DataFrame:
     """Programmes with no set whose Week lies in `weeks` (inclusive)."""
-    used = workout_sets.filter(F.col("Week").between(*weeks)).select("TrainingProgramID")
+    used = workout_sets.filter(F.col("Week").between(*weeks)).select("TrainingProgramID").distinct()
     return programs.join(used, "TrainingProgramID", "left_anti").select("TrainingProgramID")
 
 

@@ -16,17 +16,15 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition `df` on `cols` when it has fewer partitions than the cluster has cores.
+    """Hash-partition `df` on `cols` over at least as many partitions as the cluster has cores.
 
     Raw feeds often arrive as a few large files that scan as a few tasks,
     while parsing them is CPU-bound; spreading them first lets every core
-    work. Later aggregates on the same columns reuse the partitioning. Inputs
-    that already have enough partitions are left as they are.
+    work. Later aggregates on the same columns reuse the partitioning.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *cols)
+    spark = df.sparkSession
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffles), *cols)
 
 
 class TableSet:
