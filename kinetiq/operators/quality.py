@@ -166,8 +166,18 @@ def _count_rules(tables: Mapping[str, DataFrame], items) -> list[tuple[str, str,
     return out
 
 
-def _not_null_items():
-    return [(t, "not_null", c, F.col(c).isNull()) for t, c in NOT_NULL]
+def _not_null_items(tables: Mapping[str, DataFrame]):
+    """The required columns, and those that were added to a table as required."""
+    added = [(t, f.name) for t, df in tables.items() for f in df.schema.fields if f.metadata.get("required")]
+    return [(t, "not_null", c, F.col(c).isNull()) for t, c in dict.fromkeys([*NOT_NULL, *added])]
+
+
+def _lost_values(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str, int]]:
+    """Values that became NULL when their column was retyped."""
+    return [
+        (t, "retype", f.name, f.metadata["lost_values"])
+        for t, df in tables.items() for f in df.schema.fields if "lost_values" in f.metadata
+    ]
 
 
 def _check_items():
@@ -181,7 +191,7 @@ def _counts_frame(tables: Mapping[str, DataFrame], items, value: str) -> DataFra
 
 
 def not_null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _counts_frame(tables, _not_null_items(), "null_rows")
+    return _counts_frame(tables, _not_null_items(tables), "null_rows")
 
 
 def check_rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -273,7 +283,7 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     # NOT NULL and CHECK rules of a table are counted in the same pass.
     rules = spark.createDataFrame(
-        _count_rules(tables, _not_null_items() + _check_items()),
+        _count_rules(tables, _not_null_items(tables) + _check_items()) + _lost_values(tables),
         "table_name string, kind string, rule string, violations bigint",
     )
     dup = duplicate_keys(tables).groupBy("table_name").agg(F.sum("occurrences").alias("_v"))
@@ -303,9 +313,9 @@ def exercise_coverage(
     """Per programme: is every early-week exercise still offered, ignoring case, later on?
 
     Tokens are the distinct trimmed, lower-cased early exercise names; a token is
-    covered when some later exercise text contains it. Each token is its own row,
-    checked against the programme's distinct later texts, so work spreads over
-    tokens and no row pairs are emitted.
+    covered when some later exercise text contains it. Most are found as they are, by
+    an equi-join. The others meet only later texts that hold their first three
+    characters. Both are anti joins: no pairs are emitted and no texts gathered.
     """
     sets = workout_sets.join(programs.select("TrainingProgramID"), "TrainingProgramID", "left_semi")
     early_rows = sets.filter(F.col("Week").between(*early))
@@ -319,17 +329,20 @@ def exercise_coverage(
         sets.filter(F.col("Week").between(*late) & F.col("Exercise").isNotNull())
         .select("TrainingProgramID", F.lower(F.col("Exercise")).alias("text"))
         .distinct()
-        .groupBy("TrainingProgramID")
-        .agg(F.collect_list("text").alias("texts"))
     )
-    checked = tokens.join(offered, "TrainingProgramID", "left").select(
-        "TrainingProgramID", "token",
-        F.coalesce(
-            F.exists(F.col("texts"), lambda t: t.contains(F.col("token"))), F.lit(False)
-        ).alias("ok"),
+    unlike = tokens.join(offered.withColumnRenamed("text", "token"), ["TrainingProgramID", "token"], "left_anti")
+    places = F.sequence(F.lit(1), F.length("text") + 1)
+    starts = F.flatten(F.transform(places, lambda i: F.transform(
+        F.array(*map(F.lit, range(4))), lambda n: F.substring(F.col("text"), i, n))))
+    offered = offered.select(
+        F.col("TrainingProgramID").alias("_program"), "text", F.explode(F.array_distinct(starts)).alias("_start")
+    )
+    found = (
+        (F.col("TrainingProgramID") == F.col("_program")) & (F.substring("token", 1, 3) == F.col("_start"))
+        & F.col("text").contains(F.col("token"))
     )
-    missing = checked.groupBy("TrainingProgramID").agg(
-        F.array_sort(F.collect_list(F.when(~F.col("ok"), F.col("token")))).alias("missing")
+    missing = unlike.join(offered, found, "left_anti").groupBy("TrainingProgramID").agg(
+        F.array_sort(F.collect_list("token")).alias("missing")
     )
     return base.join(missing, "TrainingProgramID", "left").select(
         "TrainingProgramID",

@@ -1,7 +1,7 @@
 -- Projected one-rep maximum, effective volume, load per rep and workout intensity.
 WITH j AS (
     SELECT r.*, b.AverageWeight,
-           CAST(TRUNC(r.AverageReps) AS BIGINT) AS n,
+           CAST(FLOOR(r.AverageReps) AS BIGINT) AS n,
            CASE WHEN r.Weight = 0 THEN 1.0 ELSE CAST(r.Weight AS DOUBLE) END AS load
     FROM ({{rep_averages}}) r
     JOIN ({{weekly_body}}) b ON b.UserID = r.UserID AND b.Week = r.Week

@@ -471,17 +471,21 @@ def restrict_delete_program(spark, folder):
 
 
 def register_warehouse_views(spark: SparkSession, wh: Warehouse) -> list[str]:
-    """Register the metric views over a warehouse and re-register them after every commit."""
-    names = _register(spark, wh.tables())
+    """Register the metric views over a warehouse.
+
+    Appends show at once, whoever makes them. A rewrite moves a table to new files; the views
+    follow if it goes through `wh`, and must be registered again otherwise.
+    """
+    names = _register(spark, {name: wh.patterns(name) for name in WAREHOUSE})
     if not getattr(wh, "_views_hooked", False):
-        wh.on_commit.append(lambda _table: _register(spark, wh.tables()))
+        wh.on_rewrite.append(lambda _table: register_warehouse_views(spark, wh))
         wh._views_hooked = True
     return names
 
 
 def register_metric_views(spark, folder):
     """Register the eleven metric views for SQL; each view's row count."""
-    names = _register(spark, _warehouse_tables(spark, folder))
+    names = _register(spark, {name: [f"{folder}/{name}.parquet"] for name in WAREHOUSE})
     counts = [(n, spark.table(n).count()) for n in names]
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 

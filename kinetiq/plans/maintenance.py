@@ -1,16 +1,15 @@
 """Table maintenance: cascading and restricted deletes, added columns and retyped columns.
 
-Parquet files cannot be updated in place, so every change writes the complete
-new table through `Warehouse.replace`, which becomes current only once the
-write has committed; readers of the old version keep reading its files.
+Parquet files cannot be updated in place, so every change but an added column
+writes the complete new table through `Warehouse.replace`, which becomes current
+only once the write has committed; readers of the old version keep reading its files.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from kinetiq.operators.keys import ensure_checkpoint_dir
 from kinetiq.plans.warehouse import Warehouse
@@ -90,27 +89,33 @@ def restrict_delete_programs(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     return flagged
 
 
-def add_column(spark: SparkSession, location: str, column: str, sql_type: str, default: str) -> DataFrame:
-    """Add a column with a default to a Parquet table stored at `location`, rewriting nothing.
+def add_column(wh: Warehouse, table: str, column: str, sql_type: str, default: str, required: bool = True) -> None:
+    """Add a column with a default (a SQL literal) to a table, rewriting nothing.
 
-    The table is registered in the session catalog over its files and altered
-    with ADD COLUMN ... DEFAULT, so existing files keep their bytes and read
-    the default, while rows appended later through the catalog carry their
-    own value. Returns the altered table. Parquet tables cannot declare the
-    column NOT NULL; the not-null audit enforces that instead.
+    Rows stored so far read the default. Rows appended later carry their own value, or the
+    default where the batch lacks the column. With `required`, the not-null audit counts
+    missing values.
     """
-    name = f"kinetiq_altered_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} ADD COLUMN {column} {sql_type} DEFAULT {default}")
-    return spark.table(name)
+    metadata = {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default, "required": required}
+    fields = [f for f in wh.schema(table).fields if f.name != column]
+    wh.set_schema(table, StructType([*fields, StructField(column, _parse(sql_type), True, metadata)]))
 
 
 def retype_column(wh: Warehouse, table: str, column: str, sql_type: str) -> int:
     """Rewrite a table with one column converted to a new type, then swap it in.
 
-    Values keep their number; a value that does not fit the new type becomes
-    NULL, which the rule audit then reports. Returns the rows written.
+    Values keep their number. A value that does not fit the new type becomes NULL; the audit
+    reports how many did. Returns the rows written.
     """
     current = wh.raw(table)
-    converted = current.withColumn(column, F.col(column).try_cast(sql_type))
-    return wh.replace(table, converted)
+    converted = F.col(column).try_cast(sql_type)
+    lost = current.agg(F.count_if(F.col(column).isNotNull() & converted.isNull())).first()[0]
+    fields = [
+        StructField(f.name, _parse(sql_type), True, f.metadata | {"lost_values": lost}) if f.name == column else f
+        for f in wh.schema(table).fields
+    ]
+    return wh.replace(table, current.withColumn(column, converted), schema=StructType(fields))
+
+
+def _parse(sql_type: str) -> DataType:
+    return StructType.fromDDL(f"c {sql_type}")["c"].dataType

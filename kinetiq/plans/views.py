@@ -1,19 +1,30 @@
-"""The eleven metric views, composed lazily over the six warehouse tables."""
+"""The eleven metric views, as DataFrames or registered for SQL, over the six warehouse tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetiq.functions.numeric import ONE_RM_SHARES
 from kinetiq.operators import body, sleep, training
-
-# View names in dependency order, with the operator each one shows.
-VIEW_NAMES = (
-    "VW_Base", "VM_Base", "VWM_Base", "VWM_BodyMetrics", "VTP_Base", "VTP_RepAverage",
-    "VTP_TrainingMetrics", "VS_Base", "VS_Scores", "VS_Metrics", "VS_Metrics_Weekly",
-)
+from kinetiq.operators.reference_sql import reference_sql
+from kinetiq.schemas import WAREHOUSE
+
+# View names in dependency order, with the name of the query each one shows.
+VIEW_QUERIES = {
+    "VW_Base": "weekly_weight",
+    "VM_Base": "weekly_measurements",
+    "VWM_Base": "weekly_body",
+    "VWM_BodyMetrics": "body_metrics",
+    "VTP_Base": "training_sets",
+    "VTP_RepAverage": "rep_averages",
+    "VTP_TrainingMetrics": "training_metrics",
+    "VS_Base": "sleep_nights",
+    "VS_Scores": "sleep_scores",
+    "VS_Metrics": "sleep_metrics",
+    "VS_Metrics_Weekly": "weekly_sleep",
+}
 
 
 class MetricViews:
@@ -58,21 +69,6 @@ class MetricViews:
     def weekly_sleep(self):
         return sleep.weekly_sleep(self.sleep_metrics(), self.t["weigh_ins"])
 
-    def views(self) -> dict[str, DataFrame]:
-        return {
-            "VW_Base": self.weekly_weight(),
-            "VM_Base": self.weekly_measurements(),
-            "VWM_Base": self.weekly_body(),
-            "VWM_BodyMetrics": self.body_metrics(),
-            "VTP_Base": self.training_sets(),
-            "VTP_RepAverage": self.rep_averages(),
-            "VTP_TrainingMetrics": self.training_metrics(),
-            "VS_Base": self.sleep_nights(),
-            "VS_Scores": self.sleep_scores(),
-            "VS_Metrics": self.sleep_metrics(),
-            "VS_Metrics_Weekly": self.weekly_sleep(),
-        }
-
 
 def register_one_rm_function(spark: SparkSession) -> None:
     """SQL function one_rm_fraction(reps): share of the one-rep maximum, NULL outside 1..15."""
@@ -83,9 +79,19 @@ def register_one_rm_function(spark: SparkSession) -> None:
     )
 
 
-def register_metric_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[str]:
-    """Create or replace the eleven temporary views and the 1RM function; returns the view names."""
+def register_metric_views(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> list[str]:
+    """Create or replace the eleven temporary views and the 1RM function; returns the view names.
+
+    `paths` maps each warehouse table to the Parquet paths (folders or patterns) that hold it.
+    The views are stored as SQL text, so each query lists the files anew and sees rows appended
+    since, by whichever program.
+    """
     register_one_rm_function(spark)
-    for name, df in MetricViews(tables).views().items():
-        df.createOrReplaceTempView(name)
-    return list(VIEW_NAMES)
+    tables = []
+    for name, places in paths.items():
+        columns = ", ".join(f"`{c}`" for c in WAREHOUSE[name][0].fieldNames())
+        parts = [f"SELECT {columns} FROM parquet.`{place.replace('`', '``')}`" for place in places]
+        tables.append(f"{name} AS ({' UNION ALL '.join(parts)})")
+    for view, query in VIEW_QUERIES.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS WITH {', '.join(tables)} SELECT * FROM ({reference_sql(query)})")
+    return list(VIEW_QUERIES)

@@ -14,6 +14,10 @@ writes the complete table as the first segment of a new generation, which
 becomes current only when committed. Generation 0 may start from a seed
 folder holding `<table>.parquet`, read in place and never copied. Listing
 goes through the Hadoop FileSystem API, so any storage Spark can write works.
+
+The newest segment's schema is the table's. A column that was added or retyped
+therefore stays so in later reads and appends, and older files read an added
+column's default.
 """
 
 from __future__ import annotations
@@ -39,7 +43,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
-        self.on_commit: list[Callable[[str], None]] = []
+        self.on_rewrite: list[Callable[[str], None]] = []
+        self._schemas: dict[str, StructType] = {}
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -88,7 +93,24 @@ class Warehouse:
         return f"{gdir}/{seq:06d}-{uuid.uuid4().hex}"
 
     def schema(self, table: str) -> StructType:
-        return WAREHOUSE[table][0]
+        """The columns of a table: as its newest segment has them, or as declared if it has none."""
+        segments = self._segments(table, self._generation(table))
+        if not segments:
+            return WAREHOUSE[table][0]
+        if segments[-1] not in self._schemas:
+            self._schemas[segments[-1]] = self.spark.read.parquet(segments[-1]).schema
+        return self._schemas[segments[-1]]
+
+    def patterns(self, table: str) -> list[str]:
+        """Paths that hold a table now and after further appends, until it is rewritten.
+
+        A table without segments gets an empty one, so that each path leads to a file.
+        """
+        gen = self._generation(table)
+        if not self._segments(table, gen):
+            self.set_schema(table, self.schema(table))
+        seed = [path for path in self.paths(table) if not path.startswith(f"{self.root}/{table}/g")]
+        return [*seed, f"{self.root}/{table}/g{gen:06d}/*-*"]
 
     def paths(self, table: str) -> list[str]:
         gen = self._generation(table)
@@ -130,7 +152,12 @@ class Warehouse:
     # -- writes ------------------------------------------------------------
     def _write(self, df: DataFrame, path: str, schema: StructType | None, sort: list[str] | None) -> int:
         if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            given = set(df.columns)
+            df = df.select(*[
+                (F.col(f.name) if f.name in given else F.expr(f.metadata.get("CURRENT_DEFAULT", "NULL")))
+                .cast(f.dataType).alias(f.name, metadata=f.metadata)
+                for f in schema.fields
+            ])
         if sort:
             df = df.sortWithinPartitions(*sort)
         obs = Observation()
@@ -138,17 +165,33 @@ class Warehouse:
         return int(obs.get.get("rows", 0))
 
     def append(self, table: str, df: DataFrame, sort: list[str] | None = None) -> int:
-        """Append rows as one new segment; returns the number of rows written."""
-        gen = self._generation(table)
-        rows = self._write(df, self._new_segment(table, gen), self.schema(table), sort)
-        self._notify(table)
+        """Append rows as one new segment; returns the number of rows written.
+
+        Columns that `df` lacks take their default. Without rows, no segment stays behind.
+        """
+        schema = self.schema(table)
+        segment = self._new_segment(table, self._generation(table))
+        rows = self._write(df, segment, schema, sort)
+        if rows:
+            self._schemas[segment] = schema
+        else:
+            fs, path = self._fs(segment)
+            fs.delete(path, True)
         return rows
 
-    def replace(self, table: str, df: DataFrame, sort: list[str] | None = None) -> int:
+    def set_schema(self, table: str, schema: StructType) -> None:
+        """Give a table other columns from now on, by an empty segment that has them."""
+        self._write(self.spark.createDataFrame([], schema), self._new_segment(table, self._generation(table)), schema, None)
+
+    def replace(
+        self, table: str, df: DataFrame, sort: list[str] | None = None, schema: StructType | None = None
+    ) -> int:
         """Rewrite a table whole into a new generation; current only once committed."""
+        schema = schema or self.schema(table)
         gen = max([int(m.group(1)) for n in self._children(f"{self.root}/{table}") if (m := _GEN.match(n))] + [0])
-        rows = self._write(df, self._new_segment(table, gen + 1, first=True), self.schema(table), sort)
-        self._notify(table)
+        rows = self._write(df, self._new_segment(table, gen + 1, first=True), schema, sort)
+        for hook in self.on_rewrite:
+            hook(table)
         return rows
 
     def compact(self, table: str, sort: list[str] | None = None) -> int:
@@ -164,10 +207,6 @@ class Warehouse:
         dirs = [f"{base}/{d}" for d in self._children(base) if self._committed(f"{base}/{d}")]
         return self.spark.read.parquet(*dirs) if dirs else None
 
-    def _notify(self, table: str) -> None:
-        for hook in self.on_commit:
-            hook(table)
-
     def stats(self, names) -> list[tuple[str, int, int | None, int | None]]:
         """(table, rows, smallest id, largest id) of each named table."""
         out = []

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from kinetiq.operators import quality
 from kinetiq.plans import jobs, maintenance
+from kinetiq.plans.warehouse import Warehouse
 from kinetiq.schemas import WAREHOUSE
 
 
@@ -20,11 +22,72 @@ def test_create_tables_declares_the_schemas(spark):
         assert spark.table(f"{ns}.{table}").schema.simpleString() == schema.simpleString()
 
 
+def _rows(spark, table: str, *rows: dict):
+    """Rows of a warehouse table; columns not given are NULL."""
+    schema = WAREHOUSE[table][0]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+
 def test_added_column_reads_default_and_takes_new_values(spark):
-    location = os.path.join(tempfile.mkdtemp(prefix="kinetiq-alter-"), "sets")
-    spark.createDataFrame([(1, "Squat"), (2, "Row")], "ExerciseID bigint, Exercise string").write.parquet(location)
-    table = maintenance.add_column(spark, location, "exercise_order", "smallint", "1")
-    assert sorted(tuple(r) for r in table.select("ExerciseID", "exercise_order").collect()) == [(1, 1), (2, 1)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-alter-"))
+    wh.append("programs", _rows(spark, "programs", {"TrainingProgramID": 1}, {"TrainingProgramID": 2}))
+    maintenance.add_column(wh, "programs", "place", "smallint", "1")
+    more = _rows(spark, "programs", {"TrainingProgramID": 3}, {"TrainingProgramID": 4})
+    wh.append("programs", more.withColumn("place", F.when(F.col("TrainingProgramID") == 3, 7)))
+    wh.append("programs", _rows(spark, "programs", {"TrainingProgramID": 5}))
+    again = Warehouse(spark, wh.root)
+    expected = [(1, 1), (2, 1), (3, 7), (4, None), (5, 1)]
+    assert sorted(tuple(r) for r in again.table("programs").select("TrainingProgramID", "place").collect()) == expected
+    again.compact("programs")
+    assert sorted(tuple(r) for r in again.table("programs").select("TrainingProgramID", "place").collect()) == expected
+    nulls = {(r[0], r[1]): r[2] for r in quality.not_null_violations(again.tables()).collect()}
+    assert nulls["programs", "place"] == 1
+
+
+def test_retyped_column_keeps_its_type_and_reports_lost_values(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-retype-"))
+    wh.append("body_measures", _rows(
+        spark, "body_measures", {"MeasurementID": 1, "Waist": Decimal("80.25")}, {"MeasurementID": 2, "Waist": Decimal("101.5")},
+        {"MeasurementID": 3}))
+    maintenance.retype_column(wh, "body_measures", "Waist", "decimal(5,3)")
+    wh.append("body_measures", _rows(spark, "body_measures", {"MeasurementID": 4, "Waist": Decimal("70.5")}))
+    waists = wh.table("body_measures").select("MeasurementID", "Waist")
+    assert dict(waists.dtypes)["Waist"] == "decimal(5,3)"
+    assert sorted(tuple(r) for r in waists.collect()) == [(1, Decimal("80.250")), (2, None), (3, None), (4, Decimal("70.500"))]
+    audit = quality.constraint_audit(wh.tables()).filter("kind = 'retype'").collect()
+    assert [tuple(r) for r in audit] == [("body_measures", "retype", "Waist", 1)]
+
+
+def test_empty_append_leaves_no_segment(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-empty-"))
+    assert wh.append("programs", _rows(spark, "programs")) == 0
+    assert wh.paths("programs") == []
+
+
+def test_registered_views_show_rows_that_others_append(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-views-"))
+    wh.append("members", _rows(spark, "members", {"UserID": 1}))
+    jobs.register_warehouse_views(spark, wh)
+    assert spark.table("VS_Base").count() == 0
+    Warehouse(spark, wh.root).append("sleep_records", _rows(spark, "sleep_records", {"SleepID": 1, "UserID": 1}))
+    assert spark.table("VS_Base").count() == 1
+    wh.replace("sleep_records", wh.table("sleep_records").union(_rows(spark, "sleep_records", {"SleepID": 2, "UserID": 1})))
+    assert spark.table("VS_Base").count() == 2
+
+
+def test_coverage_finds_names_within_later_texts(spark):
+    def done(program: int, week: int, exercise: str | None) -> dict:
+        return {"TrainingProgramID": program, "Week": week, "Exercise": exercise}
+
+    sets = _rows(
+        spark, "workout_sets",
+        done(1, 2, " Squat "), done(1, 3, "Row"), done(1, 4, "Up"), done(1, 5, "Curl"), done(1, 6, "rows"), done(1, 7, None),
+        done(1, 21, "Front SQUAT"), done(1, 22, "Barbell row"), done(1, 30, "Pull-up"), done(1, 41, "Curl"),
+        done(2, 1, "Curl"), done(3, 1, ""), done(3, 25, "Plank"), done(4, 1, None), done(5, 30, "Plank"),
+    )
+    programs = _rows(spark, "programs", *({"TrainingProgramID": i} for i in range(1, 6)))
+    got = sorted(tuple(r) for r in quality.exercise_coverage(sets, programs).collect())
+    assert got == [(1, False, ["curl", "rows"]), (2, False, ["curl"]), (3, True, []), (4, True, [])]
 
 
 def test_cascade_delete_leaves_no_rows_of_deleted_members(spark, sf001):
