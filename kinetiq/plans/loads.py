@@ -218,7 +218,8 @@ def sleep_export_load(
     finally:
         validated.unpersist()
     added = [p for p in wh.paths("sleep_records") if p not in gen_before]
-    return wh.spark.read.schema(wh.schema("sleep_records")).parquet(*added)
+    schema = wh.schema("sleep_records")
+    return wh.spark.read.schema(schema).parquet(*added) if added else wh.spark.createDataFrame([], schema)
 
 
 # -- whole-warehouse runs --------------------------------------------------------

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from kinetiq.operators.keys import _broadcast_rows
 from kinetiq.operators.trends import sleep_consistency
 from kinetiq.plans import maintenance
+from kinetiq.plans.warehouse import Warehouse
 from kinetiq.sources.exports import parse_timestamp, read_profiles, read_sleep_exports
-from kinetiq.streaming.ingest import _decoded_path, _files
+from kinetiq.streaming.ingest import WAITING, WAITING_COLUMNS, _decoded_path, _files, ingest_sleep_exports
 
 
 def test_repeated_keys_keep_the_export_and_the_profile(spark):
@@ -82,3 +83,29 @@ def test_broadcast_threshold_units(spark):
 
 def test_members_are_deleted_after_their_facts():
     assert list(maintenance.MEMBER_TABLES)[-1] == "members"
+
+
+def test_exports_wait_for_their_profile(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    members = spark.createDataFrame([(1, "Ann", "Lee")], "UserID long, FirstName string, LastName string")
+
+    def land(folder: str, day: str) -> None:
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        # an export made up for this test
+        (tmp_path / "in" / folder / "sleep.json").write_text(
+            f'[{{"calendarDate": "{day}", "sleepWindowConfirmationType": "AUTO_CONFIRMED", '
+            f'"sleepStartTimestampGMT": "{day}T00:00:00", "sleepEndTimestampGMT": "{day}T06:00:00"}}]'
+        )
+
+    def nights() -> list[str]:
+        pattern = str(tmp_path / "in" / "*" / "sleep.json")
+        ingest_sleep_exports(spark, wh, pattern, str(tmp_path / "state"), members=members).awaitTermination()
+        return sorted(str(r.CalendarDate) for r in wh.table("sleep_records").collect())
+
+    profile = '{"firstName": "Ann", "lastName": "Lee"}'
+    land("first one", "2025-01-02")
+    assert nights() == []
+    (tmp_path / "in" / "first one" / "profile.json").write_text(profile)
+    land("second", "2025-01-03")
+    assert nights() == ["2025-01-02"]
+    assert [r.export_id for r in wh.table(WAITING, WAITING_COLUMNS).collect()] == ["second"]
