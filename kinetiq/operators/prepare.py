@@ -91,6 +91,22 @@ def explode_reps(clean: DataFrame) -> DataFrame:
     )
 
 
+def with_set_targets(sets: DataFrame, targets: DataFrame) -> DataFrame:
+    """Exploded sets with RepTarget, RPE and RestPeriodSeconds of their sheet row.
+
+    `targets` has Rep_Target, RPE and Rest_Seconds per row of a sheet; without a row there, all
+    three are NULL. RPE lists one entry per set, of which only whole numbers count. It is returned
+    as a double, so that a number of any size can still be validated.
+    """
+    cells = targets.groupBy(*LINEAGE).agg(F.min(F.struct("Rep_Target", "RPE", "Rest_Seconds")).alias("_cells"))
+    piece = F.get(rep_pieces(F.col("_cells.RPE")), F.col("Set") - 1)
+    return sets.join(cells, list(LINEAGE), "left").withColumns({
+        "RepTarget": F.col("_cells.Rep_Target"),
+        "RPE": F.when(piece.rlike(REP_PIECE), piece.try_cast("double")),
+        "RestPeriodSeconds": F.col("_cells.Rest_Seconds"),
+    }).drop("_cells")
+
+
 def explode_sets(clean: DataFrame) -> DataFrame:
     return explode_reps(clean).select(
         *LINEAGE, "Set", "Reps", "User_name", "Training_Program", "Date", "Split",

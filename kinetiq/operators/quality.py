@@ -83,6 +83,12 @@ def validate_training_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumn("reasons", reasons(training_row_rules(clean)))
 
 
+def validate_set_targets(sets: DataFrame) -> DataFrame:
+    """Every set with the sorted list of rules that its target and effort rating break."""
+    rules = {"rep_target": F.col("RepTarget") < 1, "rpe": ~F.col("RPE").between(1, 10)}
+    return sets.withColumn("reasons", reasons(rules))
+
+
 def sleep_entry_rules(parsed: DataFrame) -> dict[str, Column]:
     f = F.col
     durations = [
@@ -278,6 +284,27 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def broken_rules(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """Every row of a table with `reasons`, the sorted names of the declared rules it breaks.
+
+    Covers the rules of constraint_audit: required columns, ranges and lists, the primary key
+    (NULL or repeated) and references to parents, which are looked up in `tables`.
+    """
+    key = WAREHOUSE[table][1]
+    rows = tables[table]
+    repeated = rows.groupBy(F.col(key).alias("_repeated")).count().filter("count > 1").drop("count")
+    rows = rows.join(repeated, F.col(key) == F.col("_repeated"), "left")
+    broken = {"primary key": [F.col(key).isNull() | F.col("_repeated").isNotNull()]}
+    for i, (_, col, parent) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == table):
+        parents = tables[parent].select(F.col(WAREHOUSE[parent][1]).alias(f"_parent{i}")).distinct()
+        rows = rows.join(parents, F.col(col) == F.col(f"_parent{i}"), "left")
+        broken[f"{col} references {parent}"] = [F.col(col).isNotNull() & F.col(f"_parent{i}").isNull()]
+    for owner, _, name, bad in _not_null_items(tables) + _check_items():
+        if owner == table:
+            broken.setdefault(name, []).append(bad)
+    return rows.select(*tables[table].columns, reasons({name: _any_of(bad) for name, bad in broken.items()}).alias("reasons"))
+
+
 def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every declared rule with its kind and number of violating rows, zeros included."""
     spark = next(iter(tables.values())).sparkSession

@@ -143,3 +143,26 @@ def weekly_sleep(metrics: DataFrame, weigh_ins: DataFrame) -> DataFrame:
         .withColumn("SleepQualityRating", rating(F.col("AvgSleepScore")))
         .select("UserID", "User_name", "Week", "AvgSleepScore", "SleepQualityRating")
     )
+
+
+_OFFSET = r"^[+-](0[0-9]|1[0-7]):[0-5][0-9]$|^[+-]18:00$"
+
+
+def local_sleep_times(entries: DataFrame, zones: DataFrame) -> DataFrame:
+    """Start and end of each sleep window as the wearer's clock showed them.
+
+    `zones` gives each export's time_zone, a region name or an offset such as '-05:00'; any other
+    text counts as missing and gives NULL times. day_matches tells whether CalendarDate is the
+    local day on which the window ended.
+    """
+    regions = sorted(entries.sparkSession.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    known = F.col("time_zone").isin(regions) | F.col("time_zone").rlike(_OFFSET)
+    per_export = zones.groupBy("export_id").agg(F.min(F.when(known, F.col("time_zone"))).alias("_zone"))
+    joined = entries.join(per_export, "export_id", "left")
+    start, end = (
+        F.convert_timezone(F.lit("UTC"), F.col("_zone"), F.col(f"Sleep{edge}TimestampGMT")) for edge in ("Start", "End")
+    )
+    return joined.select(
+        "export_id", "entry_pos", "CalendarDate", start.alias("local_start"), end.alias("local_end"),
+        (F.col("CalendarDate") == end.cast("date")).alias("day_matches"),
+    )

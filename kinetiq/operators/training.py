@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions import full_name, mean_of, one_rm_share
@@ -54,6 +54,24 @@ def rep_averages(workout_sets: DataFrame, members: DataFrame, programs: DataFram
     )
 
 
+def mean_reps_share() -> Column:
+    """Share of the one-rep maximum at AverageReps, also beyond 15 reps."""
+    r = F.col("AverageReps")
+    n = r.cast("long")
+    return F.when(r > 15, 0.63 - 0.025 * (n - 15)).otherwise(one_rm_share(n).cast("double"))
+
+
+def _load() -> Column:
+    w = F.col("Weight").cast("double")
+    return F.when(w == 0, F.lit(1.0)).otherwise(w)
+
+
+def effective_volume(share: Column) -> Column:
+    """Load * reps * sets * share of a rep_averages row, 0 without reps."""
+    r = F.col("AverageReps")
+    return F.when(r == 0, 0.0).otherwise(_load() * r * F.col("Sets").cast("double") * share)
+
+
 def with_training_metrics(reps: DataFrame, weekly_body: DataFrame) -> DataFrame:
     """Join weekly body weight and add projected 1RM (P1RM), EVS, ATL and WI.
 
@@ -64,26 +82,20 @@ def with_training_metrics(reps: DataFrame, weekly_body: DataFrame) -> DataFrame:
     """
     wb = weekly_body.select("UserID", "Week", "AverageWeight")
     r = F.col("AverageReps")
-    n = F.col("AverageReps").cast("long")
-    s = F.col("Sets").cast("double")
     w = F.col("Weight").cast("double")
     W = F.col("AverageWeight")
     p = F.col("_p")
-    load = F.when(w == 0, F.lit(1.0)).otherwise(w)
     zero = r == 0
     p1rm = F.when(w == 0, F.try_divide(W, p) - W).otherwise(F.try_divide(w, p))
-    evs = load * r * s * p
-    atl = F.try_divide(load, r)
+    evs = effective_volume(p)
+    atl = F.try_divide(_load(), r)
     return (
         reps.join(wb, ["UserID", "Week"])
-        .withColumn(
-            "_p",
-            F.when(r > 15, 0.63 - 0.025 * (n - 15)).otherwise(one_rm_share(n).cast("double")),
-        )
+        .withColumn("_p", mean_reps_share())
         .withColumns(
             {
                 "P1RM": F.when(zero, 0.0).otherwise(p1rm),
-                "EVS": F.when(zero, 0.0).otherwise(evs),
+                "EVS": evs,
                 "ATL": F.when(zero, 0.0).otherwise(atl),
                 "WI": F.when(zero, 0.0).otherwise(evs * atl),
             }

@@ -1,12 +1,17 @@
-"""Weekly trends for coaching: training volume over time and regularity of sleep."""
+"""Trends for coaching: volume, records, regular sleep, and what programmes and nights bring about."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinetiq.functions import mean_of, name_key, one_rm_share
+from kinetiq.operators.sleep import rating
+from kinetiq.operators.training import effective_volume, mean_reps_share
+
+RECORD_MARGIN = 0.001  # smaller gains are rounding, not records
 
 def training_load_trend(training: DataFrame) -> DataFrame:
     """Per member and week: total effective volume, mean workout intensity, sets and
@@ -46,3 +51,70 @@ def sleep_consistency(nights: DataFrame, weigh_ins: DataFrame) -> DataFrame:
         F.stddev_samp("total_sleep_time_hours").alias("sd_hours"),
         F.stddev_samp("_apart").alias("sd_bedtime_minutes"),
     )
+
+
+def personal_records(reps: DataFrame) -> DataFrame:
+    """Days on which a member beat their best projected one-rep maximum on an exercise.
+
+    `reps` are rep_averages rows. Those with a load and 1 to 15 mean reps count, whatever the
+    programme; exercise names are compared without regard to case and outer white space. The
+    first day is always a record, with a NULL previous_best."""
+    p1rm = F.col("Weight").cast("double") / one_rm_share(F.col("AverageReps").cast("long")).cast("double")
+    days = (
+        reps.filter("Date IS NOT NULL AND Exercise IS NOT NULL AND Weight > 0 AND AverageReps BETWEEN 1 AND 15")
+        .groupBy("UserID", name_key(F.col("Exercise")).alias("Exercise"), "Date")
+        .agg(F.max(p1rm).alias("P1RM"))
+    )
+    earlier = Window.partitionBy("UserID", "Exercise").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+    best = days.withColumn("previous_best", F.max("P1RM").over(earlier))
+    return best.filter(F.col("previous_best").isNull() | (F.col("P1RM") > F.col("previous_best") + RECORD_MARGIN))
+
+
+def program_outcomes(programs: DataFrame, workout_sets: DataFrame, body: DataFrame) -> DataFrame:
+    """Mean change in weight, lean mass and body fat of the members who followed each programme.
+
+    `body` are body_metrics rows. A member counts with two or more weeks that have both sets of
+    the programme and body data; the change is that from the earliest such week to the latest."""
+    measures = {"weight_change": "AverageWeight", "lbm_change": "LBM", "bfp_change": "AverageBFP"}
+    trained = workout_sets.filter("Week IS NOT NULL").select("UserID", "TrainingProgramID", "Week").distinct()
+
+    def change(value: str) -> Column:
+        week = F.when(F.col(value).isNotNull(), F.col("Week"))
+        known = F.count_distinct(week) > 1
+        return F.when(known, (F.max_by(value, week) - F.min_by(value, week)).cast("double"))
+
+    pairs = (
+        trained.join(body.select("UserID", "Week", *measures.values()), ["UserID", "Week"])
+        .groupBy("UserID", "TrainingProgramID")
+        .agg(F.count_distinct("Week").alias("weeks"), *[change(v).alias(k) for k, v in measures.items()])
+        .filter("weeks > 1")
+    )
+    outcomes = pairs.groupBy("TrainingProgramID").agg(
+        F.count("*").alias("members"), F.avg("weeks").alias("mean_weeks"), *[F.avg(k).alias(k) for k in measures]
+    )
+    return programs.join(outcomes, "TrainingProgramID", "left").select(
+        "TrainingProgramID", "TrainingProgramName", F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+        "mean_weeks", *measures,
+    )
+
+
+def sleep_effect_on_training(reps: DataFrame, nights: DataFrame) -> DataFrame:
+    """Training volume after nights of each quality, relative to the member's mean session.
+
+    `reps` are rep_averages rows and `nights` sleep_metrics rows. A session is a member's day with
+    effective volume and a night that ended on it; several such nights count with their mean."""
+    sessions = (
+        reps.filter("Date IS NOT NULL").withColumn("_evs", effective_volume(mean_reps_share()))
+        .groupBy("UserID", "Date").agg(F.sum("_evs").alias("volume"))
+    )
+    scores = nights.groupBy("UserID", F.col("CalendarDate").alias("Date")).agg(mean_of(F.col("OverallSleepScore")).alias("score"))
+    joined = sessions.join(scores, ["UserID", "Date"]).filter("volume IS NOT NULL AND score IS NOT NULL")
+    usual = F.avg("volume").over(Window.partitionBy("UserID"))
+    return (
+        joined.withColumn("usual", usual).filter("usual > 0")
+        .groupBy(rating(F.col("score")).alias("SleepQualityRating"))
+        .agg(
+            F.count("*").alias("sessions"), F.count_distinct("UserID").alias("members"),
+            F.avg(F.col("volume") / F.col("usual")).alias("relative_volume"),
+        )
+    )

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetiq.operators import body as body_ops
-from kinetiq.operators import keys, matching, prepare, quality, reports
-from kinetiq.plans import loads, maintenance
+from kinetiq.operators import exercises, keys, matching, prepare, quality, reports, trends
+from kinetiq.operators import sleep as sleep_ops
+from kinetiq.plans import loads, maintenance, upserts
 from kinetiq.plans.views import MetricViews, register_metric_views as _register
 from kinetiq.plans.warehouse import Warehouse
 from kinetiq.schemas import WAREHOUSE
@@ -126,15 +127,11 @@ def member_week_overview(spark, folder):
 
 def training_load_trend(spark, folder):
     """Weekly training volume and intensity per member and the change in volume."""
-    from kinetiq.operators import trends
-
     return trends.training_load_trend(_views(spark, folder).training_metrics())
 
 
 def sleep_consistency(spark, folder):
     """Per member-week: nights, mean and spread of hours, spread of bedtime."""
-    from kinetiq.operators import trends
-
     return trends.sleep_consistency(_views(spark, folder).sleep_nights(), _t(spark, folder).weigh_ins)
 
 
@@ -321,6 +318,38 @@ def exercise_coverage(spark, folder):
     return quality.exercise_coverage(t.workout_sets, t.programs)
 
 
+def exercise_catalog(spark, folder):
+    """Build the exercises table: usual spelling and type of every exercise in the sets."""
+    wh = scratch_warehouse(spark, folder, "exercises")
+    catalog = exercises.exercise_catalog(wh.table("workout_sets"))
+    wh.replace("exercises", catalog, schema=catalog.schema)
+    return wh.table("exercises")
+
+
+def personal_records(spark, folder):
+    """Days on which members beat their best projected one-rep maximum on an exercise."""
+    return trends.personal_records(_views(spark, folder).rep_averages())
+
+
+def program_outcomes(spark, folder):
+    """Mean change in weight, lean mass and body fat of each programme's members."""
+    t = _t(spark, folder)
+    return trends.program_outcomes(t.programs, t.workout_sets, _views(spark, folder).body_metrics())
+
+
+def sleep_effect_on_training(spark, folder):
+    """Training volume after good and bad nights, relative to each member's mean session."""
+    views = _views(spark, folder)
+    return trends.sleep_effect_on_training(views.rep_averages(), views.sleep_metrics())
+
+
+def local_sleep_times(spark, folder):
+    """Confirmed sleep windows in the wearer's local time, checked against the calendar date."""
+    t = _t(spark, folder)
+    entries = exports.parse_sleep_fields(matching.confirmed_sleep(exports.read_sleep_exports(t.sleep_exports)))
+    return sleep_ops.local_sleep_times(entries, t.export_zones)
+
+
 # -- new rows of a batch ---------------------------------------------------------------
 def new_weigh_ins(spark, folder):
     """Valid weigh-in facts of the sheets whose member and date are not stored."""
@@ -378,6 +407,40 @@ def sleep_export_load(spark, folder):
     return loads.sleep_export_load(wh, t.sleep_exports, t.profile_exports, members=members_with_new(t))
 
 
+def late_set_load(spark, folder):
+    """Load training sets added to loaded days, told apart by exercise and set; the appended sets."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "late-sets")
+    _, sets = loads.load_sets(wh, t.training_sheet_rows, members_with_new(t), key=[*loads.SET_KEY, "Exercise", "Set"])
+    return sets.select(*loads.LINEAGE, "Set", "UserID", "TrainingProgramID")
+
+
+def training_detail_load(spark, folder):
+    """Load the training sheets with rep targets, effort ratings and rest; the appended sets."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "training-details")
+    _, sets = loads.load_sets(wh, t.training_sheet_rows, members_with_new(t), targets=t.training_sheet_targets)
+    return sets.select(
+        *loads.LINEAGE, "Set", "UserID", "TrainingProgramID", "RepTarget", "RPE", "RestPeriodSeconds"
+    )
+
+
+def weigh_workbook_upsert(spark, folder):
+    """Insert new member days and correct stored weights and tape values from the newest file."""
+    wh = scratch_warehouse(spark, folder, "weigh-upsert")
+    done = upserts.weigh_workbook_upsert(wh, _t(spark, folder).weigh_sheet_rows)
+    return done.select(
+        "UserID", "Date", "Week", "WeighIn", "Waist", "Arm", "Neck", "Chest", "BFP", "weigh_action", "measure_action"
+    )
+
+
+def sleep_export_upsert(spark, folder):
+    """Insert new nights and correct stored ones that a wearable sent again; one row per night."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "sleep-upsert")
+    return upserts.sleep_export_upsert(wh, t.sleep_exports, t.profile_exports, members=members_with_new(t))
+
+
 def full_reload(spark, folder):
     """Rebuild all six tables from the raw feeds alone, ids from 1; final counts and ids."""
     t = _t(spark, folder)
@@ -463,6 +526,11 @@ def cascade_delete_member(spark, folder):
     return spark.createDataFrame(result, "table_name string, rows_deleted bigint, rows_left bigint")
 
 
+def enforce_warehouse_rules(spark, folder):
+    """Move every stored row that breaks a declared rule into quarantine; the rows moved."""
+    return maintenance.enforce_rules(scratch_warehouse(spark, folder, "enforce"))
+
+
 def restrict_delete_program(spark, folder):
     """Delete programmes unused in weeks 30-40 unless any set still uses them."""
     wh = scratch_warehouse(spark, folder, "restrict")

@@ -17,7 +17,7 @@ relies on.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -60,6 +60,11 @@ def weigh_batch(sheet_rows: DataFrame, members: DataFrame, seq: str | None = Non
     return clean, validated, ok
 
 
+def quarantine_weigh_rows(wh: Warehouse, validated: DataFrame) -> None:
+    rejected = quality.rejected(validated).select(*LINEAGE, "User_name", "Date", "Week", "reasons")
+    wh.quarantine("weigh_sheet_rows", rejected)
+
+
 def new_weigh_facts(ok: DataFrame, stored: DataFrame, seq: str | None = None) -> DataFrame:
     """Valid facts whose (UserID, Date) is not stored, NULL equal to NULL; batch repeats stay."""
     return keys.first_arrivals(keys.not_stored(ok, stored, WEIGH_KEY, range_key="Date"), WEIGH_KEY, seq)
@@ -84,10 +89,7 @@ def weigh_workbook_load(
         _done(hook, "members")
 
         validated = quality.validate_weigh_rows(clean)
-        wh.quarantine(
-            "weigh_sheet_rows",
-            quality.rejected(validated).select(*LINEAGE, "User_name", "Date", "Week", "reasons"),
-        )
+        quarantine_weigh_rows(wh, validated)
         # Validation rules look at one row at a time, so valid rows are
         # filtered before the facts are built; no join back is needed.
         ok = matching.split_body_facts(quality.valid(validated), wh.table("members"), keep=_seq_cols(seq))
@@ -123,18 +125,35 @@ def training_batch(sheet_rows: DataFrame, members: DataFrame, programs: DataFram
     return clean, validated, ok
 
 
-def new_set_rows(ok: DataFrame, stored: DataFrame, seq: str | None = None) -> DataFrame:
-    return keys.first_arrivals(keys.not_stored(ok, stored, SET_KEY, range_key="Date"), SET_KEY, seq)
+def new_set_rows(
+    ok: DataFrame, stored: DataFrame, seq: str | None = None, key: Sequence[str] = SET_KEY
+) -> DataFrame:
+    """Sets that no stored row equals in the columns `key`, NULL equal to NULL; batch repeats stay."""
+    days = "Date" if "Date" in key else None
+    return keys.first_arrivals(keys.not_stored(ok, stored, list(key), range_key=days), list(key), seq)
 
 
 def training_workbook_load(
     wh: Warehouse, sheet_rows: DataFrame, members: DataFrame | None = None,
     seq: str | None = None, hook: Hook = None,
 ) -> dict[str, int]:
-    """Load training sheet rows into programs and workout_sets.
+    """Load training sheet rows into programs and workout_sets; rows appended per table."""
+    return load_sets(wh, sheet_rows, members, seq, hook)[0]
+
+
+def load_sets(
+    wh: Warehouse, sheet_rows: DataFrame, members: DataFrame | None = None, seq: str | None = None,
+    hook: Hook = None, *, key: Sequence[str] = SET_KEY, targets: DataFrame | None = None,
+) -> tuple[dict[str, int], DataFrame]:
+    """Load training sheet rows; returns rows appended per table and the appended sets.
 
     `members` defaults to the stored members; pass stored plus about-to-be-added
     members to resolve names without loading the weigh-in workbooks first.
+
+    `key` names the workout_sets columns that tell whether a set is stored. By default one stored
+    set keeps its whole day from loading again; finer keys let sets added to that day in.
+    `targets` fills RepTarget, RPE and RestPeriodSeconds; sets with values out of range there are
+    quarantined, one by one.
     """
     clean = prepare.clean_training_rows(sheet_rows, keep=_seq_cols(seq)).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [clean]
@@ -152,23 +171,22 @@ def training_workbook_load(
         members = members if members is not None else wh.table("members")
         sets = prepare.explode_reps(quality.valid(validated).drop("reasons"))
         ok = matching.resolve_training_rows(sets, members, wh.table("programs"))
+        # Named and typed as stored, so that any column can be part of the key.
+        ok = ok.withColumnRenamed("Split", "TrainingSplit").withColumn("Weight", F.col("Weight").try_cast("decimal(6,2)"))
         # The key check reads the batch twice (its keys, then its rows).
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
-        new = new_set_rows(ok, wh.table("workout_sets"), seq)
+        new = new_set_rows(ok, wh.table("workout_sets"), seq, key)
+        if targets is not None:
+            judged = quality.validate_set_targets(prepare.with_set_targets(new, targets)).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(judged)
+            wh.quarantine("training_sets", quality.rejected(judged))
+            new = quality.valid(judged).withColumn("RPE", F.col("RPE").cast("smallint")).drop("reasons")
         new = keys.dense_ids(new, "ExerciseID", None, wh.max_id("workout_sets"))
-        rows = new.select(
-            "ExerciseID", "UserID", "TrainingProgramID", "Date",
-            F.col("Split").alias("TrainingSplit"), "Exercise", "Set",
-            F.col("Weight").try_cast("decimal(6,2)").alias("Weight"), "Reps",
-            F.lit(None).cast("int").alias("RepTarget"), "Week",
-            F.lit(None).cast("string").alias("ExerciseType"), F.lit(None).cast("smallint").alias("RPE"),
-            F.lit(None).cast("int").alias("RestPeriodSeconds"), F.lit(None).cast("string").alias("Comments"),
-            F.lit(1).cast("smallint").alias("exercise_order"),
-        )
+        rows = new.withColumn("exercise_order", F.lit(1).cast("smallint"))
         appended["workout_sets"] = wh.append("workout_sets", rows, sort=SET_SORT)
         _done(hook, "workout_sets")
-        return appended
+        return appended, new
     finally:
         for df in cached:
             df.unpersist()
@@ -189,6 +207,11 @@ def sleep_batch(
     return validated, matched
 
 
+def quarantine_sleep_entries(wh: Warehouse, validated: DataFrame) -> None:
+    rejected = quality.rejected(validated).select("export_id", "entry_pos", "CalendarDate", "reasons")
+    wh.quarantine("sleep_entries", rejected)
+
+
 def new_sleep_rows(matched: DataFrame, stored: DataFrame, seq: str | None = None) -> DataFrame:
     return keys.first_arrivals(keys.not_stored(matched, stored, SLEEP_KEY, range_key="CalendarDate"), SLEEP_KEY, seq)
 
@@ -206,10 +229,7 @@ def sleep_export_load(
         matched = matching.match_sleep_members(
             quality.valid(validated), exports.read_profiles(profile_exports), members
         )
-        wh.quarantine(
-            "sleep_entries",
-            quality.rejected(validated).select("export_id", "entry_pos", "CalendarDate", "reasons"),
-        )
+        quarantine_sleep_entries(wh, validated)
         new = new_sleep_rows(matched, wh.table("sleep_records"), seq)
         new = keys.dense_ids(new, "SleepID", None, wh.max_id("sleep_records"))
         gen_before = wh.paths("sleep_records")

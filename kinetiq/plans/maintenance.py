@@ -7,10 +7,13 @@ only once the write has committed; readers of the old version keep reading its f
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from kinetiq.operators import quality
 from kinetiq.operators.keys import ensure_checkpoint_dir
 from kinetiq.plans.warehouse import Warehouse
 from kinetiq.schemas import WAREHOUSE
@@ -89,14 +92,38 @@ def restrict_delete_programs(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     return flagged
 
 
-def add_column(wh: Warehouse, table: str, column: str, sql_type: str, default: str, required: bool = True) -> None:
+def enforce_rules(wh: Warehouse) -> DataFrame:
+    """Move every row that breaks a declared rule into quarantine, parents before their children.
+
+    Returns `table_name`, `row_id` and `reasons` of each row moved. Quarantined rows keep all their
+    columns. A table is rewritten only if it has such rows, after they have been quarantined, so a
+    run that was interrupted can be repeated.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    moved = []
+    for table, (_, key) in WAREHOUSE.items():
+        judged = quality.broken_rules(wh.tables(), table)
+        broken = judged.filter(F.size("reasons") > 0).checkpoint(eager=True)
+        if wh.quarantine(table, broken):
+            order = [c for c in ("Date", "CalendarDate") if c in judged.columns] or [key]
+            wh.replace(table, judged.filter(F.size("reasons") == 0), sort=order)
+        moved.append(broken.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "reasons"))
+    return reduce(DataFrame.unionByName, moved)
+
+
+def add_column(
+    wh: Warehouse, table: str, column: str, sql_type: str, default: str, required: bool = True, refuse_missing: bool = False
+) -> None:
     """Add a column with a default (a SQL literal) to a table, rewriting nothing.
 
     Rows stored so far read the default. Rows appended later carry their own value, or the
     default where the batch lacks the column. With `required`, the not-null audit counts
-    missing values.
+    missing values. With `refuse_missing`, every later append quarantines its rows without a value.
     """
-    metadata = {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default, "required": required}
+    metadata = {
+        "CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default, "required": required or refuse_missing,
+        "refuse_missing": refuse_missing,
+    }
     fields = [f for f in wh.schema(table).fields if f.name != column]
     wh.set_schema(table, StructType([*fields, StructField(column, _parse(sql_type), True, metadata)]))
 

@@ -168,8 +168,14 @@ class Warehouse:
         """Append rows as one new segment; returns the number of rows written.
 
         Columns that `df` lacks take their default. Without rows, no segment stays behind.
+        Rows without a value in a column declared to refuse that go to quarantine instead.
         """
         schema = self.schema(table)
+        strict = [f.name for f in schema.fields if f.metadata.get("refuse_missing") and f.name in df.columns]
+        if strict:
+            missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in strict]))
+            self.quarantine(table, df.withColumn("reasons", missing).filter(F.size("reasons") > 0))
+            df = df.dropna(subset=strict)
         segment = self._new_segment(table, self._generation(table))
         rows = self._write(df, segment, schema, sort)
         if rows:
