@@ -89,7 +89,9 @@ class CachedEncoder:
 
     Such a tokenizer splits a text before it merges, and always before a blank that follows
     anything but white space. A text cut there gives the same ids piece by piece, and many
-    pieces have been seen before. Strings of special tokens in a text are ordinary text.
+    pieces have been seen before. It also splits between a letter and a punctuation mark that ends
+    a piece, so a word with such a mark needs no encoding of its own. Strings of special tokens in
+    a text are ordinary text.
     """
 
     _AFTER_WORD = re.compile(r"(?<=\w|[.,;:!?]) ")
@@ -102,6 +104,7 @@ class CachedEncoder:
         self._tokenizer.encode_special_tokens = True
         self._max_pieces = max_pieces
         self._known: dict[str, bytes] = {}  # ids of pieces, without the blank that each begins with
+        self._marks = dict(zip(".,;:!?", self._encoded(list(".,;:!?")), strict=True))
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, worked out for about ``GROUP_CHARS`` characters at a time."""
@@ -119,9 +122,15 @@ class CachedEncoder:
         known = self._known
         if len(known) > self._max_pieces:
             known.clear()
-        new = list({piece for pieces in group for piece in pieces[1:]}.difference(known))
-        for piece, found in zip(new, self._encoded([" " + piece for piece in new]), strict=True):
-            known[piece] = found
+        new = {piece for pieces in group for piece in pieces[1:]}.difference(known)
+        # Latin, Greek and Cyrillic letters, which no version of Unicode disagrees on
+        marked = [piece for piece in new if piece[-1:] in self._marks and piece[-2:-1].isalpha() and piece[-2] < "\u0530"]
+        new.difference_update(marked)
+        new.update({piece[:-1] for piece in marked}.difference(known))
+        words = list(new)
+        known.update(zip(words, self._encoded([" " + word for word in words]), strict=True))
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + self._marks[piece[-1]]
         for head, pieces in zip(self._encoded([pieces[0] for pieces in group]), group, strict=True):
             yield np.frombuffer(head + b"".join(map(known.__getitem__, pieces[1:])), np.uint32)
 
