@@ -41,7 +41,8 @@ def sleep_consistency(nights: DataFrame, weigh_ins: DataFrame) -> DataFrame:
     days = weigh_ins.select("UserID", F.col("Date").alias("CalendarDate"), "Week").distinct()
     ts = F.col("SleepStartTimestampGMT")
     joined = nights.join(days, ["UserID", "CalendarDate"]).withColumn("_m", F.hour(ts) * 60 + F.minute(ts))
-    week = Window.partitionBy("UserID", "Week")
+    # ordered, so that sums of floats do not depend on how rows arrive
+    week = Window.partitionBy("UserID", "Week").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     angle = F.col("_m") * math.pi / 720
     mean = F.round(F.atan2(F.avg(F.sin(angle)).over(week), F.avg(F.cos(angle)).over(week)) * 720 / math.pi)
     apart = F.pmod(F.col("_m") - mean + 720, F.lit(1440))
