@@ -22,13 +22,16 @@ STANDS_FOR = {
 FIT_ROWS = 20_000
 SYMBOLS = 64  # a word's end, 26 letters, and 37 groups of all other letters
 STEMS = range(3, 9)  # lengths of the beginnings that may tell a family of words
-MAX_WORD = 24  # longer strings are keys and addresses, not words
+MAX_WORD = 24  # longer strings are keys, addresses or several words, and not decoded as one word
 
 _EDGE = ".,;:!?\"'()[]{}<>«»“”…*#%&-_/\\~^`="
 _REPEATED = re.compile(r"([^\W\d_])\1\1", re.I)
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:([ .\-_*])(?:[^\W_]|[@$!|+])(?!\w)){3,}(?!\S)")
 _DECORATION = re.compile(r"([^\w\s])\1\1+")
 _SEPARATORS = re.compile(r"[ .\-_*]")
+_STRETCHED = re.compile(r"(.)\1\1+", re.I | re.S)
+_LETTERS = re.compile(r"[^\W\d_]{2,}")
+_JOINTS = re.compile(rf"(?:[^\w{re.escape(''.join(STANDS_FOR))}]|_)+")  # what neither is nor stands for a letter
 
 
 def _symbol(char: str) -> int:
@@ -111,7 +114,11 @@ class WordRestorer:
         return max((s + float(self._gain[a, b, 0]), text) for (a, b), (s, text) in paths.items())[1]
 
     def words(self, text: str) -> set[str]:
-        """The distinct words of a text in lower case, disguised ones restored."""
+        """The distinct words of a text in lower case, disguised ones restored.
+
+        A string too long for one word is parted where it has neither letters nor what stands for
+        them, and each part is read as a word.
+        """
         found = set()
         repeated = _REPEATED.search(text)
         for match in _SPACED.finditer(text):
@@ -119,16 +126,29 @@ class WordRestorer:
         for token in set(text.split()):
             word = token.strip(_EDGE)
             if word.isalpha():
-                found.add(self.restore(word) if repeated and len(word) <= MAX_WORD and _REPEATED.search(word) else word.lower())
+                found.add(self._unstretched(word) if repeated else word.lower())
                 continue
             word = _DECORATION.sub("", token).rstrip(".,;:!?")
             if word.isalpha():
                 found.add(word.lower())
-            elif len(word) <= MAX_WORD and any(c.isalpha() for c in word):
-                found.add(self.restore(word))
-                found.update(x.lower() for x in re.findall(r"[^\W\d_]{2,}", word))
+            elif any(c.isalpha() for c in word):
+                short = _STRETCHED.sub(r"\1\1", word)
+                for part in [short] if len(short) <= MAX_WORD else _JOINTS.split(token):
+                    if part.isalpha():
+                        found.add(self._unstretched(part))
+                    elif len(part) <= MAX_WORD and any(c.isalpha() for c in part):
+                        found.add(self.restore(part))
+            found.update(self._unstretched(x) if repeated else x.lower() for x in _LETTERS.findall(token))
         return found
 
+    def _unstretched(self, word: str) -> str:
+        """A word of letters alone in lower case, restored if a letter is repeated three times or more."""
+        if _REPEATED.search(word):
+            short = _STRETCHED.sub(r"\1\1", word)
+            if len(short) <= MAX_WORD:
+                return self.restore(short)
+        return word.lower()
+
 
 def evidence(words: set[str]) -> set[str]:
     """What a text's words give as evidence: the words, and the stems of longer ones, ending in ``-``."""

@@ -136,6 +136,15 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark):
     assert WordRestorer(character_counts(docs(spark, []))).restore("b4d")
 
 
+def test_words_in_long_strings_are_read(spark):
+    restorer = WordRestorer(character_counts(docs(spark, ["the dimwit and the numskull met a blockhead"] * 9)))
+    # made-up insults, disguised and joined
+    assert {"numskull", "dimwit", "blockhead"} <= restorer.words("numskull,d1mw1t,blockhead,numskull")
+    assert {"dimwit", "numskull"} <= restorer.words("dimwit...numskull")
+    assert {"你是笨蛋", "滚", "笨蛋"} <= restorer.words("你是笨蛋，滚，笨蛋，你是笨蛋，你是笨蛋，你是笨蛋，你是笨蛋")
+    assert restorer.words(f"d{'i' * 40}mwit") == restorer.words(f"d{'i' * 40}mwit!") == {"dimwit"}
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("web", "en", 100), ("web", "de", 900), ("books", "en", 1000)], "domain string, lang string, tokens long")
     weights = {"domain": {"web": 1, "books": 1}, "lang": {"en": 1, "de": 1}}
