@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ STANDS_FOR = {
 }
 #: Labelled documents that the classifier is fitted on, at most; what lies beyond changes little.
 FIT_ROWS = 20_000
+#: Words whose frequency is known when letters that were set apart are put together.
+COMMON_WORDS = 50_000
 SYMBOLS = 64  # a word's end, 26 letters, and 37 groups of all other letters
 STEMS = range(3, 9)  # lengths of the beginnings that may tell a family of words
 MAX_WORD = 24  # longer strings are keys, addresses or several words, and not decoded as one word
@@ -30,6 +33,7 @@ _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:([ .\-_*])(?:[^\W_]|[@$!|+])(
 _DECORATION = re.compile(r"([^\w\s])\1\1+")
 _SEPARATORS = re.compile(r"[ .\-_*]")
 _STRETCHED = re.compile(r"(.)\1\1+", re.I | re.S)
+_DRAWN_OUT = re.compile(r"(.)\1{3,}", re.S)
 _LETTERS = re.compile(r"[^\W\d_]{2,}")
 _JOINTS = re.compile(rf"(?:[^\w{re.escape(''.join(STANDS_FOR))}]|_)+")  # what neither is nor stands for a letter
 
@@ -66,6 +70,21 @@ def character_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def common_words(docs: DataFrame, *, limit: int = COMMON_WORDS) -> dict[str, int]:
+    """The ``limit`` most frequent words of all texts in lower case, with how often they occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch.column(0):
+                found.update((text.as_py() or "").lower().split())
+            words = [w for w in found if len(w) <= MAX_WORD and w.isalpha()]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[w] for w in words], pa.int64())], ["word", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return dict(sums.orderBy(F.desc("n"), "word").limit(limit).collect())
+
+
 class WordRestorer:
     """Reads disguised words back under a character language model.
 
@@ -73,9 +92,12 @@ class WordRestorer:
     three times or more, or if its letters are set apart. Its characters span a lattice: each may
     stand for itself or for the letters of ``STANDS_FOR``, and a run of one character for one or
     two of it. The Viterbi algorithm finds the path that the model holds likeliest.
+
+    Where letters are set apart, each gap may also part two words. Characters alone don't tell
+    where a word ends, so ``words``, the frequencies of common words, decide on that.
     """
 
-    def __init__(self, counts: np.ndarray) -> None:
+    def __init__(self, counts: np.ndarray, words: Mapping[str, int] | None = None) -> None:
         cube = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS) + 0.01
         chance = np.log(cube / cube.sum(axis=2, keepdims=True))
         seen = counts.sum()
@@ -83,6 +105,9 @@ class WordRestorer:
         usual = float((chance.ravel() * counts).sum() / seen) if seen else -math.log(SYMBOLS)
         self._gain = (chance - usual).astype(np.float32)
         self._known: dict[str, str] = {}
+        total = sum(words.values()) if words else 1
+        self._chance = {word: math.log(n / total) for word, n in (words or {}).items()}
+        self._rare = -math.log(total)
 
     def restore(self, word: str) -> str:
         """The likeliest plain word behind ``word``, in lower case."""
@@ -113,6 +138,30 @@ class WordRestorer:
             paths = following or paths
         return max((s + float(self._gain[a, b, 0]), text) for (a, b), (s, text) in paths.items())[1]
 
+    def restore_spaced(self, letters: str) -> list[str]:
+        """The likeliest plain words behind characters that were set apart, given without the gaps.
+
+        A word that is not among the common ones is the less likely the longer it is.
+        """
+        letters = _DRAWN_OUT.sub(r"\1\1\1", letters.lower())
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")]
+        for end in range(1, len(letters) + 1):
+            ways = []
+            for start in range(max(0, end - MAX_WORD), end):
+                word = letters[start:end]
+                if word.isalpha():
+                    word = word if word in self._chance else self._unstretched(word)
+                elif any(c.isalpha() for c in word):
+                    word = self.restore(word)
+                chance = self._chance.get(word, self._rare - (end - start) * math.log(10))
+                ways.append((best[start][0] + chance, start, word))
+            best.append(max(ways))
+        found, end = [], len(letters)
+        while end:
+            _, end, word = best[end]
+            found.append(word)
+        return found[::-1]
+
     def words(self, text: str) -> set[str]:
         """The distinct words of a text in lower case, disguised ones restored.
 
@@ -122,7 +171,10 @@ class WordRestorer:
         found = set()
         repeated = _REPEATED.search(text)
         for match in _SPACED.finditer(text):
-            found.add(self.restore(_SEPARATORS.sub("", match[0])))
+            letters = _SEPARATORS.sub("", match[0])
+            found.add(self.restore(letters))
+            if any(c.isalpha() for c in letters):
+                found.update(self.restore_spaced(letters))
         for token in set(text.split()):
             word = token.strip(_EDGE)
             if word.isalpha():
@@ -243,9 +295,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, *, fit_rows: int = FIT_ROWS) ->
     ``score`` for every row, also for repeated ones and those without ``doc_id``. Null and empty
     texts, and all texts if no label marks a toxic document, get the lowest score.
 
-    The character model that restores disguised words is counted over all documents.
+    The character model and the common words that restore disguised words are counted over all
+    documents.
     """
-    restorer = WordRestorer(character_counts(docs))
+    restorer = WordRestorer(character_counts(docs), common_words(docs))
     markers = toxic_markers(docs, labels, restorer, fit_rows=fit_rows)
     shared = docs.sparkSession.sparkContext.broadcast((restorer, MarkerIndex(markers)))
 

@@ -19,7 +19,7 @@ from kinetiq.llm.near_duplicates import near_duplicates, without_near_duplicates
 from kinetiq.llm.site_quality import site_quality
 from kinetiq.llm.storage import shared_folder
 from kinetiq.llm.token_files import encoded_digest, pack, unpack
-from kinetiq.llm.toxicity import WordRestorer, character_counts, held_out, toxicity, without_toxic
+from kinetiq.llm.toxicity import WordRestorer, character_counts, common_words, held_out, toxicity, without_toxic
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 RNG = np.random.default_rng(5)
@@ -145,6 +145,14 @@ def test_words_in_long_strings_are_read(spark):
     assert restorer.words(f"d{'i' * 40}mwit") == restorer.words(f"d{'i' * 40}mwit!") == {"dimwit"}
 
 
+def test_gaps_between_single_letters_may_part_words(spark):
+    table = docs(spark, ["you are a friend and not a dimwit"] * 9)  # made-up insults
+    restorer = WordRestorer(character_counts(table), common_words(table))
+    for text in ("a d i m w i t", "y o u a r e a d i m w i t", "a-d-1-m-w-1-t", "d i m w i t d i i i i i m w i t"):
+        assert "dimwit" in restorer.words(text)
+    assert restorer.restore_spaced("youareadimwit") == ["you", "are", "a", "dimwit"]
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("web", "en", 100), ("web", "de", 900), ("books", "en", 1000)], "domain string, lang string, tokens long")
     weights = {"domain": {"web": 1, "books": 1}, "lang": {"en": 1, "de": 1}}
