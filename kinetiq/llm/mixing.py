@@ -64,7 +64,8 @@ def mixed_sources(
     their own. A leaf gives all its documents as often as its budget holds them, and then those
     first in an order that ``seed`` and the epoch shuffle, as long as their tokens fit. All columns
     stay, and ``epoch`` from 0 and ``n_tokens`` are added. Equal rows are taken as one after the
-    other. Null texts count as empty. Weights must be positive; an empty table gives no rows.
+    other. Null texts count as empty. ``tokens`` gives each document's tokens; without it they are
+    estimated from its bytes, which favours some languages over others. Weights must be positive; an empty table gives no rows.
 
     A leaf of any size is spread over buckets of about 10,000 documents. Only the bucket in which
     its budget ends is sorted.

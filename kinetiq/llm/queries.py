@@ -13,8 +13,8 @@ from kinetiq.llm.mixing import mixed_sources
 from kinetiq.llm.near_duplicates import near_duplicates
 from kinetiq.llm.nearest import best_matches, whole_vectors
 from kinetiq.llm.site_quality import site_quality
-from kinetiq.llm.storage import shared_folder
-from kinetiq.llm.token_files import encoded_digest
+from kinetiq.llm.storage import shared_folder, stored
+from kinetiq.llm.token_files import encoded_digest, with_token_counts
 from kinetiq.llm.toxicity import toxicity_verdicts
 from kinetiq.llm.url_rules import mined_rules, url_parts, url_tokens, url_verdicts
 
@@ -31,13 +31,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token files of ``docs`` in the shared folder, and where each document lies in them.
 
     ``tokenizer_dir`` holds the tokenizer's file and defaults to the variable TOKENIZER_DIR.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encoded_digest(docs, shared_folder(docs.sparkSession, "tokens"), tokenizer)
+    return encoded_digest(docs, shared_folder(docs.sparkSession, "tokens"), _tokenizer(tokenizer_dir))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,14 +48,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(_table(spark, folder, "documents"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` with as many tokens from the open web as from curated sources.
 
     Within a domain, languages and sources keep their proportions. The budget is a fifth above
     the tokens there are, so that the smaller domain is repeated before the other is thinned out.
+    Tokens are those of ``tokenized``, counted once and stored with the documents.
     """
+    counted = stored(with_token_counts(docs, _tokenizer(tokenizer_dir), "_counted"), "counted-documents")
     domain = F.when(F.col("source") == WEB_SOURCE, "web").otherwise("curated")
-    return mixed_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], {"domain": DOMAIN_WEIGHTS}, budget_share=1.2)
+    levels = ["domain", "lang", "source"]
+    mixed = mixed_sources(counted.withColumn("domain", domain), levels, {"domain": DOMAIN_WEIGHTS}, budget_share=1.2, tokens=F.col("_counted"))
+    return mixed.drop("_counted")
 
 
 def weighted_sources(spark: SparkSession, folder: str) -> DataFrame:

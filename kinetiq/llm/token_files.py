@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: How a 64-bit word is used: its top 4 bits select one of these pairs of a count of ids and
 #: their width in bits. The last selector marks an escape: the word then holds the position of
@@ -145,6 +146,19 @@ def _encoder(tokenizer_file: str) -> CachedEncoder:
     return CachedEncoder(tokenizer_file)
 
 
+def with_token_counts(docs: DataFrame, tokenizer_file: str, column: str) -> DataFrame:
+    """``docs`` with the number of ids that token files hold for each ``text``, its end included."""
+    at = docs.columns.index("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_file)
+        for batch in batches:
+            counts = [len(ids) + 1 for ids in encoder.encode(text.as_py() or "" for text in batch.column(at))]
+            yield batch.append_column(column, pa.array(counts, pa.int64()))
+
+    return docs.mapInArrow(count, StructType([*docs.schema.fields, StructField(column, LongType())]))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 0, block_ids: int = BLOCK_IDS) -> None:
     """Write the token ids of every ``text``, ordered by ``doc_id``, to files under ``path``.
 

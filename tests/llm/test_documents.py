@@ -16,6 +16,7 @@ from kinetiq.llm.decontamination import contamination, without_contaminated, wit
 from kinetiq.llm.line_dedup import LineRuns, common_lines_digest
 from kinetiq.llm.mixing import branch_budgets, mixed_sources
 from kinetiq.llm.near_duplicates import near_duplicates, without_near_duplicates
+from kinetiq.llm.queries import mixed_documents
 from kinetiq.llm.site_quality import site_quality
 from kinetiq.llm.storage import shared_folder
 from kinetiq.llm.token_files import encoded_digest, pack, unpack
@@ -174,6 +175,15 @@ def test_mixed_sources_repeat_and_thin_out(spark):
     assert mixed_sources(table.limit(0), ["source"], {}).count() == 0
 
 
+def test_mixed_documents_count_the_tokenizers_tokens(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["the house is on the hill", "la montaña está allí, señor", "x9$ q7# 日本", "", None, words(50)]
+    found = mixed_documents(docs(spark, texts * 5))
+    assert "_counted" not in found.columns
+    rows = found.collect()
+    assert rows and all(r.n_tokens == len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in rows)
+
+
 def test_site_quality_separates_and_shrinks(spark):
     texts = [words(40) if i % 3 else "same " * 40 for i in range(150)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(100)], "doc_id long, quality int")
