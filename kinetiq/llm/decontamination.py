@@ -6,9 +6,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinetiq.llm.storage import stored
+
 WINDOW_WORDS = 13
 #: Words of items that one automaton holds; more items are matched in further blocks.
 BLOCK_WORDS = 500_000
@@ -18,7 +21,7 @@ _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 
-_MATCHES = "doc_id long, n_words long, spans array<struct<first: int, last: int>>, items array<string>"
+_MATCHES = "row long, doc_id long, n_words long, spans array<struct<first: int, last: int>>, items array<string>"
 
 
 def item_words(text: bytes | None) -> list[bytes]:
@@ -155,23 +158,24 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, *, window: int = WINDOW
     word positions inside an occurrence of a window, and ``items``, the ids (as sorted strings)
     with an occurring window. Null and empty texts have no words and match nothing; items
     without words or without an id are ignored; equal items are all reported. Repeated
-    documents get a row each as long as the items fit one block, which is the usual case;
-    beyond that, one per ``doc_id``.
+    documents and those without ``doc_id`` get a row each.
 
     Documents are streamed past an automaton of the items, without a shuffle. An automaton
     holds at most ``block_words`` words (and at least one item), which bounds what is broadcast
-    and what the driver builds; more items make more blocks, whose matches are united.
+    and what the driver builds. More items make more blocks; the documents are then stored once
+    with a number for each row, by which the matches of all blocks are united.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    blocks = [_matched(texts, automaton) for automaton in _automata(items, window, block_words)]
-    if not blocks:
-        blocks = [_matched(texts, ItemAutomaton([], window))]
-    if len(blocks) == 1:
-        return blocks[0]
+    context = docs.sparkSession.sparkContext
+    automata = [context.broadcast(automaton) for automaton in _automata(items, window, block_words)]
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
+    if len(automata) < 2:
+        return _matched(texts, *automata or [context.broadcast(ItemAutomaton([], window))]).drop("row")
+    texts = stored(texts, "numbered-texts")
+    blocks = [_matched(texts, automaton) for automaton in automata]
     united = blocks[0]
     for block in blocks[1:]:
         united = united.unionByName(block)
-    joined = united.groupBy("doc_id").agg(
+    joined = united.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
     )
     merged = F.aggregate(
@@ -272,13 +276,11 @@ def _automata(items: DataFrame, window: int, block_words: int) -> Iterator[ItemA
         yield ItemAutomaton(block, window)
 
 
-def _matched(texts: DataFrame, automaton: ItemAutomaton) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
-
+def _matched(texts: DataFrame, shared: Broadcast[ItemAutomaton]) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, spans, items = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 words = item_words(text.as_py())
                 found, held = shared.value.match(words)
                 counts.append(len(words))
@@ -286,12 +288,13 @@ def _matched(texts: DataFrame, automaton: ItemAutomaton) -> DataFrame:
                 items.append(sorted(held))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).cast(pa.int64()),
+                    batch.column(0),
+                    batch.column(1).cast(pa.int64()),
                     pa.array(counts, pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                     pa.array(items, pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                ["row", "doc_id", "n_words", "spans", "items"],
             )
 
     return texts.mapInArrow(match, _MATCHES)

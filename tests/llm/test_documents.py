@@ -86,6 +86,16 @@ def test_decontamination_finds_windows_and_short_items(spark):
     assert part not in cut[2] and cut[2].startswith(texts[2][:10]) and cut[0] is None and cut[4] == texts[4]
 
 
+def test_decontamination_keeps_rows_apart_with_many_items(spark):
+    items = spark.createDataFrame([(1, "first short item"), (2, "second short item")], "item_id long, text string")
+    texts = ["first short item", "a second short item", "nothing of these", "first short item"]
+    table = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], "doc_id long, text string")
+    whole, split = (
+        sorted((r.doc_id or 0, r.n_words, r.n_hit, r.items) for r in contamination(table, items, block_words=n).collect()) for n in (100, 3)
+    )
+    assert whole == split == [(0, 3, 3, ["1"]), (0, 4, 3, ["2"]), (7, 3, 0, []), (7, 3, 3, ["1"])]
+
+
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**40, 2**64 - 1])
 def test_packed_ids_come_back(top):
     for n in (0, 1, 2, 7, 1000):
