@@ -85,34 +85,58 @@ def unpack(words: bytes, escapes: list[int]) -> np.ndarray:
     return ids
 
 
+def byte_characters() -> str:
+    """The character that stands for each byte in the vocabulary of a byte-level BPE tokenizer.
+
+    Printable characters of Latin-1 stand for themselves, the others take those from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
+
+
+#: Letters in every version of Unicode: Latin and Cyrillic ones.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏА-я"
+
+
 class CachedEncoder:
     """Encodes texts with a byte-level BPE tokenizer, looking repeated words up.
 
     Such a tokenizer splits a text before it merges, and always before a blank that follows
     anything but white space. A text cut there gives the same ids piece by piece, and many
-    pieces have been seen before. It also splits between a letter and a punctuation mark that ends
-    a piece, so a word with such a mark needs no encoding of its own. Strings of special tokens in
-    a text are ordinary text.
+    pieces have been seen before. New ones of common characters are split here, into runs of
+    letters, digits and other marks, and go straight to the tokenizer's merges.
+
+    Strings of special tokens in a text give those tokens, or are ordinary text if ``plain``.
     """
 
     _AFTER_WORD = re.compile(r"(?<=\w|[.,;:!?]) ")
+    # all but contractions and white space that is more than one line end within a piece
+    _COMMON = re.compile(rf" ?(?!\n)(?:[!-&(-~{_LETTERS}]|\n(?=\S))+")
+    _RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\n")
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 900_000) -> None:
+    def __init__(self, tokenizer_file: str, max_pieces: int = 900_000, *, plain: bool = False) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain
+        self._merged = self._tokenizer.model.tokenize
+        self._characters = dict(enumerate(byte_characters()))
+        added = [] if plain else [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self._max_pieces = max_pieces
         self._known: dict[str, bytes] = {}  # ids of pieces, without the blank that each begins with
-        self._marks = dict(zip(".,;:!?", self._encoded(list(".,;:!?")), strict=True))
+        self._runs: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, worked out for about ``GROUP_CHARS`` characters at a time."""
         group, size = [], 0
         for text in texts:
-            # blanks after white space may belong to one token with it
-            group.append(self._AFTER_WORD.split(text) if re.search(r"\s ", text) else text.split(" "))
+            if self._special.search(text):
+                group.append([text])
+            else:  # blanks after white space may belong to one token with it
+                group.append(self._AFTER_WORD.split(text) if re.search(r"\s ", text) else text.split(" "))
             size += len(text)
             if size >= GROUP_CHARS:
                 yield from self._looked_up(group)
@@ -121,23 +145,23 @@ class CachedEncoder:
 
     def _looked_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         known = self._known
-        if len(known) > self._max_pieces:
-            known.clear()
-        new = {piece for pieces in group for piece in pieces[1:]}.difference(known)
-        # Latin, Greek and Cyrillic letters, which no version of Unicode disagrees on
-        marked = [piece for piece in new if piece[-1:] in self._marks and piece[-2:-1].isalpha() and piece[-2] < "\u0530"]
-        new.difference_update(marked)
-        new.update({piece[:-1] for piece in marked}.difference(known))
-        words = list(new)
-        known.update(zip(words, self._encoded([" " + word for word in words]), strict=True))
-        for piece in marked:
-            known[piece] = known[piece[:-1]] + self._marks[piece[-1]]
+        for cache in (known, self._runs):
+            if len(cache) > self._max_pieces:
+                cache.clear()
+        new = list({piece for pieces in group for piece in pieces[1:]}.difference(known))
+        known.update(zip(new, self._encoded([" " + piece for piece in new]), strict=True))
         for head, pieces in zip(self._encoded([pieces[0] for pieces in group]), group, strict=True):
             yield np.frombuffer(head + b"".join(map(known.__getitem__, pieces[1:])), np.uint32)
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        runs, common = self._runs, self._COMMON.fullmatch
+        split = [self._RUNS.findall(piece) if common(piece) else None for piece in pieces]
+        for run in {run for found in split if found for run in found}.difference(runs):
+            characters = run.encode().decode("latin-1").translate(self._characters)
+            runs[run] = array("I", [token.id for token in self._merged(characters)]).tobytes()
+        others = [piece for piece, found in zip(pieces, split, strict=True) if found is None]
+        ids = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [array("I", next(ids).ids).tobytes() if found is None else b"".join(map(runs.__getitem__, found)) for found in split]
 
 
 @lru_cache(maxsize=1)
