@@ -15,8 +15,10 @@ from kinetiq.llm.nearest import best_matches, whole_vectors
 from kinetiq.llm.site_quality import site_quality
 from kinetiq.llm.storage import shared_folder, stored
 from kinetiq.llm.token_files import encoded_digest, with_token_counts
+from kinetiq.llm.token_alignment import aligned_tokens
 from kinetiq.llm.toxicity import toxicity_verdicts
 from kinetiq.llm.url_rules import mined_rules, url_parts, url_tokens, url_verdicts
+from kinetiq.llm.whitening import fit_whitening, whitened, whole_entries
 
 LINE_BATCHES = 4
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -31,8 +33,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(folder: str | None, file: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -108,3 +110,14 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copied documents."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def linked_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level BPE tokens of every document go together with those of the sentencepiece model."""
+    return aligned_tokens(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir), _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the sixteen main components of all, each with variance 1."""
+    vectors = whole_entries(_table(spark, folder, "embeddings"))
+    return whitened(vectors, fit_whitening(vectors))
