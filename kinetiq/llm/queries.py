@@ -12,6 +12,7 @@ from kinetiq.llm.line_dedup import common_lines_digest
 from kinetiq.llm.mixing import mixed_sources
 from kinetiq.llm.near_duplicates import near_duplicates
 from kinetiq.llm.nearest import best_matches, whole_vectors
+from kinetiq.llm.repeated_passages import repeats_digest
 from kinetiq.llm.site_quality import site_quality
 from kinetiq.llm.storage import shared_folder, stored
 from kinetiq.llm.token_files import encoded_digest, with_token_counts
@@ -121,3 +122,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector along the sixteen main components of all, each with variance 1."""
     vectors = whole_entries(_table(spark, folder, "embeddings"))
     return whitened(vectors, fit_whitening(vectors))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that earlier ones have."""
+    return repeats_digest(_table(spark, folder, "documents"))
