@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kinetiq.functions import as_decimal, full_name, strip_ws
 
+#: The `week_start` of stored rows without a date.
+NO_WEEK = "1900-01-01"
 ROW_ORDER = ("_file", "_sheet_idx", "_row")
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -160,9 +162,9 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key:
 
     One pass over the batch's distinct keys gives their number and, for
     `range_key` (a date column of the key), their smallest and largest value.
-    The stored scan is then limited to that range and to NULLs, a filter
-    Parquet statistics apply to whole row groups, as facts are stored sorted
-    by date. When the keys are few enough to broadcast (checked against the
+    The stored scan is then limited to that range and to NULLs, which skips
+    all other partitions where `stored` has its `week_start`, and row groups by
+    their statistics. When the keys are few enough to broadcast (checked against the
     session's broadcast threshold), the stored keys are also cut down to them
     map-side, so a small load never shuffles the history. Otherwise the stored
     keys are de-duplicated map-side and anti-joined as they are.
@@ -173,6 +175,9 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key:
     if range_key:
         stats += [F.min(f"_b_{range_key}").alias("lo"), F.max(f"_b_{range_key}").alias("hi")]
     info = wanted.agg(*stats).first()
+    if range_key and info["lo"] is not None and "week_start" in stored.columns:
+        week = F.col("week_start")
+        stored = stored.filter(week.between(F.date_trunc("week", F.lit(info["lo"])).cast("date"), info["hi"]) | (week == NO_WEEK))
     existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     if range_key and info["lo"] is not None:
         c = F.col(f"_s_{range_key}")

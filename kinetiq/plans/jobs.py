@@ -2,9 +2,9 @@
 
 `folder` holds the warehouse tables and raw feeds as `<name>.parquet`. Jobs
 that only read return a lazy DataFrame. Jobs that load or rewrite tables work
-on a new warehouse under the session's checkpoint folder, seeded in place
-from `folder` (never copied, never written), run eagerly and return their
-report, which is small and already computed.
+on a new warehouse under the session's checkpoint folder, run eagerly and
+return their report, which is small and already computed. Tables are imported
+from `folder` when a job first uses them; `folder` is never written.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from kinetiq.operators import exercises, keys, matching, prepare, quality, repor
 from kinetiq.operators import sleep as sleep_ops
 from kinetiq.plans import loads, maintenance, upserts
 from kinetiq.plans.views import MetricViews, register_metric_views as _register
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.schemas import WAREHOUSE
 from kinetiq.sources import TableSet, exports
 
@@ -229,6 +229,12 @@ def read_sleep_exports(spark, folder):
     return exports.read_sleep_exports(_t(spark, folder).sleep_exports)
 
 
+def read_ragged_json(spark, folder):
+    """Every key of every export's entries, none named beforehand: a table with a column per key, unpivoted."""
+    wh = scratch_warehouse(spark, None, "ragged")
+    return exports.unpivot_ragged(wh.store("sleep_entries", exports.read_ragged_json(_t(spark, folder).sleep_exports)))
+
+
 def read_profiles(spark, folder):
     """First and last name of every export's profile, text as written."""
     return exports.read_profiles(_t(spark, folder).profile_exports)
@@ -322,8 +328,7 @@ def exercise_catalog(spark, folder):
     """Build the exercises table: usual spelling and type of every exercise in the sets."""
     wh = scratch_warehouse(spark, folder, "exercises")
     catalog = exercises.exercise_catalog(wh.table("workout_sets"))
-    wh.replace("exercises", catalog, schema=catalog.schema)
-    return wh.table("exercises")
+    return wh.store("exercises", catalog)
 
 
 def personal_records(spark, folder):
@@ -446,7 +451,7 @@ def full_reload(spark, folder):
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, None, "full-reload")
     for name in WAREHOUSE:
-        wh.replace(name, spark.createDataFrame([], WAREHOUSE[name][0]))
+        wh.clear(name)
     loads.load_all(wh, t.weigh_sheet_rows, t.training_sheet_rows, t.sleep_exports, t.profile_exports)
     return _stats(spark, wh, WAREHOUSE)
 
@@ -456,7 +461,7 @@ def reload_body_facts(spark, folder):
     t = _t(spark, folder)
     wh = scratch_warehouse(spark, folder, "reload-body")
     for name in ("weigh_ins", "body_measures"):
-        wh.replace(name, spark.createDataFrame([], WAREHOUSE[name][0]))
+        wh.clear(name)
     loads.weigh_workbook_load(wh, t.weigh_sheet_rows)
     return _stats(spark, wh, ("weigh_ins", "body_measures"))
 
@@ -539,21 +544,13 @@ def restrict_delete_program(spark, folder):
 
 
 def register_warehouse_views(spark: SparkSession, wh: Warehouse) -> list[str]:
-    """Register the metric views over a warehouse.
-
-    Appends show at once, whoever makes them. A rewrite moves a table to new files; the views
-    follow if it goes through `wh`, and must be registered again otherwise.
-    """
-    names = _register(spark, {name: wh.patterns(name) for name in WAREHOUSE})
-    if not getattr(wh, "_views_hooked", False):
-        wh.on_rewrite.append(lambda _table: register_warehouse_views(spark, wh))
-        wh._views_hooked = True
-    return names
+    """Register the metric views over a warehouse; they show every change at once."""
+    return _register(spark, {name: wh.name(name) for name in WAREHOUSE})
 
 
 def register_metric_views(spark, folder):
     """Register the eleven metric views for SQL; each view's row count."""
-    names = _register(spark, {name: [f"{folder}/{name}.parquet"] for name in WAREHOUSE})
+    names = _register(spark, {name: f"parquet.`{folder.replace('`', '``')}/{name}.parquet`" for name in WAREHOUSE})
     counts = [(n, spark.table(n).count()) for n in names]
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 

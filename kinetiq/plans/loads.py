@@ -2,8 +2,7 @@
 
 Every load follows the same shape: clean and key the batch, quarantine the
 rows validation rejects, keep the rows whose load key is not yet stored, give
-them ids above the table's largest id and append them as one committed
-segment, dimensions before facts. A rerun on the same input appends nothing,
+them ids above the table's largest id and append them, dimensions before facts. A rerun on the same input appends nothing,
 and a rerun after a stop part way finishes the rest, because every step
 compares against what is committed.
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.operators import keys, matching, prepare, quality
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.sources import exports
 
 LINEAGE = ["_file", "_sheet_idx", "_row"]
@@ -98,13 +97,13 @@ def weigh_workbook_load(
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
 
-        weigh = new_weigh_facts(ok, wh.table("weigh_ins"), seq)
+        weigh = new_weigh_facts(ok, wh.keys("weigh_ins", WEIGH_KEY), seq)
         weigh = keys.dense_ids(weigh, "WeighInID", None, wh.max_id("weigh_ins"))
         appended["weigh_ins"] = wh.append("weigh_ins", weigh, sort=["Date", "UserID"])
         _count_batches(per_batch, "weigh_ins", weigh, seq)
         _done(hook, "weigh_ins")
 
-        measures = new_weigh_facts(ok, wh.table("body_measures"), seq)
+        measures = new_weigh_facts(ok, wh.keys("body_measures", WEIGH_KEY), seq)
         measures = keys.dense_ids(measures, "MeasurementID", None, wh.max_id("body_measures"))
         appended["body_measures"] = wh.append("body_measures", measures, sort=["Date", "UserID"])
         _count_batches(per_batch, "body_measures", measures, seq)
@@ -176,7 +175,7 @@ def load_sets(
         # The key check reads the batch twice (its keys, then its rows).
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
-        new = new_set_rows(ok, wh.table("workout_sets"), seq, key)
+        new = new_set_rows(ok, wh.keys("workout_sets", key), seq, key)
         if targets is not None:
             judged = quality.validate_set_targets(prepare.with_set_targets(new, targets)).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(judged)
@@ -230,16 +229,14 @@ def sleep_export_load(
             quality.valid(validated), exports.read_profiles(profile_exports), members
         )
         quarantine_sleep_entries(wh, validated)
-        new = new_sleep_rows(matched, wh.table("sleep_records"), seq)
-        new = keys.dense_ids(new, "SleepID", None, wh.max_id("sleep_records"))
-        gen_before = wh.paths("sleep_records")
-        wh.append("sleep_records", new, sort=["CalendarDate", "UserID"])
+        new = new_sleep_rows(matched, wh.keys("sleep_records", SLEEP_KEY), seq)
+        before = wh.max_id("sleep_records")
+        new = keys.dense_ids(new, "SleepID", None, before)
+        rows = wh.append("sleep_records", new, sort=["CalendarDate", "UserID"])
         _done(hook, "sleep_records")
     finally:
         validated.unpersist()
-    added = [p for p in wh.paths("sleep_records") if p not in gen_before]
-    schema = wh.schema("sleep_records")
-    return wh.spark.read.schema(schema).parquet(*added) if added else wh.spark.createDataFrame([], schema)
+    return wh.table("sleep_records").where(F.col("SleepID").between(before + 1, before + rows))
 
 
 # -- whole-warehouse runs --------------------------------------------------------

@@ -1,8 +1,7 @@
-"""Table maintenance: cascading and restricted deletes, added columns and retyped columns.
+"""Table maintenance: cascading and restricted deletes, enforced rules, added and retyped columns.
 
-Parquet files cannot be updated in place, so every change but an added column
-writes the complete new table through `Warehouse.replace`, which becomes current
-only once the write has committed; readers of the old version keep reading its files.
+Deletes write only the weeks anew that hold rows to delete; a retyped column takes a new table,
+which replaces the old one once it is written; an added column takes no rewrite at all.
 """
 
 from __future__ import annotations
@@ -11,11 +10,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 
 from kinetiq.operators import quality
 from kinetiq.operators.keys import ensure_checkpoint_dir
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse, partition
 from kinetiq.schemas import WAREHOUSE
 
 # Facts first: as long as members remain, an interrupted delete can find its people again.
@@ -51,22 +49,29 @@ def inactive_members(members: DataFrame, weigh_ins: DataFrame, weeks: tuple[int,
 def cascade_delete_members(wh: Warehouse, doomed: DataFrame) -> list[tuple[str, int, int]]:
     """Remove the members in `doomed` (a UserID column) and every fact row they own.
 
-    Each table is rewritten whole into a new generation, so it changes
-    completely or not at all. Rows with a NULL UserID are never deleted.
-    The doomed ids are fixed first, because the tables they derive from are
-    about to change. A delete that was interrupted can be run again. Returns (table, rows deleted, rows left) per table.
+    Rows with a NULL UserID are never deleted. The doomed ids are fixed first, because the tables
+    they derive from are about to change. A delete that was interrupted can be run again. Returns
+    (table, rows deleted, rows left) per table.
     """
     ensure_checkpoint_dir(wh.spark)
     ids = doomed.select("UserID").filter(F.col("UserID").isNotNull()).distinct().checkpoint(eager=True)
     result = []
     for table, order in MEMBER_TABLES.items():
-        before = wh.table(table)
-        total = before.count()
-        left = wh.replace(table, before.join(ids, "UserID", "left_anti"), sort=[order])
-        result.append((table, total - left, left))
+        total = wh.table(table).count()
+        deleted = delete_rows(wh, table, ids, "UserID", order)
+        result.append((table, deleted, total - deleted))
     return result
 
 
+def delete_rows(wh: Warehouse, table: str, ids: DataFrame, key: str, order: str) -> int:
+    """Delete the rows whose `key` is in `ids`; returns how many. Other weeks' files stay."""
+    found = wh.table(table).join(ids, key, "left_semi")
+    deleted = found.count()
+    parts = wh.parts_of(table, found) if deleted else []
+    wh.overwrite(table, parts, wh.table(table, parts).join(ids, key, "left_anti"), sort=[order])
+    return deleted
+
+
 def unused_programs(programs: DataFrame, workout_sets: DataFrame, weeks: tuple[int, int]) -> DataFrame:
     """Programmes with no set whose Week lies in `weeks` (inclusive)."""
     used = workout_sets.filter(F.col("Week").between(*weeks)).select("TrainingProgramID").distinct()
@@ -76,8 +81,7 @@ def unused_programs(programs: DataFrame, workout_sets: DataFrame, weeks: tuple[i
 def restrict_delete_programs(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     """Delete candidate programmes that no set references; refuse the others.
 
-    Returns one row per candidate with `deleted`. programs is rewritten
-    without the deleted ids; sets are never touched.
+    Returns one row per candidate with `deleted`. Sets are never touched.
     """
     ensure_checkpoint_dir(wh.spark)
     referenced = wh.table("workout_sets").select("TrainingProgramID").distinct()
@@ -88,7 +92,7 @@ def restrict_delete_programs(wh: Warehouse, candidates: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     gone = flagged.filter("deleted").select("TrainingProgramID")
-    wh.replace("programs", wh.table("programs").join(gone, "TrainingProgramID", "left_anti"))
+    delete_rows(wh, "programs", gone, "TrainingProgramID", "TrainingProgramID")
     return flagged
 
 
@@ -96,17 +100,22 @@ def enforce_rules(wh: Warehouse) -> DataFrame:
     """Move every row that breaks a declared rule into quarantine, parents before their children.
 
     Returns `table_name`, `row_id` and `reasons` of each row moved. Quarantined rows keep all their
-    columns. A table is rewritten only if it has such rows, after they have been quarantined, so a
-    run that was interrupted can be repeated.
+    columns. Only weeks with such rows are written anew, after the rows have been quarantined. A run
+    that broke off in between can be repeated and quarantines nothing twice.
     """
     ensure_checkpoint_dir(wh.spark)
     moved = []
     for table, (_, key) in WAREHOUSE.items():
         judged = quality.broken_rules(wh.tables(), table)
         broken = judged.filter(F.size("reasons") > 0).checkpoint(eager=True)
-        if wh.quarantine(table, broken):
+        parts = wh.parts_of(table, broken)
+        if parts:
+            kept = wh.quarantined(table)
+            wh.quarantine(table, broken.exceptAll(kept.select(broken.columns)) if kept and set(broken.columns) <= set(kept.columns) else broken)
             order = [c for c in ("Date", "CalendarDate") if c in judged.columns] or [key]
-            wh.replace(table, judged.filter(F.size("reasons") == 0), sort=order)
+            # judged against all tables, of which only these weeks are kept
+            rest = judged.filter(F.size("reasons") == 0).filter(partition(table)[1].isin(parts))
+            wh.overwrite(table, parts, rest.drop("reasons"), sort=order)
         moved.append(broken.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "reasons"))
     return reduce(DataFrame.unionByName, moved)
 
@@ -120,29 +129,18 @@ def add_column(
     default where the batch lacks the column. With `required`, the not-null audit counts
     missing values. With `refuse_missing`, every later append quarantines its rows without a value.
     """
-    metadata = {
-        "CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default, "required": required or refuse_missing,
-        "refuse_missing": refuse_missing,
-    }
-    fields = [f for f in wh.schema(table).fields if f.name != column]
-    wh.set_schema(table, StructType([*fields, StructField(column, _parse(sql_type), True, metadata)]))
+    wh.add_column(table, column, sql_type, default)
+    wh.set_rules(table, column, required=required or refuse_missing, refuse_missing=refuse_missing)
 
 
 def retype_column(wh: Warehouse, table: str, column: str, sql_type: str) -> int:
-    """Rewrite a table with one column converted to a new type, then swap it in.
+    """Write a table anew with one column converted to another type, then put it in place of the old.
 
     Values keep their number. A value that does not fit the new type becomes NULL; the audit
-    reports how many did. Returns the rows written.
+    reports how many did. Returns that number.
     """
-    current = wh.raw(table)
-    converted = F.col(column).try_cast(sql_type)
+    current, converted = wh.table(table), F.col(column).try_cast(sql_type)
     lost = current.agg(F.count_if(F.col(column).isNotNull() & converted.isNull())).first()[0]
-    fields = [
-        StructField(f.name, _parse(sql_type), True, f.metadata | {"lost_values": lost}) if f.name == column else f
-        for f in wh.schema(table).fields
-    ]
-    return wh.replace(table, current.withColumn(column, converted), schema=StructType(fields))
-
-
-def _parse(sql_type: str) -> DataType:
-    return StructType.fromDDL(f"c {sql_type}")["c"].dataType
+    wh.redefine(table, current.withColumn(column, converted))
+    wh.set_rules(table, column, lost_values=lost)
+    return lost

@@ -1,8 +1,8 @@
 """Loads that also correct what is stored, from the newest file that has it.
 
 A batch holds one winner per key. Stored rows of that key take its values, a NULL never replaces
-anything, and ids stay. A table is rewritten only if some stored value changes; otherwise the new
-rows are appended, so that a rerun writes nothing.
+anything, and ids stay. Only the weeks in which a stored value changes are written anew; new rows are
+appended, and a rerun writes nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from kinetiq.operators import keys, matching, prepare, quality
 from kinetiq.plans import loads
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.schemas import WAREHOUSE
+from kinetiq.sources import exports
 
 
 def latest(rows: DataFrame, key: list[str], order: list[str], values: list[str]) -> DataFrame:
@@ -46,12 +47,10 @@ def upsert(wh: Warehouse, table: str, winners: DataFrame, key: list[str], sort:
 
     new = keys.dense_ids(done.filter("action = 'inserted'"), WAREHOUSE[table][1], None, wh.max_id(table))
     changed = given(done.filter("action = 'updated'"))
-    if changed.isEmpty():
-        wh.append(table, new, sort=sort)
-        return done
-    corrected = stored.join(changed, same, "left").withColumns({v: F.coalesce(f"_new_{v}", v) for v in values})
-    new = new.select([c for c in stored.columns if c in new.columns])
-    wh.replace(table, corrected.select(stored.columns).unionByName(new, allowMissingColumns=True), sort=sort)
+    parts = wh.parts_of(table, stored.join(changed, same, "left_semi"))
+    corrected = wh.table(table, parts).join(changed, same, "left").withColumns({v: F.coalesce(f"_new_{v}", v) for v in values})
+    wh.overwrite(table, parts, corrected, sort=sort)
+    wh.append(table, new, sort=sort)
     return done
 
 
@@ -85,9 +84,14 @@ def sleep_export_upsert(
     Returns one row per night of the batch: the entry that won and what became of it.
     """
     members = members if members is not None else wh.table("members")
-    validated, matched = loads.sleep_batch(sleep_exports, profile_exports, members, seq="received_at")
-    loads.quarantine_sleep_entries(wh, validated)
-    values = [c for c in WAREHOUSE["sleep_records"][0].fieldNames() if c not in ("SleepID", *loads.SLEEP_KEY)]
-    winners = latest(matched, loads.SLEEP_KEY, ["received_at", "export_id", "entry_pos"], values)
-    done = upsert(wh, "sleep_records", winners, loads.SLEEP_KEY, ["CalendarDate", "UserID"])
+    validated, _ = loads.sleep_batch(sleep_exports, profile_exports, members, seq="received_at")
+    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)  # parsed once for both uses
+    try:
+        loads.quarantine_sleep_entries(wh, validated)
+        matched = matching.match_sleep_members(quality.valid(validated), exports.read_profiles(profile_exports), members)
+        values = [c for c in WAREHOUSE["sleep_records"][0].fieldNames() if c not in ("SleepID", *loads.SLEEP_KEY)]
+        winners = latest(matched, loads.SLEEP_KEY, ["received_at", "export_id", "entry_pos"], values)
+        done = upsert(wh, "sleep_records", winners, loads.SLEEP_KEY, ["CalendarDate", "UserID"])
+    finally:
+        validated.unpersist()
     return done.select("export_id", "entry_pos", *loads.SLEEP_KEY, "action")

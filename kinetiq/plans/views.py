@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,19 +79,17 @@ def register_one_rm_function(spark: SparkSession) -> None:
     )
 
 
-def register_metric_views(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> list[str]:
+def register_metric_views(spark: SparkSession, relations: Mapping[str, str]) -> list[str]:
     """Create or replace the eleven temporary views and the 1RM function; returns the view names.
 
-    `paths` maps each warehouse table to the Parquet paths (folders or patterns) that hold it.
-    The views are stored as SQL text, so each query lists the files anew and sees rows appended
-    since, by whichever program.
+    `relations` maps each warehouse table to what SQL reads it from: a table's name, or
+    parquet.`<path>`. The views are stored as SQL text, so each query sees the rows there are then.
     """
     register_one_rm_function(spark)
     tables = []
-    for name, places in paths.items():
+    for name, relation in relations.items():
         columns = ", ".join(f"`{c}`" for c in WAREHOUSE[name][0].fieldNames())
-        parts = [f"SELECT {columns} FROM parquet.`{place.replace('`', '``')}`" for place in places]
-        tables.append(f"{name} AS ({' UNION ALL '.join(parts)})")
+        tables.append(f"{name} AS (SELECT {columns} FROM {relation})")
     for view, query in VIEW_QUERIES.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS WITH {', '.join(tables)} SELECT * FROM ({reference_sql(query)})")
     return list(VIEW_QUERIES)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from kinetiq.operators.keys import _broadcast_rows
 from kinetiq.operators.trends import sleep_consistency
 from kinetiq.plans import maintenance
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.sources.exports import parse_timestamp, read_profiles, read_sleep_exports
-from kinetiq.streaming.ingest import WAITING, WAITING_COLUMNS, _decoded_path, _files, ingest_sleep_exports
+from kinetiq.streaming.ingest import _decoded_path, _files, ingest_sleep_exports
 
 
 def test_repeated_keys_keep_the_export_and_the_profile(spark):
@@ -105,7 +105,8 @@ def test_exports_wait_for_their_profile(spark, tmp_path):
     profile = '{"firstName": "Ann", "lastName": "Lee"}'
     land("first one", "2025-01-02")
     assert nights() == []
-    (tmp_path / "in" / "first one" / "profile.json").write_text(profile)
     land("second", "2025-01-03")
-    assert nights() == ["2025-01-02"]
-    assert [r.export_id for r in wh.table(WAITING, WAITING_COLUMNS).collect()] == ["second"]
+    (tmp_path / "in" / "second" / "profile.json").write_text(profile)
+    assert nights() == ["2025-01-03"]
+    (tmp_path / "in" / "first one" / "profile.json").write_text(profile)  # the last file of all
+    assert nights() == ["2025-01-02", "2025-01-03"]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from kinetiq.operators import quality
 from kinetiq.plans import jobs, maintenance
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.schemas import WAREHOUSE
 
 
@@ -58,10 +59,33 @@ def test_retyped_column_keeps_its_type_and_reports_lost_values(spark):
     assert [tuple(r) for r in audit] == [("body_measures", "retype", "Waist", 1)]
 
 
-def test_empty_append_leaves_no_segment(spark):
+def test_empty_append_writes_nothing(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-empty-"))
     assert wh.append("programs", _rows(spark, "programs")) == 0
-    assert wh.paths("programs") == []
+    assert wh.table("programs").inputFiles() == []
+
+
+def test_delete_leaves_files_of_other_weeks(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-delete-"))
+    days = {1: date(2025, 3, 3), 2: date(2025, 3, 9), 3: date(2025, 3, 10), 4: date(2025, 3, 17), 5: None}
+    wh.append("weigh_ins", _rows(spark, "weigh_ins", *({"WeighInID": i, "UserID": i % 3, "Date": day} for i, day in days.items())))
+    before = set(wh.table("weigh_ins").inputFiles())
+    doomed = spark.createDataFrame([(0,), (2,)], "UserID long")  # of ids 2, 3 and 5
+    assert maintenance.delete_rows(wh, "weigh_ins", doomed, "UserID", "Date") == 3
+    assert sorted(r[0] for r in wh.table("weigh_ins").select("WeighInID").collect()) == [1, 4]
+    kept = before & set(wh.table("weigh_ins").inputFiles())
+    assert [r[0] for r in spark.read.parquet(*kept).select("WeighInID").collect()] == [4]
+
+
+def test_appends_take_ids_from_the_last_write(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kinetiq-ids-"))
+    wh.append("programs", _rows(spark, "programs", {"TrainingProgramID": 7}))
+    wh._set("programs", max_id=20)  # a scan would find 7
+    assert wh.max_id("programs") == 20
+    wh.append("programs", _rows(spark, "programs", {"TrainingProgramID": 21}))
+    assert wh.max_id("programs") == 21
+    wh._set("programs", max_id="writing")  # as a write that broke off leaves it
+    assert wh.max_id("programs") == 21
 
 
 def test_registered_views_show_rows_that_others_append(spark):
@@ -71,8 +95,8 @@ def test_registered_views_show_rows_that_others_append(spark):
     assert spark.table("VS_Base").count() == 0
     Warehouse(spark, wh.root).append("sleep_records", _rows(spark, "sleep_records", {"SleepID": 1, "UserID": 1}))
     assert spark.table("VS_Base").count() == 1
-    wh.replace("sleep_records", wh.table("sleep_records").union(_rows(spark, "sleep_records", {"SleepID": 2, "UserID": 1})))
-    assert spark.table("VS_Base").count() == 2
+    maintenance.delete_rows(wh, "sleep_records", spark.createDataFrame([(1,)], "UserID long"), "UserID", "CalendarDate")
+    assert spark.table("VS_Base").count() == 0
 
 
 def test_coverage_finds_names_within_later_texts(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinetiq.operators import quality
 from kinetiq.operators.sleep import local_sleep_times
 from kinetiq.plans import jobs, loads, maintenance, upserts
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.schemas import TRAINING_SHEET_ROWS, WAREHOUSE, WEIGH_SHEET_ROWS
 from kinetiq.sources import TableSet
 from tests.conftest import data_dir

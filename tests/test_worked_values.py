@@ -10,7 +10,7 @@ import pytest
 
 from kinetiq.plans import loads
 from kinetiq.plans.views import MetricViews
-from kinetiq.plans.warehouse import Warehouse
+from kinetiq.plans.tables import Warehouse
 from kinetiq.schemas import TRAINING_SHEET_ROWS, WEIGH_SHEET_ROWS
 
 ANA, BO = "Ana Ruiz", "Bo Chen"
