@@ -68,9 +68,14 @@ def rep_pieces(reps: Column) -> Column:
     return F.transform(F.split(reps, ","), lambda p: strip_ws(p))
 
 
+def rep_number(piece: Column) -> Column:
+    """An entry as a whole number; NULL if it isn't one, or is too large for a column of reps."""
+    return F.when(piece.rlike(REP_PIECE), F.regexp_replace(piece, r"\.0+$", "").try_cast("int"))
+
+
 def reps_readable(reps: Column) -> Column:
     """True when every non-empty entry reads as a whole number; NULL for NULL reps."""
-    return F.forall(rep_pieces(reps), lambda p: (p == "") | p.rlike(REP_PIECE))
+    return F.forall(rep_pieces(reps), lambda p: (p == "") | rep_number(p).isNotNull())
 
 
 def explode_reps(clean: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def explode_reps(clean: DataFrame) -> DataFrame:
     return exploded.filter(F.col("_piece") != "").select(
         *cols,
         (F.col("_pos") + 1).cast("int").alias("Set"),
-        F.regexp_replace("_piece", r"\.0+$", "").try_cast("int").alias("Reps"),
+        rep_number(F.col("_piece")).alias("Reps"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinetiq.functions import as_decimal, strip_ws
 from kinetiq.operators.body import body_fat_expr
-from kinetiq.operators.prepare import REP_PIECE, rep_pieces
+from kinetiq.operators.prepare import rep_number, rep_pieces
 from kinetiq.schemas import WAREHOUSE
 
 NAME_LIMIT = 100
@@ -62,18 +62,14 @@ def validate_weigh_rows(clean: DataFrame) -> DataFrame:
 
 def training_row_rules(clean: DataFrame) -> dict[str, Column]:
     f = F.col
-    negative = F.exists(
-        rep_pieces(f("Reps")),
-        lambda p: p.rlike(REP_PIECE) & (F.regexp_replace(p, r"\.0+$", "").try_cast("long") < 0),
-    )
-    unreadable = F.exists(rep_pieces(f("Reps")), lambda p: (p != "") & ~p.rlike(REP_PIECE))
+    wrong = F.exists(rep_pieces(f("Reps")), lambda p: (p != "") & F.coalesce(rep_number(p) < 0, F.lit(True)))
     return {
         "name": f("LastName").isNull() | _too_long(f("FirstName"), NAME_LIMIT) | _too_long(f("LastName"), NAME_LIMIT),
         "week": f("Week").isNull() | (f("Week") < 1),
         "program": f("Training_Program").isNull(),
         "exercise": f("Exercise").isNull() | _too_long(f("Exercise"), NAME_LIMIT),
         "split": _too_long(f("Split"), NAME_LIMIT),
-        "reps": unreadable | negative,
+        "reps": wrong,
         "weight": (f("Weight") < 0) | _not_fitting(f("Weight"), 6, 2),
     }
 

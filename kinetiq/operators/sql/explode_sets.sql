@@ -6,7 +6,8 @@ p AS (
 ),
 ok AS (
     SELECT * FROM p
-    WHERE list_bool_and(list_transform(pieces, lambda x: x = '' OR regexp_matches(x, '^[+-]?[0-9]+(\.0+)?$')))
+    WHERE list_bool_and(list_transform(pieces, lambda x: x = '' OR (regexp_matches(x, '^[+-]?[0-9]+(\.0+)?$')
+                   AND TRY_CAST(regexp_replace(x, '\.0+$', '') AS INTEGER) IS NOT NULL)))
 ),
 e AS (SELECT *, generate_subscripts(pieces, 1) AS pos, unnest(pieces) AS piece FROM ok)
 SELECT _file, _sheet_idx, _row, CAST(pos AS INTEGER) AS Set,

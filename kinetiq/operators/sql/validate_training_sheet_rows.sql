@@ -12,9 +12,8 @@ SELECT _file, _sheet_idx, _row,
            CASE WHEN Exercise IS NULL OR length(Exercise) > 100 THEN 'exercise' END,
            CASE WHEN length(Split) > 100 THEN 'split' END,
            CASE WHEN COALESCE(list_bool_or(list_transform(pieces, lambda x:
-                    (x <> '' AND NOT regexp_matches(x, '^[+-]?[0-9]+(\.0+)?$'))
-                    OR (regexp_matches(x, '^[+-]?[0-9]+(\.0+)?$')
-                        AND TRY_CAST(regexp_replace(x, '\.0+$', '') AS BIGINT) < 0))), false)
+                    x <> '' AND (NOT regexp_matches(x, '^[+-]?[0-9]+(\.0+)?$')
+                        OR COALESCE(TRY_CAST(regexp_replace(x, '\.0+$', '') AS INTEGER) < 0, true)))), false)
                 THEN 'reps' END,
            CASE WHEN Weight < 0 OR (Weight IS NOT NULL AND TRY_CAST(Weight AS DECIMAL(6,2)) IS NULL) THEN 'weight' END
        ], lambda x: x IS NOT NULL)) AS reasons

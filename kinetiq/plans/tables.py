@@ -226,8 +226,12 @@ class Warehouse:
         return self.spark.table(f"{self.database}.{name}")
 
     def stored(self, name: str) -> DataFrame | None:
+        """A table that is not one of the six, if it exists."""
         full = f"{self.database}.{name}"
-        return self.spark.table(full) if self.spark.catalog.tableExists(full) else None
+        if not self.spark.catalog.tableExists(full):
+            return None
+        self.spark.catalog.refreshTable(full)  # streams write in a session of their own
+        return self.spark.table(full)
 
     def add_to(self, name: str, df: DataFrame) -> int:
         """Append to a table that is not one of the six; new columns are added to it."""
