@@ -34,6 +34,7 @@ LAYOUTS = (
 )
 ROLES = {"human": "user", "gpt": "assistant"}  # names that speakers go by in some sets
 END = "<|end|>"
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}  # else one text beyond 20 million characters makes its record null
 
 
 def fingerprint(record: str | Column) -> Column:
@@ -44,6 +45,8 @@ def fingerprint(record: str | Column) -> Column:
     """
     record = F.col(record) if isinstance(record, str) else record
     lists = sorted({x.each for x in LAYOUTS if x.each})
+    # the functions below read strings of up to 20 million characters, whose text doesn't matter here
+    record = F.when(F.octet_length(record) > 20_000_000, F.regexp_replace(record, r'[^"\\]{20,}+', "")).otherwise(record)
     nested = [
         F.transform(F.coalesce(F.json_object_keys(F.get_json_object(record, f"$.{name}[0]")), F.array()), lambda key: F.concat(F.lit(f"{name}[]."), key))
         for name in lists
@@ -59,17 +62,17 @@ def _hashed(paths: Column) -> Column:
 def chat_turns(record: str | Column) -> Column:
     """The turns of a JSON record as an array of ``role`` and ``text``; null for unknown layouts.
 
-    Null texts and roles become empty. Roles of ``ROLES`` get their usual name. Empty inputs of
+    Null texts and roles become empty. In records of speakers, roles of ``ROLES`` get their usual name. Empty inputs of
     instructions make no turn.
     """
     record = F.col(record) if isinstance(record, str) else record
     plain = sorted({field for x in LAYOUTS if not x.each for _, field in x.turns})
     schema = ", ".join([*(f"{f} string" for f in plain), *(f"{x.each} array<struct<{x.turns[0][0]}: string, {x.turns[0][1]}: string>>" for x in LAYOUTS if x.each)])
-    parsed, shape, turns = F.from_json(record, schema), fingerprint(record), None
+    parsed, shape, turns = F.from_json(record, schema, _ANY_LENGTH), fingerprint(record), None
     for layout in LAYOUTS:
         if layout.each:
             role, text = layout.turns[0]
-            found = F.transform(parsed[layout.each], lambda t: _turn(t[role], t[text]))
+            found = F.transform(parsed[layout.each], lambda t: _turn(_usual(t[role]) if layout.name == "speakers" else t[role], t[text]))
         else:
             found = F.array(*(_turn(F.lit(role), parsed[field]) for role, field in layout.turns))
             if "input" in layout.fields:
@@ -79,11 +82,14 @@ def chat_turns(record: str | Column) -> Column:
     return turns
 
 
-def _turn(role: Column, text: Column) -> Column:
-    usual = F.coalesce(role, F.lit(""))
+def _usual(role: Column) -> Column:
     for name, other in ROLES.items():
-        usual = F.when(usual == name, other).otherwise(usual)
-    return F.struct(usual.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+        role = F.when(role == name, other).otherwise(role)
+    return role
+
+
+def _turn(role: Column, text: Column) -> Column:
+    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
 def _escaped(text: Column) -> Column:

@@ -18,13 +18,11 @@ from kinetiq.llm.storage import shared_folder, stored
 from kinetiq.llm.token_files import encoded_digest, with_token_counts
 from kinetiq.llm.token_alignment import aligned_tokens
 from kinetiq.llm.toxicity import toxicity_verdicts
-from kinetiq.llm.url_rules import mined_rules, url_parts, url_tokens, url_verdicts
+from kinetiq.llm.url_rules import given_rule, mined_rules, url_parts, url_tokens, url_verdicts
 from kinetiq.llm.whitening import fit_whitening, whitened, whole_entries
 
 LINE_BATCHES = 4
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-#: Urls with one of these words in their host are labelled as blocked; rules are mined from them.
-BLOCKED_HOST_WORDS = "adult|bets|casino|pills|porn|viagra"
 #: The source that crawls the open web; all others are curated.
 WEB_SOURCE = "src0"
 DOMAIN_WEIGHTS = {"web": 0.5, "curated": 0.5}
@@ -76,10 +74,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's url allowed or blocked."""
+    """Every page's url allowed or blocked.
+
+    What the given rules decide teaches the mined ones, which judge all other pages.
+    """
     pages = _table(spark, folder, "pages").select("page_id", "url")
     host, path = url_parts()
-    labelled = pages.select(host.alias("host"), path.alias("path")).select(url_tokens().alias("tokens"), F.col("host").rlike(BLOCKED_HOST_WORDS).alias("blocked"))
+    decided = pages.select(host.alias("host"), path.alias("path")).withColumn("given", given_rule(URL_RULES)).where("given is not null")
+    labelled = decided.select(url_tokens().alias("tokens"), (F.col("given.verdict") == "block").alias("blocked"))
     return url_verdicts(pages, URL_RULES, mined_rules(labelled)).select("page_id", "host", "path", "rule", "verdict", "confidence")
 
 
