@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 24
 BUCKET_BYTES = 1 << 22
 _END = 0xFF  # not a byte of any UTF-8 text
 _HASHES = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15  # odd, so that multiplying loses nothing
 _PIECES = "bucket long, doc long, text_key int, pieces binary, texts binary"
 _SPANS = "doc long, text_key int, first int, past int"
+#: As much of a piece's value as tells most pieces of a bucket apart. More would only be shuffled.
+_VALUE = np.uint64(0xFFFFFF)
 #: A piece of text: its place among all texts, its document and where it starts there, and how many
 #: strings start in it.
 _PIECE = np.dtype([("value", "<u4"), ("doc", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("n", "<i4")])
@@ -33,7 +35,7 @@ def lowest_hashes(data: np.ndarray, length: int) -> np.ndarray:
     for at in range(0, n, 1 << 17):
         x, power, done = _HASHES[data[at : at + (1 << 17) + length - 1]], _STEP, 1
         while done < size:
-            x, power, done = x[:-done] * power + x[done:], power * power, done * 2
+            x, power, done = x[:-done] * np.uint64(power) + x[done:], power * power % 2**64, done * 2
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         x ^= x >> np.uint64(29)
         window, done = length - size + 1, 1
@@ -199,13 +201,21 @@ def _pieces(rows: list[tuple[int, int, bytes]], length: int, buckets: int) -> It
     going = going[np.argsort(bucket[going], kind="stable")]
     pieces = np.zeros(len(going), _PIECE)
     of = text[going]
-    pieces["value"], pieces["doc"], pieces["text_key"] = value[going] >> np.uint64(20) & np.uint64(0xFFFFFFFF), ids[of], keys[of]
+    pieces["value"], pieces["doc"], pieces["text_key"] = value[going] >> np.uint64(20) & _VALUE, ids[of], keys[of]
     pieces["start"], pieces["n"] = first[going] - starts[of], n[going]
     bounds = np.flatnonzero(np.diff(bucket[going], prepend=-1, append=-1))
     for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         texts = b"".join(joined[a : a + k + length - 1] for a, k in zip(first[going[i:j]].tolist(), n[going[i:j]].tolist(), strict=True))
         columns = b"".join(pieces[name][i:j].tobytes() for name in _PIECE.names)  # alike bytes side by side
-        yield _row(int(bucket[going[i]]), None, None, zlib.compress(columns, 1), zlib.compress(texts, 1))
+        yield _row(int(bucket[going[i]]), None, None, _packed(columns), _packed(texts))
+
+
+def _packed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(data)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
 def _row(*values: object) -> pa.RecordBatch:
@@ -221,7 +231,7 @@ def _met(table: pa.Table, length: int) -> pa.Table:
             spans = np.frombuffer(row["pieces"], _PIECE)
             found.append((np.full(len(spans), row["doc"]), np.full(len(spans), row["text_key"]), spans["start"], spans["start"] + spans["n"]))
             continue
-        columns = zlib.decompress(row["pieces"])
+        columns = _unpacked(row["pieces"])
         pieces = np.empty(len(columns) // _PIECE.itemsize, _PIECE)
         at = 0
         for name in _PIECE.names:
@@ -247,7 +257,7 @@ def _merged(shards: list[np.ndarray], blobs: list[bytes], length: int) -> Iterat
         again = np.flatnonzero(times[of] > 1)
         if not len(again):
             continue
-        texts = zlib.decompress(blob)
+        texts = _unpacked(blob)
         ends = np.cumsum(pieces["n"].astype(np.int64) + length - 1)
         for g, a, b in zip(of[again].tolist(), (ends - pieces["n"] - length + 1)[again].tolist(), ends[again].tolist(), strict=True):
             i = known.setdefault(texts[a:b], len(known))
@@ -306,10 +316,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = shared_spans(docs, length).groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), *_keys())
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "text", pa.array([_packed(text.as_py()) for text in batch["text"]], pa.binary()))
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"], strict=True):
+            for packed, spans in zip(batch["text"], batch["spans"], strict=True):
+                text = _unpacked(packed.as_py())
                 kept, at, removed, runs = [], 0, 0, 0
                 if spans.is_valid:
                     first, past = (x.to_numpy() for x in spans.values.flatten())
@@ -325,7 +340,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if columns:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(spans, ["doc", "text_key"], "left").select("doc_id", "text", "spans")
+    packed = rows.mapInArrow(pack, rows.schema)  # half of what would be shuffled otherwise
+    joined = packed.join(spans, ["doc", "text_key"], "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
