@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 LENGTH = 50
 BLOCK_BYTES = 1 << 24
 BUCKET_BYTES = 1 << 22
+#: Text to merge at a time; little enough for a processor's cache and for few different symbols.
+MERGED_BYTES = 1 << 19
 _END = 0xFF  # not a byte of any UTF-8 text
 _HASHES = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15  # odd, so that multiplying loses nothing
@@ -280,7 +282,7 @@ def _merged(shards: list[np.ndarray], blobs: list[bytes], length: int) -> Iterat
     if not len(merged):
         return
     texts = list(known)
-    text, offset, interval = repeated_intervals([texts[i] for i in merged.tolist()], [shard_of[i] for i in merged.tolist()], length)
+    text, offset, interval = _in_parts([texts[i] for i in merged.tolist()], [shard_of[i] for i in merged.tolist()], group_of[merged], length)
     first = np.flatnonzero(np.diff(interval, prepend=-1))
     lowest = np.minimum.reduceat(smallest[merged[text]], first)
     sizes = np.array([len(texts[i]) - length + 1 for i in merged.tolist()])
@@ -302,6 +304,22 @@ def _merged(shards: list[np.ndarray], blobs: list[bytes], length: int) -> Iterat
     yield owner["doc"], owner["text_key"], owner["start"] + string[a], owner["start"] + string[b] + length
 
 
+def _in_parts(texts: list[bytes], shards: list[int], group: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``repeated_intervals`` of texts that can only match within their group, for some groups at a time."""
+    order = np.argsort(group, kind="stable")
+    before = np.cumsum([0, *(len(texts[i]) for i in order[:-1].tolist())])
+    first = np.append(True, np.diff(group[order]) != 0)
+    part = np.empty(len(texts), np.int64)
+    part[order] = before[first][np.cumsum(first) - 1] // MERGED_BYTES
+    found, seen = [], 0
+    for k in np.unique(part).tolist():
+        chosen = np.flatnonzero(part == k)  # in the order of shards
+        text, offset, interval = repeated_intervals([texts[i] for i in chosen.tolist()], [shards[i] for i in chosen.tolist()], length)
+        found.append((chosen[text], offset, interval + seen))
+        seen += int(interval.max()) + 1
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of every text without the strings that documents with smaller ids have too.
 

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from kinetiq.llm import repeated_passages
 from kinetiq.llm.repeated_passages import repeated_intervals, repeats_digest
 
 RNG = np.random.default_rng(3)
@@ -62,3 +63,17 @@ def test_intervals_hold_equal_strings_only():
     strings = [texts[t][o : o + 10] for t, o in zip(text.tolist(), offset.tolist(), strict=True)]
     assert len(strings) == 12 * 51
     assert len(set(zip(strings, interval.tolist(), strict=True))) == len(set(strings)) == len(set(interval.tolist()))
+
+
+def test_groups_are_merged_in_parts(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MERGED_BYTES", 200)
+    texts = [letters(30, "ab").encode() for _ in range(40)]
+    group = np.arange(40) % 9
+    text, offset, interval = repeated_passages._in_parts(texts, [i // 10 for i in range(40)], group, 6)
+    strings = [(int(group[t]), texts[t][o : o + 6]) for t, o in zip(text.tolist(), offset.tolist(), strict=True)]
+    assert len(set(zip(text.tolist(), offset.tolist(), strict=True))) == 40 * 25
+    assert (np.diff(interval) >= 0).all()
+    by_interval = {}
+    for (_, string), i in zip(strings, interval.tolist(), strict=True):
+        assert by_interval.setdefault(i, string) == string
+    assert all(len({i for s, i in zip(strings, interval.tolist(), strict=True) if s == one}) == 1 for one in set(strings))
