@@ -119,3 +119,55 @@ def sleep_effect_on_training(reps: DataFrame, nights: DataFrame) -> DataFrame:
             F.avg(F.col("volume") / F.col("usual")).alias("relative_volume"),
         )
     )
+
+
+def daily_mean_weights(weigh_ins: DataFrame) -> DataFrame:
+    """Mean weight per member and weigh-in day, of dated weights above 0."""
+    dated = weigh_ins.filter("Date IS NOT NULL AND WeighIn > 0")
+    return dated.groupBy("UserID", "Date").agg(mean_of(F.col("WeighIn")).alias("weight"))
+
+
+def strength_ranking(records: DataFrame, weigh_ins: DataFrame) -> DataFrame:
+    """Rank members on each exercise by their best lift relative to their body weight at the time.
+
+    `records` are personal_records rows, of which a member's latest on an exercise is their best. The
+    body weight is that of the latest weigh-in day up to then; bests without one are left out.
+    Equal values (to 6 decimals) share a position. Positions come from the number of members at
+    each value, so a popular exercise is never sorted member by member in one task."""
+    best = records.groupBy("UserID", "Exercise").agg(F.max(F.struct("Date", "P1RM")).alias("_b")).select("UserID", "Exercise", "_b.*")
+    weights = daily_mean_weights(weigh_ins).withColumnRenamed("weight", "_weighed")
+    # days and lifts in one order of dates; a frame by range takes in the weigh-in of the same day
+    known = F.last("_weighed", ignorenulls=True).over(Window.partitionBy("UserID").orderBy("Date"))
+    lifts = (
+        best.unionByName(weights, allowMissingColumns=True).withColumn("body_weight", known)
+        .filter("Exercise IS NOT NULL AND body_weight IS NOT NULL")
+        .withColumn("relative_strength", F.col("P1RM") / F.col("body_weight"))
+        .withColumn("_level", F.round("relative_strength", 6))
+    )
+    on_exercise = Window.partitionBy("Exercise")
+    stronger = on_exercise.orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = lifts.groupBy("Exercise", "_level").agg(F.count("*").alias("_n")).select(
+        "Exercise", "_level", (F.coalesce(F.sum("_n").over(stronger), F.lit(0)) + 1).alias("position"),
+        F.sum("_n").over(on_exercise).alias("ranked"),
+    )
+    return lifts.join(levels, ["Exercise", "_level"]).select(
+        "UserID", "Exercise", "Date", "P1RM", "body_weight", "relative_strength", "position", "ranked"
+    )
+
+
+def daily_weight_curve(weigh_ins: DataFrame, members: DataFrame) -> DataFrame:
+    """A member's weight on every day from the first weigh-in to the last, and its 7-day mean.
+
+    Days without a weigh-in lie on the straight line between the measured days around them. The
+    trend of the first six days is the mean of the days there are."""
+    days = Window.partitionBy("UserID").orderBy("Date")
+    measured = daily_mean_weights(weigh_ins).join(members.select("UserID"), "UserID", "left_semi").withColumns({
+        "_until": F.coalesce(F.lead("Date").over(days), F.date_add("Date", 1)),
+        "_next": F.coalesce(F.lead("weight").over(days), "weight"),
+    })
+    gap = F.datediff("_until", "Date")
+    curve = measured.select("*", F.explode(F.sequence(F.lit(0), gap - 1)).alias("_day")).select(
+        "UserID", F.date_add("Date", F.col("_day")).alias("Date"), (F.col("_day") == 0).alias("measured"),
+        (F.col("weight") + (F.col("_next") - F.col("weight")) * F.col("_day") / gap).alias("weight"),
+    )
+    return curve.withColumn("trend", F.avg("weight").over(days.rowsBetween(-6, 0)))

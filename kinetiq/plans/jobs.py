@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetiq.operators import body as body_ops
-from kinetiq.operators import exercises, keys, matching, prepare, quality, reports, trends
+from kinetiq.operators import exercises, keys, matching, prepare, quality, reports, trends, units
 from kinetiq.operators import sleep as sleep_ops
 from kinetiq.plans import loads, maintenance, upserts
 from kinetiq.plans.views import MetricViews, register_metric_views as _register
 from kinetiq.plans.tables import Warehouse
-from kinetiq.schemas import WAREHOUSE
+from kinetiq.schemas import WAREHOUSE, WEIGH_SHEET_ROWS
 from kinetiq.sources import TableSet, exports
 
 BODY_SLICE_WEEK = 30
@@ -172,6 +172,17 @@ def clean_training_rows(spark, folder):
     return prepare.clean_training_rows(_t(spark, folder).training_sheet_rows)
 
 
+def correct_units(spark, folder):
+    """Convert weigh-in cells typed in pounds, metres or inches; the converted cells.
+
+    The converted rows are stored in the layout of the sheets, for the weigh-in load to read.
+    """
+    clean = prepare.clean_weigh_rows(_t(spark, folder).weigh_sheet_rows, keep=("_sheet", "_modified"))
+    wh = scratch_warehouse(spark, None, "units")
+    rows = units.convert_units(clean).select(*WEIGH_SHEET_ROWS.fieldNames(), "conversions")
+    return wh.store("weigh_sheet_rows", rows).select("_file", "_sheet_idx", "_row", F.inline("conversions"))
+
+
 def build_members(spark, folder):
     """People in the weigh-in sheets not yet stored, with new stable ids."""
     t = _t(spark, folder)
@@ -336,6 +347,17 @@ def personal_records(spark, folder):
     return trends.personal_records(_views(spark, folder).rep_averages())
 
 
+def strength_ranking(spark, folder):
+    """Members ranked on each exercise by their best lift relative to their body weight at the time."""
+    return trends.strength_ranking(personal_records(spark, folder), _t(spark, folder).weigh_ins)
+
+
+def daily_weight_curve(spark, folder):
+    """Every member's weight on each day from the first weigh-in to the last, with its 7-day mean."""
+    t = _t(spark, folder)
+    return trends.daily_weight_curve(t.weigh_ins, t.members)
+
+
 def program_outcomes(spark, folder):
     """Mean change in weight, lean mass and body fat of each programme's members."""
     t = _t(spark, folder)
