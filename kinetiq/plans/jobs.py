@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kinetiq.operators import body as body_ops
 from kinetiq.operators import exercises, keys, matching, prepare, quality, reports, trends, units
 from kinetiq.operators import sleep as sleep_ops
-from kinetiq.plans import loads, maintenance, upserts
+from kinetiq.plans import loads, maintenance, merging, overview, reconciliation, upserts
 from kinetiq.plans.views import MetricViews, register_metric_views as _register
 from kinetiq.plans.tables import Warehouse
 from kinetiq.schemas import WAREHOUSE, WEIGH_SHEET_ROWS
@@ -468,6 +468,24 @@ def sleep_export_upsert(spark, folder):
     return upserts.sleep_export_upsert(wh, t.sleep_exports, t.profile_exports, members=members_with_new(t))
 
 
+def load_reconciliation(spark, folder):
+    """Load all three feeds and account for every raw row: loaded, stored before, or lost, and where."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "reconciliation")
+    return reconciliation.load_with_account(wh, t.weigh_sheet_rows, t.training_sheet_rows, t.sleep_exports, t.profile_exports)
+
+
+def overview_refresh(spark, folder):
+    """Upsert the feeds and bring the stored weekly overviews up to date; the member weeks that changed."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "overview")
+    overview.store_overview(wh)
+    changes = overview.upsert_and_refresh(wh, t.weigh_sheet_rows, t.training_sheet_rows, t.sleep_exports, t.profile_exports)
+    return changes.select(
+        "UserID", "Week", "action", "AverageWeight", "Average_Weight_Loss", "total_evs", "sessions", "AvgSleepScore"
+    )
+
+
 def full_reload(spark, folder):
     """Rebuild all six tables from the raw feeds alone, ids from 1; final counts and ids."""
     t = _t(spark, folder)
@@ -558,6 +576,15 @@ def enforce_warehouse_rules(spark, folder):
     return maintenance.enforce_rules(scratch_warehouse(spark, folder, "enforce"))
 
 
+def merge_duplicates(spark, folder):
+    """Load the workbooks, then merge members and programmes stored under several spellings; the ids removed."""
+    t = _t(spark, folder)
+    wh = scratch_warehouse(spark, folder, "merge")
+    loads.weigh_workbook_load(wh, t.weigh_sheet_rows)
+    loads.training_workbook_load(wh, t.training_sheet_rows)
+    return merging.merge_duplicates(wh)
+
+
 def restrict_delete_program(spark, folder):
     """Delete programmes unused in weeks 30-40 unless any set still uses them."""
     wh = scratch_warehouse(spark, folder, "restrict")

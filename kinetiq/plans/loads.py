@@ -71,12 +71,13 @@ def new_weigh_facts(ok: DataFrame, stored: DataFrame, seq: str | None = None) ->
 
 def weigh_workbook_load(
     wh: Warehouse, sheet_rows: DataFrame, seq: str | None = None, hook: Hook = None,
-    per_batch: dict[str, DataFrame] | None = None,
+    per_batch: dict[str, DataFrame] | None = None, new_facts: list[DataFrame] | None = None,
 ) -> dict[str, int]:
     """Load weigh-in sheet rows into members, weigh_ins and body_measures.
 
     Returns rows appended per table. With `seq` and a `per_batch` dict, it also
-    fills per_batch[table] with the rows appended by each batch (`seq`, count).
+    fills per_batch[table] with the rows appended by each batch (`seq`, count). The appended facts,
+    which name their sheet rows, are added to `new_facts`.
     """
     clean = prepare.clean_weigh_rows(sheet_rows, keep=_seq_cols(seq)).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [clean]
@@ -108,6 +109,8 @@ def weigh_workbook_load(
         appended["body_measures"] = wh.append("body_measures", measures, sort=["Date", "UserID"])
         _count_batches(per_batch, "body_measures", measures, seq)
         _done(hook, "body_measures")
+        if new_facts is not None:
+            new_facts += [weigh, measures]
         return appended
     finally:
         for df in cached:
@@ -218,8 +221,12 @@ def new_sleep_rows(matched: DataFrame, stored: DataFrame, seq: str | None = None
 def sleep_export_load(
     wh: Warehouse, sleep_exports: DataFrame, profile_exports: DataFrame,
     members: DataFrame | None = None, seq: str | None = None, hook: Hook = None,
+    new_facts: list[DataFrame] | None = None,
 ) -> DataFrame:
-    """Append new sleep windows of matched members; returns the appended rows."""
+    """Append new sleep windows of matched members; returns the appended rows.
+
+    With their export and position in it, these rows are added to `new_facts` as well.
+    """
     members = members if members is not None else wh.table("members")
     validated, _ = sleep_batch(sleep_exports, profile_exports, members, seq)
     # Parsed once: read by the quarantine write and twice by the key check.
@@ -234,6 +241,8 @@ def sleep_export_load(
         new = keys.dense_ids(new, "SleepID", None, before)
         rows = wh.append("sleep_records", new, sort=["CalendarDate", "UserID"])
         _done(hook, "sleep_records")
+        if new_facts is not None:
+            new_facts.append(new)
     finally:
         validated.unpersist()
     return wh.table("sleep_records").where(F.col("SleepID").between(before + 1, before + rows))

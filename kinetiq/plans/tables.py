@@ -220,11 +220,30 @@ class Warehouse:
         self.overwrite(table, parts, self.table(table, parts), sort)
 
     # -- other tables ----------------------------------------------------------------
-    def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table that is derived from others, in place of the one it had before."""
-        df.write.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+    def store(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write a table that is derived from others, in place of the one it had before.
+
+        `by` is a column of few values to partition the table by, for `replace` to use.
+        """
+        if by:
+            df = df.hint("rebalance", by)
+        df.write.mode("overwrite").saveAsTable(f"{self.database}.{name}", partitionBy=by)
         return self.spark.table(f"{self.database}.{name}")
 
+    def replace(self, name: str, by: str, parts: Sequence, rows: DataFrame) -> None:
+        """Make `rows` all that some partitions of a derived table hold; others stay as they are.
+
+        `rows` may read the table itself. Partitions left without rows are dropped.
+        """
+        if not parts:
+            return
+        full, seen = f"{self.database}.{name}", Observation()
+        rows = rows.select(self.spark.table(full).columns).hint("rebalance", by).observe(seen, F.collect_set(by).alias("parts"))
+        with _setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.insertInto(full, overwrite=True)
+        for part in set(parts).difference(seen.get.get("parts") or ()):
+            self.spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({by} = '{part}')")
+
     def stored(self, name: str) -> DataFrame | None:
         """A table that is not one of the six, if it exists."""
         full = f"{self.database}.{name}"
