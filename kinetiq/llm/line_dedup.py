@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetiq.llm.storage import shared_folder
+from kinetiq.llm.storage import shared_folder, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -28,43 +28,54 @@ def line_keys(text: str | Column = "text") -> Column:
 class LineRuns:
     """Document counts of line keys, as sorted runs on several levels.
 
-    Each batch of documents is counted on its own and becomes a run of the lowest level. When a
-    level has ``fanout`` runs, they are merged into one of the next level. Adding a batch so costs
-    as much as the batch is large, and a key is rewritten only once per level. Runs are tables in
-    the shared folder; they stay until that folder is cleared.
+    A new batch of documents is compared with the runs. Keys that none of them has make a run of
+    their own, so that each key is in one run only; of known keys just the counts are kept, as runs
+    of updates. When a level has ``fanout`` runs, they are merged into one of the next level, and a key
+    is rewritten only once per level. Runs are tables in the shared folder; they stay until that
+    folder is cleared.
     """
 
     def __init__(self, spark: SparkSession, *, fanout: int = 4) -> None:
         self.spark = spark
         self.fanout = fanout
         self.levels: list[list[str]] = [[]]
+        self.updates: list[list[str]] = [[]]
 
     def add(self, docs: DataFrame) -> None:
-        """Count in how many of ``docs`` each key occurs and keep that as a new run."""
+        """Count in how many of ``docs`` each key occurs; new keys become a run, known ones update theirs."""
         keys = docs.select(F.explode(F.array_distinct(line_keys())).alias("k")).where("k is not null")
-        self._write(keys.select("k.h1", "k.h2", F.lit(1).cast("long").alias("n")), 0)
+        counted = keys.groupBy("k.h1", "k.h2").agg(F.count("*").alias("n"))
+        if not any(self.levels):
+            self._write(counted, self.levels)
+            return
+        counted, known = stored(counted, "lines-of-batch"), self._read(self.levels)
+        again = counted.join(known, ["h1", "h2"], "left_semi")
+        self._write(again, self.updates)
+        self._write(counted.join(known, ["h1", "h2"], "left_anti"), self.levels)
 
     def counts(self) -> DataFrame:
         """All keys with the number of documents that have them, over all runs."""
-        runs = [self.spark.read.schema(_RUN).parquet(path) for level in self.levels for path in level]
-        if not runs:
-            return self.spark.createDataFrame([], _RUN)
-        return reduce(DataFrame.unionByName, runs).groupBy("h1", "h2").agg(F.sum("n").alias("n"))
+        return self._read(self.levels).unionByName(self._read(self.updates)).groupBy("h1", "h2").agg(F.sum("n").alias("n"))
 
     def unseen_lines(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``line`` (from 0) and hashes of the lines of ``docs`` that no run has yet."""
         lines = docs.select("doc_id", F.posexplode(line_keys()).alias("line", "k")).where("k is not null").select("doc_id", "line", "k.*")
-        return lines.join(self.counts(), ["h1", "h2"], "left_anti")
+        return lines.join(self._read(self.levels), ["h1", "h2"], "left_anti")
 
-    def _write(self, rows: DataFrame, level: int) -> None:
+    def _read(self, levels: list[list[str]]) -> DataFrame:
+        paths = [path for level in levels for path in level]
+        return self.spark.read.schema(_RUN).parquet(*paths) if paths else self.spark.createDataFrame([], _RUN)
+
+    def _write(self, rows: DataFrame, levels: list[list[str]], level: int = 0) -> None:
         path = shared_folder(self.spark, f"lines-{level}")
-        rows.groupBy("h1", "h2").agg(F.sum("n").alias("n")).sortWithinPartitions("h1", "h2").write.parquet(path)
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(path)
-        if len(self.levels[level]) >= self.fanout:
-            full, self.levels[level] = self.levels[level], []
-            self._write(self.spark.read.schema(_RUN).parquet(*full), level + 1)
+        rows.sortWithinPartitions("h1", "h2").write.parquet(path)
+        if level == len(levels):
+            levels.append([])
+        levels[level].append(path)
+        if len(levels[level]) >= self.fanout:
+            full, levels[level] = levels[level], []
+            merged = self.spark.read.schema(_RUN).parquet(*full).groupBy("h1", "h2").agg(F.sum("n").alias("n"))
+            self._write(merged, levels, level + 1)
 
 
 def without_common_lines(docs: DataFrame, runs: LineRuns, *, min_docs: int = 10) -> DataFrame:

@@ -63,7 +63,7 @@ def mixed_sources(
     ``branch_budgets`` over the tree that the columns ``levels`` span; nulls there are a value of
     their own. A leaf gives all its documents as often as its budget holds them, and then those
     first in an order that ``seed`` and the epoch shuffle, as long as their tokens fit. All columns
-    stay, and ``epoch`` from 0 and ``n_tokens`` are added. Equal rows are taken as one after the
+    stay, and ``epoch`` from 0 and ``n_tokens`` are added, in place of columns of these names. Equal rows are taken as one after the
     other. Null texts count as empty. ``tokens`` gives each document's tokens; without it they are
     estimated from its bytes, which favours some languages over others. Weights must be positive; an empty table gives no rows.
 
@@ -71,11 +71,13 @@ def mixed_sources(
     its budget ends is sorted.
     """
     keys = [f"_{x}" for x in levels]
-    rows = docs.withColumn("n_tokens", estimated_tokens() if tokens is None else tokens)
-    rows = rows.withColumns({key: F.coalesce(F.col(x).cast("string"), F.lit("")) for key, x in zip(keys, levels, strict=True)})
+    rows = docs.withColumn("n_tokens", estimated_tokens() if tokens is None else tokens).drop("epoch")
+    columns = [c for c in rows.columns if c.lower() != "n_tokens"]
+    # marked, so that null is a value apart from the empty one
+    rows = rows.withColumns({key: F.coalesce(F.concat(F.lit("="), F.col(x).cast("string")), F.lit("")) for key, x in zip(keys, levels, strict=True)})
     leaves = stored(rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_docs")), "leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    given = {f"_{level}": values for level, values in weights.items()}
+    given = {f"_{level}": {f"={value}": weight for value, weight in values.items()} for level, values in weights.items()}
     plan = branch_budgets(leaves, keys, given, total * budget_share, max_epochs)
     plan = stored(plan, "budgets").select(
         *keys,
@@ -98,4 +100,4 @@ def mixed_sources(
     last = rows.where(cut).withColumn("_in", (F.col("_start") + F.sum("n_tokens").over(order) <= F.col("_rest")).cast("int"))
     others = rows.where(~cut).withColumn("_in", (F.col("_end") <= F.col("_rest")).cast("int"))
     taken = others.unionByName(last).withColumn("_times", F.col("_epochs") + F.col("_in")).where("_times > 0")
-    return taken.select(*docs.columns, "n_tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_times") - 1)).alias("epoch"))
+    return taken.select(*columns, "n_tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_times") - 1)).alias("epoch"))

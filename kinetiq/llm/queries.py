@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,8 @@ def mixed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
     Within a domain, languages and sources keep their proportions. The budget is a fifth above
     the tokens there are, so that the smaller domain is repeated before the other is thinned out.
-    Tokens are those of ``tokenized``, counted once and stored with the documents.
+    Tokens are those of ``tokenized``, counted once and stored with the documents. ``domain``,
+    ``epoch`` and ``n_tokens`` are added, in place of columns of these names.
     """
     counted = stored(with_token_counts(docs, _tokenizer(tokenizer_dir), "_counted"), "counted-documents")
     domain = F.when(F.col("source") == WEB_SOURCE, "web").otherwise("curated")
@@ -63,6 +65,13 @@ def mixed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return mixed.drop("_counted")
 
 
+def repeated_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``mixed_documents`` with no other columns than those of ``docs``, whatever their names."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in ("domain", "epoch", "n_tokens")}
+    mixed = mixed_documents(docs.withColumnsRenamed(own), tokenizer_dir)
+    return mixed.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def weighted_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to train on, and how often, for the target weights."""
     return mixed_documents(_table(spark, folder, "documents")).select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
@@ -105,9 +114,10 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The table's files arrive in up to ``LINE_BATCHES`` batches.
     """
-    files = sorted(_table(spark, folder, "documents").inputFiles())
+    documents = _table(spark, folder, "documents")
+    files = sorted(map(unquote, documents.inputFiles()))  # listed as urls, read as paths
     batches = [files[i::LINE_BATCHES] for i in range(min(LINE_BATCHES, len(files)))]
-    return common_lines_digest([spark.read.parquet(*batch) for batch in batches])
+    return common_lines_digest([spark.read.schema(documents.schema).parquet(*batch) for batch in batches] or [documents])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

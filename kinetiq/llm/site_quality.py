@@ -73,7 +73,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, levels: Sequence[str], *, f
         judged = model.transform(measured).withColumn("text_quality", F.greatest(F.lit(0.01), F.least(F.lit(0.99), chance)))
     else:
         judged = measured.withColumn("text_quality", F.lit(0.5))
-    judged = judged.withColumns({key: F.coalesce(F.col(x).cast("string"), F.lit("")) for key, x in zip(keys, levels, strict=True)})
+    judged = judged.withColumns({key: F.coalesce(F.concat(F.lit("="), F.col(x).cast("string")), F.lit("")) for key, x in zip(keys, levels, strict=True)})
     judged = judged.select("doc_id", *levels, *keys, "text_quality")
 
     sums = stored(judged.groupBy(*keys).agg(F.sum("text_quality").alias("good"), F.count("*").alias("n")), "sites")

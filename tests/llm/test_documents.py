@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kinetiq.llm.components import connected_components
@@ -16,7 +17,7 @@ from kinetiq.llm.decontamination import contamination, without_contaminated, wit
 from kinetiq.llm.line_dedup import LineRuns, common_lines_digest
 from kinetiq.llm.mixing import branch_budgets, mixed_sources
 from kinetiq.llm.near_duplicates import near_duplicates, without_near_duplicates
-from kinetiq.llm.queries import mixed_documents
+from kinetiq.llm.queries import mixed_documents, repeated_documents, shared_lines
 from kinetiq.llm.site_quality import site_quality
 from kinetiq.llm.storage import shared_folder
 from kinetiq.llm.token_files import encoded_digest, pack, unpack
@@ -131,6 +132,8 @@ def test_line_runs_are_compacted_and_tell_new_lines(spark):
         runs.add(docs(spark, [f"line {i}", "again"]))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert sorted(r.n for r in runs.counts().collect()) == [1, 1, 1, 1, 1, 5]
+    kept = spark.read.parquet(*(path for level in runs.levels for path in level))
+    assert kept.count() == kept.select("h1", "h2").distinct().count() == 6  # known keys make no new run
     assert [(r.doc_id, r.line) for r in runs.unseen_lines(docs(spark, ["line 1\nnew", "again"])).select("doc_id", "line").collect()] == [(0, 1)]
 
 
@@ -185,6 +188,24 @@ def test_mixed_sources_repeat_and_thin_out(spark):
     assert mixed_sources(table.limit(0), ["source"], {}).count() == 0
 
 
+def test_mixing_keeps_clashing_columns_and_tells_null_from_empty(spark):
+    table = docs(spark, [words(20) for _ in range(40)]).withColumns({"epoch": F.lit("own"), "N_Tokens": F.col("doc_id"), "domain": F.lit(None).cast("string")})
+    kept = repeated_documents(table)
+    assert kept.columns == table.columns
+    assert all((r.epoch, r.N_Tokens, r.domain) == ("own", r.doc_id, None) for r in kept.collect())
+    split = table.withColumn("source", F.when(F.col("doc_id") % 2 == 0, ""))
+    taken = Counter(r.source for r in mixed_sources(split, ["source"], {"source": {"": 3}}, budget_share=0.5, tokens=F.lit(1)).collect())
+    assert taken[""] > 0 and taken[None] > 0 and taken[""] != taken[None]
+
+
+def test_shared_lines_of_a_folder_with_a_blank_in_its_name(spark, tmp_path):
+    folder = tmp_path / "two words 100%"
+    docs(spark, ["a\nb"] * 12 + ["c"]).repartition(3).write.parquet(f"{folder}/documents.parquet")
+    assert sorted(r.n_dropped for r in shared_lines(spark, str(folder)).collect()) == [0] + [2] * 12
+    docs(spark, ["a"]).limit(0).write.parquet(f"{folder}/none/documents.parquet")
+    assert shared_lines(spark, f"{folder}/none").count() == 0
+
+
 def test_mixed_documents_count_the_tokenizers_tokens(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["the house is on the hill", "la montaña está allí, señor", "x9$ q7# 日本", "", None, words(50)]
