@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinetiq.llm.decontamination import without_contaminated
 from kinetiq.llm.near_duplicates import without_near_duplicates
-from kinetiq.llm.queries import mixed_documents, tokenized
+from kinetiq.llm.queries import repeated_documents, tokenized
 from kinetiq.llm.storage import stored
 from kinetiq.llm.toxicity import without_toxic
 
@@ -31,7 +31,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weights of their sources ask for."""
-    return mixed_documents(docs).select(docs.columns)
+    return repeated_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
