@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ def dense_ids(df: DataFrame, id_col: str, order: list | None, start: int) -> Dat
     rows are checkpointed so that partition contents cannot change on
     recomputation, and each row's id is its partition's offset plus its
     position. Only one count per partition reaches the driver, and no window
-    runs over all rows in one task.
+    runs over all rows in one task. The offsets are part of the expression, not
+    a table to join, so that Spark still knows how small the result is.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -54,19 +57,11 @@ def dense_ids(df: DataFrame, id_col: str, order: list | None, start: int) -> Dat
         df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _POS_BITS)
-    counts = sorted(ranged.groupBy(part.alias("_p")).count().collect())
-    offsets, acc = [], 0
-    for row in counts:
-        offsets.append((int(row["_p"]), acc))
-        acc += int(row["count"])
-    off = spark.createDataFrame(offsets, "_p long, _off long")
+    counts = {int(row["_p"]): int(row["count"]) for row in ranged.groupBy(part.alias("_p")).count().collect()}
+    offsets = list(accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=start))
+    first = F.get(F.expr(f"array({', '.join(f'{n}L' for n in offsets)})"), part.cast("int"))
     pos = F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)
-    return (
-        ranged.withColumn("_p", part)
-        .join(F.broadcast(off), "_p")
-        .withColumn(id_col, F.lit(start) + F.col("_off") + pos + 1)
-        .drop("_p", "_off", "_mid")
-    )
+    return ranged.withColumn(id_col, first + pos + 1).drop("_mid")
 
 
 def first_non_null(c: Column, order: Column) -> Column:
@@ -157,6 +152,16 @@ def _broadcast_rows(spark: SparkSession, n_keys: int) -> int:
     return max(0, size) // (_KEY_ROW_BYTES * n_keys)
 
 
+def lookup(df: DataFrame) -> DataFrame:
+    """`df` as the side of a join that others are looked up in: broadcast if it is small, else merged.
+
+    Spark judges a table by its compressed files, so that it may take millions of parsed rows for the
+    smaller side, and collect those in the driver. The rows of `df` are counted instead.
+    """
+    few = df.count() <= _broadcast_rows(df.sparkSession, len(df.columns))
+    return F.broadcast(df) if few else df.hint("merge")
+
+
 def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key: str | None = None) -> DataFrame:
     """Batch rows whose key has no stored row, NULL equal to NULL (a left anti join).
 

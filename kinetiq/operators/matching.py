@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinetiq.functions import as_decimal, full_name, name_key
 from kinetiq.operators.body import body_fat_expr
-from kinetiq.operators.keys import stored_member_names
+from kinetiq.operators.keys import lookup, stored_member_names
 
 CONFIRMED = r"enhanced|auto"
 
@@ -38,7 +38,7 @@ def resolve_training_rows(sets: DataFrame, members: DataFrame, programs: DataFra
     """Exploded sets (carrying FirstName/LastName) with every matching member and programme id."""
     rows = sets.withColumn("name", full_name(F.col("FirstName"), F.col("LastName")))
     progs = programs.select("TrainingProgramID", F.col("TrainingProgramName").alias("Training_Program"))
-    return rows.join(stored_member_names(members), "name").join(progs, "Training_Program")
+    return rows.join(lookup(stored_member_names(members)), "name").join(lookup(progs), "Training_Program")
 
 
 def confirmed_sleep(entries: DataFrame) -> DataFrame:
