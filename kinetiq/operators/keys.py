@@ -171,8 +171,9 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key:
     all other partitions where `stored` has its `week_start`, and row groups by
     their statistics. When the keys are few enough to broadcast (checked against the
     session's broadcast threshold), the stored keys are also cut down to them
-    map-side, so a small load never shuffles the history. Otherwise the stored
-    keys are de-duplicated map-side and anti-joined as they are.
+    map-side and broadcast, so a small load shuffles neither the history nor itself.
+    Otherwise the stored keys are de-duplicated map-side and merged with the batch,
+    as their compressed files say little about how many they are.
     """
     spark = batch.sparkSession
     wanted = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
@@ -187,11 +188,13 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key:
     if range_key and info["lo"] is not None:
         c = F.col(f"_s_{range_key}")
         existing = existing.filter(c.between(info["lo"], info["hi"]) | c.isNull())
-    if info["n"] <= _broadcast_rows(spark, len(keys)):
+    few = info["n"] <= _broadcast_rows(spark, len(keys))
+    if few:
         cut = [F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys]
         existing = existing.join(F.broadcast(wanted), cut, "left_semi")
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    return batch.join(existing.distinct(), cond, "left_anti")
+    existing = existing.distinct()
+    return batch.join(F.broadcast(existing) if few else existing.hint("merge"), cond, "left_anti")
 
 
 def first_arrivals(batch: DataFrame, keys: list[str], seq: str | None) -> DataFrame:

@@ -43,3 +43,11 @@ def test_sets_are_not_collected_to_find_their_members(spark, small_file, members
 
 def test_ids_go_on_from_the_start_without_gaps(members):
     assert [r[0] for r in members.select("UserID").orderBy("LastName").collect()] == list(range(6, 306))
+
+
+def test_many_stored_keys_are_not_collected(spark, small_file):
+    stored = small_file(spark.range(300_000).select(F.col("id").alias("UserID")))
+    batch = spark.range(1_000, 400_000).select(F.col("id").alias("UserID"))
+    new = keys.not_stored(batch, stored, ["UserID"])
+    assert "SortMergeJoin" in plan_text(new) and "BroadcastHashJoin" not in plan_text(new)
+    assert new.count() == 100_000
