@@ -51,3 +51,17 @@ def test_many_stored_keys_are_not_collected(spark, small_file):
     new = keys.not_stored(batch, stored, ["UserID"])
     assert "SortMergeJoin" in plan_text(new) and "BroadcastHashJoin" not in plan_text(new)
     assert new.count() == 100_000
+
+
+def test_sheet_rows_and_nights_are_not_collected_to_find_their_members(spark, small_file, members):
+    rows = spark.range(20_000).select(
+        "id", F.lit("Ann").alias("FirstName"), (F.col("id") % 400).cast("string").alias("LastName"),
+        *[F.lit(50.0).alias(c) for c in ("Weight", "Waist", "Arm", "Neck", "Chest", "Height")], F.lit(1).alias("Week"),
+        F.current_date().alias("Date"), F.lit("f").alias("_file"), F.lit(0).alias("_sheet_idx"), F.lit(0).alias("_row"))
+    many = members.unionByName(members.withColumn("LastName", F.lit(None).cast("string"))).crossJoin(spark.range(40)).drop("id")
+    facts = matching.split_body_facts(small_file(rows), many)
+    profiles = spark.range(400).select(F.col("id").alias("export_id"), F.lit("ann").alias("firstName"), F.col("id").cast("string").alias("lastName"))
+    nights = matching.match_sleep_members(small_file(rows.select((F.col("id") % 400).alias("export_id"))), profiles, many)
+    for found in (facts, nights):
+        assert "BuildRight" in plan_text(found) and "BuildLeft" not in plan_text(found)
+        assert found.count() == 15_000 * 40
