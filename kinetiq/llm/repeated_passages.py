@@ -47,6 +47,40 @@ def lowest_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _shared_runs(texts: Sequence[bytes], group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The parts of texts whose strings of ``length`` bytes may occur again in the same group.
+
+    Returns the text and offset of each part, and the part. Strings are told apart by a hash, so a
+    part may hold some that are not repeated, but no repeated string is left out.
+    """
+    joined = b"".join(texts)
+    data, sizes = np.frombuffer(joined, np.uint8), np.array([len(text) for text in texts])
+    starts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    size = 1 << length.bit_length() - 1
+    value = np.empty(len(data) - length + 1, np.uint64)
+    for at in range(0, len(value), 1 << 17):
+        x, power, done = _HASHES[data[at : at + (1 << 17) + length - 1]], _STEP, 1
+        while done < size:
+            x, power, done = x[:-done] * np.uint64(power) + x[done:], power * power % 2**64, done * 2
+        rest = length - size  # two overlapping halves cover the string
+        x = (x[: len(x) - rest] ^ (x[: len(x) - rest] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + x[rest:]
+        value[at : at + (1 << 17)] = x
+    place = np.flatnonzero(text[: len(value)] == text[length - 1 :])
+    value = (value[place] + group[text[place]].astype(np.uint64) * np.uint64(0x94D049BB133111EB)) * np.uint64(_STEP)
+    # most strings that come once are alone in a table of counts, which saves sorting them
+    slot = (value >> np.uint64(64 - (4 * len(value)).bit_length())).astype(np.int64)
+    several = np.bincount(slot)[slot] > 1
+    place, value = place[several], value[several]
+    order = np.argsort(value)
+    same = np.diff(value[order]) == 0
+    again = np.zeros(len(place), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    place = place[again]
+    new = np.append(True, (np.diff(place) != 1) | (np.diff(text[place]) != 0))[: len(place)]
+    first, last = place[new], place[np.append(new[1:], True)[: len(place)]]
+    return text[first], first - starts[text[first]], [joined[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+
+
 def _cut(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one value: the value, text, first byte and number of strings of each."""
     value = lowest_hashes(data, length)
@@ -282,13 +316,18 @@ def _merged(shards: list[np.ndarray], blobs: list[bytes], length: int) -> Iterat
     if not len(merged):
         return
     texts = list(known)
-    text, offset, interval = _in_parts([texts[i] for i in merged.tolist()], [shard_of[i] for i in merged.tolist()], group_of[merged], length)
-    first = np.flatnonzero(np.diff(interval, prepend=-1))
-    lowest = np.minimum.reduceat(smallest[merged[text]], first)
     sizes = np.array([len(texts[i]) - length + 1 for i in merged.tolist()])
     base = np.cumsum(sizes) - sizes
-    by_string = np.empty(sizes.sum(), np.int64)
-    by_string[base[text] + offset] = np.repeat(lowest, np.diff(first, append=len(interval)))
+    by_string = np.repeat(smallest[merged], sizes)
+    of, at, runs = _shared_runs([texts[i] for i in merged.tolist()], group_of[merged], length)
+    if runs:
+        of = merged[of]
+        text, offset, interval = _in_parts(runs, np.array(shard_of)[of].tolist(), group_of[of], length)
+        first = np.flatnonzero(np.diff(interval, prepend=-1))
+        lowest = np.minimum.reduceat(smallest[of[text]], first)
+        begin = np.zeros(len(known), np.int64)
+        begin[merged] = base
+        by_string[begin[of[text]] + at[text] + offset] = np.repeat(lowest, np.diff(first, append=len(interval)))
 
     place = np.full(len(known), -1)
     place[merged] = np.arange(len(merged))

@@ -77,3 +77,10 @@ def test_groups_are_merged_in_parts(monkeypatch):
     for (_, string), i in zip(strings, interval.tolist(), strict=True):
         assert by_interval.setdefault(i, string) == string
     assert all(len({i for s, i in zip(strings, interval.tolist(), strict=True) if s == one}) == 1 for one in set(strings))
+
+
+def test_only_strings_that_come_again_are_merged():
+    shared, alone = letters(70).encode(), [letters(300).encode() for _ in range(4)]
+    texts = [alone[0] + shared, shared + alone[1], alone[2], alone[3] + shared, alone[2]]
+    text, offset, runs = repeated_passages._shared_runs(texts, np.array([1, 1, 1, 2, 3]), 50)
+    assert [(t, o, run) for t, o, run in zip(text.tolist(), offset.tolist(), runs, strict=True)] == [(0, 300, shared), (1, 0, shared)]
