@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +12,6 @@ from kinetiq.llm.storage import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Tokens of one url that may be combined to rules.
-TELLING = 10
-_BLOCKED = "is blocked"  # holds a blank, as no token does
 
 
 def url_parts(url: str = "url") -> tuple[Column, Column]:
@@ -43,36 +40,60 @@ def given_rule(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def telling_tokens(labelled: DataFrame, least: int) -> DataFrame:
-    """Each row's tokens that speak for a blocked url, at most ``TELLING`` of them.
+    """Each row's tokens that speak for a blocked url, in order of the alphabet.
 
-    Those are in ``least`` rows or more, and more often blocked than all rows are. A row keeps the
-    ones that are blocked most often. This bounds the combinations that a long url can add.
+    Those are in ``least`` rows or more, and more often blocked than all rows are.
     """
     words = labelled.withColumn("_row", F.monotonically_increasing_id()).select("_row", "blocked", F.explode("tokens").alias("token"))
     usual = labelled.agg(F.avg(F.col("blocked").cast("double"))).first()[0] or 0.0
     share = words.groupBy("token").agg(F.count("*").alias("n"), F.avg(F.col("blocked").cast("double")).alias("share"))
-    kept = words.join(share.where((F.col("n") >= least) & (F.col("share") > usual)).drop("n"), "token")
-    best = F.slice(F.sort_array(F.collect_list(F.struct("share", "token")), asc=False), 1, TELLING)
-    return kept.groupBy("_row", "blocked").agg(best["token"].alias("tokens")).drop("_row")
+    kept = words.join(share.where((F.col("n") >= least) & (F.col("share") > usual)).select("token"), "token")
+    return kept.groupBy("_row", "blocked").agg(F.array_sort(F.collect_list("token")).alias("tokens")).drop("_row")
+
+
+def frequent_combinations(baskets: DataFrame, least: int) -> DataFrame:
+    """Combinations of ``tokens`` in at least ``least`` baskets, with ``n`` and ``confidence``, the share blocked.
+
+    They grow by one token at a time. One that is in as many baskets as a smaller one that it holds
+    is in the very same baskets and says nothing new, and neither does any that holds it. The same
+    goes for one that holds a combination of which all are blocked. So long urls that occur often
+    end after pairs of their tokens, and no token has to be left out.
+    """
+    baskets = stored(baskets.groupBy("tokens").agg(F.count("*").alias("rows"), F.count_if("blocked").alias("bad")), "telling-tokens")
+    growing = baskets.select("*", F.explode("tokens").alias("last")).withColumn("combination", F.array("last"))
+    found, smaller = [], None
+    while True:
+        counts = growing.groupBy("combination").agg(F.sum("rows").alias("n"), (F.sum("bad") / F.sum("rows")).alias("confidence"))
+        counts = counts.where(F.col("n") >= least)
+        if smaller is not None:
+            without = F.transform("combination", lambda token: F.array_remove("combination", token))
+            parts = counts.select("combination", "n", F.explode(without).alias("part")).join(smaller, "part")
+            new = parts.where("n < part_n").groupBy("combination").count().where(F.col("count") == F.size("combination"))
+            counts = counts.join(new.select("combination"), "combination", "left_semi")
+        counts = stored(counts, "token-combinations")
+        found.append(counts)
+        smaller = counts.where("confidence < 1").select(F.col("combination").alias("part"), F.col("n").alias("part_n"))
+        if smaller.isEmpty():
+            return reduce(DataFrame.unionByName, found).withColumnRenamed("combination", "tokens")
+        growing = growing.join(smaller.select(F.col("part").alias("combination")), "combination", "left_semi")
+        growing = growing.withColumn("last", F.explode(F.filter("tokens", lambda token: token > F.col("last"))))
+        growing = growing.withColumn("combination", F.array_append("combination", F.col("last")))
 
 
 def mined_rules(labelled: DataFrame, *, min_support: float = 0.001, min_count: int = 10, min_confidence: float = 0.9) -> DataFrame:
     """Combinations of tokens that mark blocked urls.
 
     ``labelled`` has ``tokens``, an array without repeats, and ``blocked``; rows with a null there
-    don't count. FP-growth finds combinations of ``telling_tokens`` in at least ``min_support`` of
+    don't count. Combinations of ``telling_tokens`` count that are in at least ``min_support`` of
     the rows and in ``min_count`` of them; those stay of which at least ``min_confidence`` are
     blocked. Returns ``anchor``, the rarest token of each, ``tokens`` and ``confidence``. A
     combination that holds a smaller one of as much confidence is left out.
     """
     known = labelled.where("tokens is not null and blocked is not null").select("tokens", "blocked")
     least = max(min_count, int(min_support * known.count()))
-    baskets = stored(telling_tokens(known, least), "telling-tokens")
-    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED))).otherwise(F.col("tokens"))
-    support = min(1.0, least / max(baskets.count(), 1))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets.select(items.alias("items")))
-    rules = model.associationRules.where(F.array_contains("consequent", _BLOCKED)).select(F.array_sort("antecedent").alias("tokens"), "confidence")
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    frequent = frequent_combinations(telling_tokens(known, least), least)
+    rules = frequent.where(F.col("confidence") >= min_confidence).select("tokens", "confidence")
+    single = frequent.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), F.col("n").alias("freq"))
     rare = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(single, "token")
     rules = rare.groupBy("tokens").agg(F.max("confidence").alias("confidence"), F.min_by("token", F.struct("freq", "token")).alias("anchor"))
     rules = stored(rules, "url-rules")

@@ -26,6 +26,15 @@ def test_long_urls_end_in_seconds(spark):
     assert mined_rules(labelled(spark, [long] * 9, [True] * 9)).count() == 0  # too few to learn from
 
 
+def test_words_of_a_url_count_however_many_speak_louder(spark):
+    louder = "-".join(f"word{chr(97 + i)}" for i in range(12))
+    kinds = [(f"{louder}-left-right", True, 20), (louder, False, 5), ("left", False, 15), ("right", False, 15)]
+    urls, blocked = zip(*((f"://{path}", bad) for path, bad, n in kinds for _ in range(n)), strict=True)
+    rules = {tuple(r["tokens"]): r["confidence"] for r in mined_rules(labelled(spark, urls, blocked)).collect()}
+    assert rules["left", "right"] == 1
+    assert set(map(len, rules)) == {2}  # what holds a sure pair says nothing new
+
+
 def test_mined_rules_hold_on_urls_held_back(spark):
     rng = np.random.default_rng(4)
     topics = ["pets", "casino", "news", "bets", "garden", "films"]
