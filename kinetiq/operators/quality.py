@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinetiq.functions import as_decimal, strip_ws
 from kinetiq.operators.body import body_fat_expr
+from kinetiq.operators.keys import lookup
 from kinetiq.operators.prepare import rep_number, rep_pieces
 from kinetiq.schemas import WAREHOUSE
 
@@ -204,17 +205,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """`key_value` and `occurrences` of ids that are NULL or occur more than once.
+
+    Ids are first counted in blocks of 64 neighbours, with a bit for each id that occurs: none
+    repeats if a block has as many rows as bits. As ids lie close together, this takes a fraction
+    of the memory of a count for each. Only ids of the other blocks are then counted one by one.
+    """
+    ids = rows.select(F.col(key).alias("key_value"), F.shiftright(key, 6).alias("_block"))
+    bit = F.expr("shiftleft(1L, cast(key_value & 63 AS int))")
+    blocks = ids.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.bit_or(bit).alias("_bits"))
+    unsure = blocks.filter(F.col("_block").isNull() | (F.col("_n") > F.bit_count("_bits"))).select(F.col("_block").alias("_unsure"))
+    counted = ids.join(lookup(unsure), F.col("_block").eqNullSafe(F.col("_unsure")), "left_semi")
+    counts = counted.groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.filter((F.col("occurrences") > 1) | F.col("key_value").isNull())
+
+
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Primary key values that are NULL or occur more than once, per table."""
-    frames = []
-    for table, (_, key) in WAREHOUSE.items():
-        counts = tables[table].groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("occurrences"))
-        frames.append(
-            counts.filter((F.col("occurrences") > 1) | F.col("key_value").isNull()).select(
-                F.lit(table).alias("table_name"), "key_value", "occurrences"
-            )
-        )
-    return _union(frames)
+    return _union([
+        repeated_ids(tables[table], key).select(F.lit(table).alias("table_name"), "key_value", "occurrences")
+        for table, (_, key) in WAREHOUSE.items()
+    ])
 
 
 def _row_hash(cols: list[str]) -> Column:

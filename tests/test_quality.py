@@ -49,3 +49,11 @@ def test_audit_lists_every_rule(spark, odd):
     counts = {k: n for k, n in audit.groupBy("kind").count().collect()}
     assert counts == {"not_null": 12, "check": 24, "primary_key": 6, "foreign_key": 5}
     assert audit.filter(F.col("violations") < 0).count() == 0
+
+
+def test_repeated_ids_are_counted_one_by_one_only_beside_others(spark):
+    ids = [*range(-70, 200), 5, 5, -64, 2**62, 2**62 + 64, None, None]
+    rows = spark.createDataFrame([(i,) for i in ids], "WeighInID bigint")
+    found = quality.repeated_ids(rows, "WeighInID")
+    assert {tuple(r) for r in found.collect()} == {(5, 3), (-64, 2), (None, 2)}
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
