@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinetiq.operators import prepare, quality
 from kinetiq.plans import jobs
-from kinetiq.schemas import TRAINING_SHEET_ROWS, WEIGH_SHEET_ROWS
+from kinetiq.schemas import TRAINING_SHEET_ROWS, WAREHOUSE, WEIGH_SHEET_ROWS
 
 T0 = dt.datetime(2026, 1, 1)
 D = dt.date(2025, 9, 15)
@@ -57,3 +57,12 @@ def test_repeated_ids_are_counted_one_by_one_only_beside_others(spark):
     found = quality.repeated_ids(rows, "WeighInID")
     assert {tuple(r) for r in found.collect()} == {(5, 3), (-64, 2), (None, 2)}
     assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_audit_counts_repeated_and_missing_ids(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, (schema, _) in WAREHOUSE.items()}
+    weigh_ins = spark.range(0, 300).select((F.col("id") % 299).alias("WeighInID"), F.when(F.col("id") > 0, F.lit(1)).alias("UserID"))
+    tables["weigh_ins"] = spark.createDataFrame([], WAREHOUSE["weigh_ins"][0]).unionByName(weigh_ins, allowMissingColumns=True)
+    counts = {(r["table_name"], r["rule"]): r["violations"] for r in quality.constraint_audit(tables).collect()}
+    assert counts["weigh_ins", "primary key"] == 2 and counts["members", "primary key"] == 0
+    assert counts["weigh_ins", "UserID references members"] == 299
