@@ -296,17 +296,20 @@ def broken_rules(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     """Every row of a table with `reasons`, the sorted names of the declared rules it breaks.
 
     Covers the rules of constraint_audit: required columns, ranges and lists, the primary key
-    (NULL or repeated) and references to parents, which are looked up in `tables`.
+    (NULL or repeated) and references to parents in `tables`. Rows are looked up in the repeated ids
+    and the missing parents, which are few, so that the table itself is not shuffled.
     """
     key = WAREHOUSE[table][1]
     rows = tables[table]
-    repeated = rows.groupBy(F.col(key).alias("_repeated")).count().filter("count > 1").drop("count")
-    rows = rows.join(repeated, F.col(key) == F.col("_repeated"), "left")
+    repeated = repeated_ids(rows, key).filter("key_value IS NOT NULL").select(F.col("key_value").alias("_repeated"))
+    rows = rows.join(lookup(repeated), F.col(key) == F.col("_repeated"), "left")
     broken = {"primary key": [F.col(key).isNull() | F.col("_repeated").isNotNull()]}
     for i, (_, col, parent) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == table):
-        parents = tables[parent].select(F.col(WAREHOUSE[parent][1]).alias(f"_parent{i}")).distinct()
-        rows = rows.join(parents, F.col(col) == F.col(f"_parent{i}"), "left")
-        broken[f"{col} references {parent}"] = [F.col(col).isNotNull() & F.col(f"_parent{i}").isNull()]
+        parents = tables[parent].select(F.col(WAREHOUSE[parent][1]).alias(f"_missing{i}"))
+        named = tables[table].select(F.col(col).alias(f"_missing{i}")).dropna().distinct()
+        missing = lookup(named.join(parents, f"_missing{i}", "left_anti"))
+        rows = rows.join(missing, F.col(col) == F.col(f"_missing{i}"), "left")
+        broken[f"{col} references {parent}"] = [F.col(f"_missing{i}").isNotNull()]
     for owner, _, name, bad in _not_null_items(tables) + _check_items():
         if owner == table:
             broken.setdefault(name, []).append(bad)

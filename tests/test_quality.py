@@ -66,3 +66,20 @@ def test_audit_counts_repeated_and_missing_ids(spark):
     counts = {(r["table_name"], r["rule"]): r["violations"] for r in quality.constraint_audit(tables).collect()}
     assert counts["weigh_ins", "primary key"] == 2 and counts["members", "primary key"] == 0
     assert counts["weigh_ins", "UserID references members"] == 299
+
+
+def test_rows_stay_where_they_are_when_rules_are_checked(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, (schema, _) in WAREHOUSE.items()}
+    tables["members"] = spark.range(5000).select(F.col("id").alias("UserID"))
+    tables["weigh_ins"] = spark.range(0, 6000, 1, 3).select(
+        F.when(F.col("id") == 7, 8).otherwise(F.col("id")).alias("WeighInID"), (F.col("id") % 5001).alias("UserID"),
+        F.lit(D).alias("Date"), F.lit(70).alias("WeighIn"), F.lit(1).alias("Week"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        judged = quality.broken_rules(tables, "weigh_ins").withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r["part"] for r in judged} == {0, 1, 2} and len(judged) == 6000
+    assert sorted((r["WeighInID"], *r["reasons"]) for r in judged if r["reasons"]) == [
+        (8, "primary key"), (8, "primary key"), (5000, "UserID references members")]
