@@ -84,8 +84,8 @@ def sleep_export_upsert(
     Returns one row per night of the batch: the entry that won and what became of it.
     """
     members = members if members is not None else wh.table("members")
-    validated, _ = loads.sleep_batch(sleep_exports, profile_exports, members, seq="received_at")
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)  # parsed once for both uses
+    # parsed once for both uses
+    validated = loads.validated_sleep_entries(sleep_exports, seq="received_at").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loads.quarantine_sleep_entries(wh, validated)
         matched = matching.match_sleep_members(quality.valid(validated), exports.read_profiles(profile_exports), members)
