@@ -1,9 +1,11 @@
-"""What a micro-batch of landed files costs: people matched once, few tasks to list files."""
+"""What a micro-batch of landed files costs: files decoded once, people matched once, few tasks to list files."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from kinetiq.operators import matching
 from kinetiq.plans import loads
 from kinetiq.plans.tables import Warehouse
@@ -11,6 +13,15 @@ from kinetiq.schemas import MEMBERS, PROFILE_EXPORTS, SLEEP_EXPORTS
 from kinetiq.streaming import ingest
 
 
+@pytest.mark.parametrize("columns", [ingest.WEIGH_COLUMNS, ingest.TRAINING_COLUMNS])
+def test_decoded_rows_are_kept_while_a_load_reads_them(spark, tmp_path, columns):
+    batch = spark.createDataFrame([], ingest.BINARY_FILE)
+    with ingest.workbook_rows(batch, str(tmp_path), columns) as rows:
+        assert rows.storageLevel.useMemory and rows.storageLevel.useDisk
+        assert rows.count() == 0
+    assert not rows.storageLevel.useMemory
+
+
 def test_a_sleep_load_matches_people_once(spark, tmp_path, monkeypatch):
     calls = []
     match = matching.match_sleep_members
