@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +56,18 @@ def dense_ids(df: DataFrame, id_col: str, order: list | None, start: int) -> Dat
     if order:
         n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return _numbered(df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True), id_col, start)
+
+
+def ids_in_place(df: DataFrame, id_col: str, start: int) -> DataFrame:
+    """Number rows start+1 .. start+n where they are.
+
+    `df` must follow from a checkpoint row by row, without a shuffle, so that it is the same every time.
+    """
+    return _numbered(df.withColumn("_mid", F.monotonically_increasing_id()), id_col, start)
+
+
+def _numbered(ranged: DataFrame, id_col: str, start: int) -> DataFrame:
     part = F.shiftright(F.col("_mid"), _POS_BITS)
     counts = {int(row["_p"]): int(row["count"]) for row in ranged.groupBy(part.alias("_p")).count().collect()}
     offsets = list(accumulate((counts.get(p, 0) for p in range(max(counts, default=0))), initial=start))
@@ -158,14 +170,18 @@ def lookup(df: DataFrame) -> DataFrame:
     Spark judges a table by its compressed files, so that it may take millions of parsed rows for the
     smaller side, and collect those in the driver. The rows of `df` are counted instead.
     """
-    few = df.count() <= _broadcast_rows(df.sparkSession, len(df.columns))
-    return F.broadcast(df) if few else df.hint("merge")
+    return F.broadcast(df) if is_small(df) else df.hint("merge")
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether `lookup` broadcasts `df`, so that a join with it leaves the other side's rows where they are."""
+    return df.count() <= _broadcast_rows(df.sparkSession, len(df.columns))
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key: str | None = None) -> DataFrame:
     """Batch rows whose key has no stored row, NULL equal to NULL (a left anti join).
 
-    One pass over the batch's distinct keys gives their number and, for
+    One pass over the batch gives the approximate number of its keys and, for
     `range_key` (a date column of the key), their smallest and largest value.
     The stored scan is then limited to that range and to NULLs, which skips
     all other partitions where `stored` has its `week_start`, and row groups by
@@ -175,26 +191,54 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str], range_key:
     Otherwise the stored keys are de-duplicated map-side and merged with the batch,
     as their compressed files say little about how many they are.
     """
+    existing, few = _stored_near(batch, stored, keys, range_key)
+    existing = existing.distinct()
+    return batch.join(F.broadcast(existing) if few else existing.hint("merge"), _equals_stored(keys), "left_anti")
+
+
+def items_not_stored(
+    batch: DataFrame, stored: DataFrame, keys: list[str], items: str, fields: list[str], range_key: str | None = None
+) -> DataFrame:
+    """Batch rows with only those structs in the array `items` that are not stored.
+
+    An item is stored if some stored row has the row's `keys`, NULL equal to NULL, and the item's
+    `fields`, which are never NULL in an item. Rows without any item left are dropped. Batch rows meet
+    the stored ones whole, not once for each item; otherwise this works as `not_stored`.
+    """
+    existing, few = _stored_near(batch, stored, keys, range_key, fields)
+    if not few:
+        existing = existing.repartition(*[f"_s_{k}" for k in keys])
+    existing = existing.groupBy(*[f"_s_{k}" for k in keys]).agg(F.collect_set(F.struct(*fields)).alias("_stored"))
+    met = batch.join(F.broadcast(existing) if few else existing.hint("merge"), _equals_stored(keys), "left")
+    new = F.filter(items, lambda i: ~F.coalesce(F.array_contains("_stored", F.struct(*[i[f].alias(f) for f in fields])), F.lit(False)))
+    return met.withColumn(items, new).select(*batch.columns).filter(F.size(items) > 0)
+
+
+def _equals_stored(keys: list[str]) -> list[Column]:
+    return [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
+
+
+def _stored_near(
+    batch: DataFrame, stored: DataFrame, keys: list[str], range_key: str | None, fields: Sequence[str] = ()
+) -> tuple[DataFrame, bool]:
+    """Stored keys (as `_s_<key>`, with `fields`) that the batch may have, and whether they are few."""
     spark = batch.sparkSession
-    wanted = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
-    stats = [F.count(F.lit(1)).alias("n")]
+    stats = [F.approx_count_distinct(F.xxhash64(*keys)).alias("n")]
     if range_key:
-        stats += [F.min(f"_b_{range_key}").alias("lo"), F.max(f"_b_{range_key}").alias("hi")]
-    info = wanted.agg(*stats).first()
+        stats += [F.min(range_key).alias("lo"), F.max(range_key).alias("hi")]
+    info = batch.agg(*stats).first()
     if range_key and info["lo"] is not None and "week_start" in stored.columns:
         week = F.col("week_start")
         stored = stored.filter(week.between(F.date_trunc("week", F.lit(info["lo"])).cast("date"), info["hi"]) | (week == NO_WEEK))
-    existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    existing = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *fields)
     if range_key and info["lo"] is not None:
         c = F.col(f"_s_{range_key}")
         existing = existing.filter(c.between(info["lo"], info["hi"]) | c.isNull())
     few = info["n"] <= _broadcast_rows(spark, len(keys))
     if few:
-        cut = [F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys]
-        existing = existing.join(F.broadcast(wanted), cut, "left_semi")
-    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    existing = existing.distinct()
-    return batch.join(F.broadcast(existing) if few else existing.hint("merge"), cond, "left_anti")
+        wanted = batch.select(*keys).distinct()
+        existing = existing.join(F.broadcast(wanted), _equals_stored(keys), "left_semi")
+    return existing, few
 
 
 def first_arrivals(batch: DataFrame, keys: list[str], seq: str | None) -> DataFrame:

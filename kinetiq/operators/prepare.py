@@ -19,8 +19,8 @@ REP_PIECE = r"^[+-]?[0-9]+(\.0+)?$"
 def keep_started_sheets(rows: DataFrame, col: str) -> DataFrame:
     """Drop every row of a sheet whose first row (smallest _row) has a NULL `col`.
 
-    The first row of each sheet is found with an aggregate (map-side combined),
-    then semi-joined back, so a huge sheet is never sorted inside one task.
+    The first row of each sheet is found with an aggregate, then semi-joined back, so
+    a huge sheet is never sorted inside one task.
     """
     started = rows.groupBy(*SHEET).agg(
         F.min_by(F.col(col).isNotNull(), F.col("_row")).alias("_started")
@@ -38,12 +38,12 @@ def _names(df: DataFrame) -> DataFrame:
 def clean_weigh_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weigh-in sheet rows of started sheets with a weight, Week and split names.
 
-    Rows are spread by their full lineage, so one very large sheet still
-    fills every core; the first-row check is a map-side combined aggregate.
+    Rows are spread by sheet, of which there are many. The search for each sheet's
+    first row and the join with it then find them in place and shuffle nothing more.
     NaN counts as NULL in every number column. `keep` carries extra input
     columns (such as _modified) through to the output.
     """
-    r = spread(rows, *LINEAGE).withColumns({c: nan_to_null(F.col(c)) for c in WEIGH_NUMBERS})
+    r = spread(rows, *SHEET).withColumns({c: nan_to_null(F.col(c)) for c in WEIGH_NUMBERS})
     r = keep_started_sheets(r, "Weight").filter(F.col("Weight").isNotNull())
     r = _names(r).withColumn("Week", int_token(F.col("_sheet"), 1))
     return r.select(
@@ -54,7 +54,7 @@ def clean_weigh_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def clean_training_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training sheet rows of started sheets with a date, Week and split names."""
-    r = spread(rows, *LINEAGE).withColumn("Weight", nan_to_null(F.col("Weight")))
+    r = spread(rows, *SHEET).withColumn("Weight", nan_to_null(F.col("Weight")))
     r = keep_started_sheets(r, "Date").filter(F.col("Date").isNotNull())
     r = _names(r).withColumn("Week", int_token(F.col("_sheet"), 1))
     return r.select(
@@ -85,27 +85,38 @@ def explode_reps(clean: DataFrame) -> DataFrame:
     set. A row with any unreadable entry, or NULL reps, gives no sets.
     Number_of_Sets is ignored.
     """
-    cols = [c for c in clean.columns if c != "Reps"]
-    exploded = clean.filter(reps_readable(F.col("Reps"))).select(
-        *cols, F.posexplode(rep_pieces(F.col("Reps"))).alias("_pos", "_piece")
-    )
-    return exploded.filter(F.col("_piece") != "").select(
-        *cols,
-        (F.col("_pos") + 1).cast("int").alias("Set"),
-        rep_number(F.col("_piece")).alias("Reps"),
-    )
+    return explode_listed(list_sets(clean))
 
 
-def with_set_targets(sets: DataFrame, targets: DataFrame) -> DataFrame:
-    """Exploded sets with RepTarget, RPE and RestPeriodSeconds of their sheet row.
+def list_sets(clean: DataFrame) -> DataFrame:
+    """Rows with at least one set, and `sets`, their (Set, Reps) in a list, in place of Reps.
 
-    `targets` has Rep_Target, RPE and Rest_Seconds per row of a sheet; without a row there, all
-    three are NULL. RPE lists one entry per set, of which only whole numbers count. It is returned
-    as a double, so that a number of any size can still be validated.
+    Rows are matched and shuffled in this form, as there are several times more sets than rows.
     """
+    entry = F.transform(rep_pieces(F.col("Reps")), lambda p, i: F.struct((i + 1).cast("int").alias("Set"), rep_number(p).alias("Reps")))
+    listed = clean.filter(reps_readable(F.col("Reps"))).withColumn("sets", F.filter(entry, lambda s: s["Reps"].isNotNull()))
+    return listed.drop("Reps").filter(F.size("sets") > 0)
+
+
+def explode_listed(rows: DataFrame) -> DataFrame:
+    """One row per set of rows that list theirs."""
+    return rows.select(*[c for c in rows.columns if c != "sets"], F.inline("sets"))
+
+
+def with_row_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Sheet rows with `_cells`, their Rep_Target, RPE and Rest_Seconds in `targets`, or NULL."""
     cells = targets.groupBy(*LINEAGE).agg(F.min(F.struct("Rep_Target", "RPE", "Rest_Seconds")).alias("_cells"))
+    return rows.join(cells, list(LINEAGE), "left")
+
+
+def with_set_targets(sets: DataFrame) -> DataFrame:
+    """Exploded sets with RepTarget, RPE and RestPeriodSeconds from the `_cells` of their sheet row.
+
+    RPE lists one entry per set, of which only whole numbers count. It is returned as a double, so
+    that a number of any size can still be validated.
+    """
     piece = F.get(rep_pieces(F.col("_cells.RPE")), F.col("Set") - 1)
-    return sets.join(cells, list(LINEAGE), "left").withColumns({
+    return sets.withColumns({
         "RepTarget": F.col("_cells.Rep_Target"),
         "RPE": F.when(piece.rlike(REP_PIECE), piece.try_cast("double")),
         "RestPeriodSeconds": F.col("_cells.Rest_Seconds"),

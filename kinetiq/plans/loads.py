@@ -30,6 +30,7 @@ LINEAGE = ["_file", "_sheet_idx", "_row"]
 WEIGH_KEY = ["UserID", "Date"]
 SET_KEY = ["UserID", "TrainingProgramID", "Date"]
 SLEEP_KEY = ["UserID", "CalendarDate", "SleepStartTimestampGMT"]
+SET_FIELDS = ["Set", "Reps"]
 SET_SORT = ["Date", "TrainingSplit", "Exercise", "Set"]
 
 Hook = Callable[[str], None] | None
@@ -135,6 +136,17 @@ def new_set_rows(
     return keys.first_arrivals(keys.not_stored(ok, stored, list(key), range_key=days), list(key), seq)
 
 
+def new_listed_sets(rows: DataFrame, stored: DataFrame, seq: str | None, key: Sequence[str]) -> DataFrame:
+    """As `new_set_rows`, for rows that still list their sets."""
+    of_row, of_set = [c for c in key if c not in SET_FIELDS], [c for c in key if c in SET_FIELDS]
+    if not of_set:
+        return new_set_rows(rows, stored, seq, key)
+    if seq or not of_row:
+        sets = new_set_rows(prepare.explode_listed(rows), stored, seq, key)
+        return sets.withColumn("sets", F.array(F.struct(*SET_FIELDS))).drop(*SET_FIELDS)
+    return keys.items_not_stored(rows, stored, of_row, "sets", of_set, range_key="Date" if "Date" in of_row else None)
+
+
 def training_workbook_load(
     wh: Warehouse, sheet_rows: DataFrame, members: DataFrame | None = None,
     seq: str | None = None, hook: Hook = None,
@@ -171,22 +183,28 @@ def load_sets(
             quality.rejected(validated).select(*LINEAGE, "User_name", "Date", "Reps", "Week", "reasons"),
         )
         members = members if members is not None else wh.table("members")
-        sets = prepare.explode_reps(quality.valid(validated).drop("reasons"))
-        ok = matching.resolve_training_rows(sets, members, wh.table("programs"))
+        ok = matching.resolve_training_rows(prepare.list_sets(quality.valid(validated)), members, wh.table("programs"))
         # Named and typed as stored, so that any column can be part of the key.
-        ok = ok.withColumnRenamed("Split", "TrainingSplit").withColumn("Weight", F.col("Weight").try_cast("decimal(6,2)"))
+        ok = ok.select(
+            *LINEAGE, "UserID", "TrainingProgramID", "Date", F.col("Split").alias("TrainingSplit"), "Exercise",
+            F.col("Weight").try_cast("decimal(6,2)").alias("Weight"), "Week", "sets", *_seq_cols(seq),
+        )
         # The key check reads the batch twice (its keys, then its rows).
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
-        new = new_set_rows(ok, wh.keys("workout_sets", key), seq, key)
+        new = new_listed_sets(ok, wh.keys("workout_sets", key), seq, key)
+        if targets is not None:
+            new = prepare.with_row_targets(new, targets)
+        # Brought together by week while there is one row for all sets of an exercise.
+        keys.ensure_checkpoint_dir(wh.spark)
+        new = prepare.explode_listed(wh.gather("workout_sets", new).checkpoint(eager=True))
         if targets is not None:
-            judged = quality.validate_set_targets(prepare.with_set_targets(new, targets)).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(judged)
+            judged = quality.validate_set_targets(prepare.with_set_targets(new))
             wh.quarantine("training_sets", quality.rejected(judged))
             new = quality.valid(judged).withColumn("RPE", F.col("RPE").cast("smallint")).drop("reasons")
-        new = keys.dense_ids(new, "ExerciseID", None, wh.max_id("workout_sets"))
+        new = keys.ids_in_place(new, "ExerciseID", wh.max_id("workout_sets"))
         rows = new.withColumn("exercise_order", F.lit(1).cast("smallint"))
-        appended["workout_sets"] = wh.append("workout_sets", rows, sort=SET_SORT)
+        appended["workout_sets"] = wh.append("workout_sets", rows, sort=SET_SORT, in_place=True)
         _done(hook, "workout_sets")
         return appended, new
     finally:

@@ -29,6 +29,8 @@ DATES = {"weigh_ins": "Date", "body_measures": "Date", "workout_sets": "Date", "
 IDS_PER_BLOCK = 1_000_000
 #: The partition of rows without an id.
 NO_BLOCK = -1
+#: Partitions for which a task keeps a file open. Only if it meets more does it sort its rows first.
+OPEN_FILES = 200
 
 
 def partition(table: str) -> tuple[str, Column]:
@@ -74,7 +76,7 @@ class Warehouse:
                     raise
         self._define(table, rows.schema if rows else WAREHOUSE[table][0])
         if rows:
-            self._insert(table, rows)
+            self._insert(table, rows, in_place=True)
             self._set(table, seeded_max_id=self.max_id(table))
 
     def _define(self, table: str, schema: StructType, suffix: str = "") -> None:
@@ -158,21 +160,30 @@ class Warehouse:
         return out
 
     # -- writes --------------------------------------------------------------------
-    def _insert(self, table: str, rows: DataFrame, sort: Sequence[str] = (), overwrite: bool = False) -> dict:
-        """Write rows to their partitions; returns how many, and which partitions they were."""
+    def _insert(self, table: str, rows: DataFrame, sort: Sequence[str] = (), overwrite: bool = False, in_place: bool = False) -> dict:
+        """Write rows to their partitions; returns how many, and which partitions they were.
+
+        With `in_place`, rows are written by the tasks that have them, which shuffles nothing. That suits
+        rows that lie by week or block of ids already, or come from a few large files.
+        """
         (column, value), key, before = partition(table), WAREHOUSE[table][1], self.max_id(table)
         seen = Observation()
-        # few files for each partition, but no single task for one that takes most of the rows
-        rows = rows.withColumn(column, value).hint("rebalance", column).sortWithinPartitions(column, *sort)
+        rows = rows.withColumn(column, value)
+        if not in_place:
+            # few files for each partition, but no single task for one that takes most of the rows
+            rows = rows.hint("rebalance", column)
+        if sort or not in_place:
+            rows = rows.sortWithinPartitions(column, *sort)
         rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(key).alias("max_id"), F.collect_set(column).alias("parts"))
         self._set(table, max_id="writing")
-        rows.write.insertInto(self.name(table), overwrite=overwrite)
+        with _setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+            rows.write.insertInto(self.name(table), overwrite=overwrite)
         found = seen.get
         self._set(table, max_id=max(before, found.get("max_id") or 0))
         return found
 
-    def append(self, table: str, df: DataFrame, sort: Sequence[str] = ()) -> int:
-        """Append rows; returns how many.
+    def append(self, table: str, df: DataFrame, sort: Sequence[str] = (), in_place: bool = False) -> int:
+        """Append rows; returns how many. `in_place` says that they lie by partition already (see `gather`).
 
         Columns that `df` lacks take their default. Rows without a value in a column declared to
         refuse that go to quarantine instead.
@@ -188,21 +199,27 @@ class Warehouse:
             (F.col(f.name) if f.name in given else F.expr(f.metadata.get("CURRENT_DEFAULT", "NULL"))).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ])
-        return int(self._insert(table, rows, sort).get("rows") or 0)
+        return int(self._insert(table, rows, sort, in_place=in_place).get("rows") or 0)
+
+    def gather(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` with those of a partition of `table` brought together, for an append in place."""
+        column, value = partition(table)
+        return rows.withColumn(column, value).hint("rebalance", column).drop(column)
 
     def parts_of(self, table: str, rows: DataFrame) -> list:
         """The partitions that `rows` of a table lie in: one value per week or block of ids."""
         return [row[0] for row in rows.select(partition(table)[1].alias("part")).distinct().collect()]
 
-    def overwrite(self, table: str, parts: Sequence, rows: DataFrame, sort: Sequence[str] = ()) -> None:
+    def overwrite(self, table: str, parts: Sequence, rows: DataFrame, sort: Sequence[str] = (), in_place: bool = False) -> None:
         """Make `rows` all that some partitions hold; other partitions stay as they are.
 
-        `rows` may read the table itself. Partitions left without rows are dropped.
+        `rows` may read the table itself, and if they still lie as they were read, they can be written
+        `in_place`. Partitions left without rows are dropped.
         """
         if not parts:
             return
         with _setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            found = self._insert(table, rows.select(self.schema(table).fieldNames()), sort, overwrite=True)
+            found = self._insert(table, rows.select(self.schema(table).fieldNames()), sort, overwrite=True, in_place=in_place)
         column, quote = partition(table)[0], "DATE" if table in DATES else ""
         for part in set(parts).difference(found.get("parts") or ()):
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {quote}'{part}')")
