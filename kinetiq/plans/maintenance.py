@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetiq.operators import quality
-from kinetiq.operators.keys import ensure_checkpoint_dir
+from kinetiq.operators.keys import ensure_checkpoint_dir, is_small, lookup
 from kinetiq.plans.tables import Warehouse, partition
 from kinetiq.schemas import WAREHOUSE
 
@@ -65,11 +65,13 @@ def cascade_delete_members(wh: Warehouse, doomed: DataFrame) -> list[tuple[str,
 
 def delete_rows(wh: Warehouse, table: str, ids: DataFrame, key: str, order: str) -> int:
     """Delete the rows whose `key` is in `ids`; returns how many. Other weeks' files stay."""
-    found = wh.table(table).join(ids, key, "left_semi")
-    deleted = found.count()
-    parts = wh.parts_of(table, found) if deleted else []
-    wh.overwrite(table, parts, wh.table(table, parts).join(ids, key, "left_anti"), sort=[order])
-    return deleted
+    in_place, ids = is_small(ids), lookup(ids)
+    found = wh.table(table).join(ids, key, "left_semi").groupBy(partition(table)[1].alias("part")).count().collect()
+    parts = [row["part"] for row in found]
+    rest = wh.table(table, parts).join(ids, key, "left_anti")
+    # rows that stay where they were read are in order already
+    wh.overwrite(table, parts, rest, sort=[] if in_place else [order], in_place=in_place)
+    return sum(row["count"] for row in found)
 
 
 def unused_programs(programs: DataFrame, workout_sets: DataFrame, weeks: tuple[int, int]) -> DataFrame:
