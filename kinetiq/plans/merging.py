@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.functions import squeeze_ws
-from kinetiq.operators.keys import ensure_checkpoint_dir, stored_member_names
+from kinetiq.operators.keys import ensure_checkpoint_dir, is_small, lookup, stored_member_names
 from kinetiq.plans.maintenance import delete_rows
 from kinetiq.plans.tables import DATES, Warehouse
 
@@ -47,6 +47,7 @@ def merge_duplicates(wh: Warehouse) -> DataFrame:
         "member": same_members(wh.table("members")).checkpoint(eager=True),
         "program": same_programs(wh.table("programs")).checkpoint(eager=True),
     }
+    in_place = all(is_small(ids) for ids in doubles.values())
     moved = []
     for table, date in DATES.items():
         parts: set = set()
@@ -55,7 +56,7 @@ def merge_duplicates(wh: Warehouse) -> DataFrame:
             facts = wh.table(table)
             if key not in facts.columns:
                 continue
-            ids = doubles[dimension].select(F.col("removed_id").alias(key), F.col("kept_id").alias(f"_{key}"))
+            ids = lookup(doubles[dimension].select(F.col("removed_id").alias(key), F.col("kept_id").alias(f"_{key}")))
             found = facts.join(ids, key, "left_semi")
             counts = found.groupBy(F.col(key).alias("removed_id")).count()
             moved.append(counts.select(F.lit(dimension).alias("dimension"), "removed_id", "count").checkpoint(eager=True))
@@ -64,7 +65,8 @@ def merge_duplicates(wh: Warehouse) -> DataFrame:
         rows = wh.table(table, list(parts))
         for key, ids in to_kept.items():
             rows = rows.join(ids, key, "left").withColumn(key, F.coalesce(f"_{key}", key)).drop(f"_{key}")
-        wh.overwrite(table, list(parts), rows, sort=[date])
+        # rows that stay where they were read are in order already
+        wh.overwrite(table, list(parts), rows, sort=[] if in_place else [date], in_place=in_place)
     for dimension, (table, key) in DIMENSIONS.items():
         delete_rows(wh, table, doubles[dimension].select(F.col("removed_id").alias(key)), key, key)
     facts_moved = reduce(DataFrame.unionByName, moved).groupBy("dimension", "removed_id").agg(F.sum("count").alias("facts_moved"))
