@@ -6,17 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode-aware white space, so that tabs, newlines and no-break spaces count.
-_WS = r"(?U)\s"
+WS = r"(?U)\s"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (F.trim only removes blanks)."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(c, rf"^{WS}+|{WS}+$", "")
 
 
 def squeeze_ws(c: Column) -> Column:
     """Strip, then turn every inner run of white space into one blank."""
-    return F.regexp_replace(strip_ws(c), rf"{_WS}+", " ")
+    return F.regexp_replace(strip_ws(c), rf"{WS}+", " ")
 
 
 def first_token(name: Column) -> Column:
@@ -33,7 +33,7 @@ def rest_tokens(name: Column) -> Column:
 
 def int_token(c: Column, n: int) -> Column:
     """The n-th (0-based) white-space-separated token as an integer, NULL if absent or not an integer."""
-    tok = F.get(F.split(strip_ws(c), rf"{_WS}+"), F.lit(n))
+    tok = F.get(F.split(strip_ws(c), rf"{WS}+"), F.lit(n))
     return F.when(tok.rlike(r"^[+-]?[0-9]+$"), tok.try_cast("int"))
 
 

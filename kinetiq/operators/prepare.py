@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetiq.sources.tables import spread
-from kinetiq.functions import first_token, int_token, nan_to_null, rest_tokens, squeeze_ws, strip_ws
+from kinetiq.functions import WS, first_token, int_token, nan_to_null, rest_tokens, squeeze_ws, strip_ws
 
 SHEET = ("_file", "_sheet_idx")
 LINEAGE = ("_file", "_sheet_idx", "_row")
 WEIGH_NUMBERS = ("Height", "Weight", "Waist", "Arm", "Neck", "Chest")
 
 # A rep entry that reads as a whole number: an integer, or a decimal with a zero fraction ("8.0").
-REP_PIECE = r"^[+-]?[0-9]+(\.0+)?$"
+_WHOLE = r"[+-]?[0-9]+(?:\.0+)?"
+REP_PIECE = rf"^{_WHOLE}$"
+# Such entries or empty ones, with commas between them.
+REPS_CELL = rf"^{WS}*+(?:{_WHOLE}{WS}*+)?+(?:,{WS}*+(?:{_WHOLE}{WS}*+)?+)*+$"
 
 
 def keep_started_sheets(rows: DataFrame, col: str) -> DataFrame:
@@ -68,14 +71,20 @@ def rep_pieces(reps: Column) -> Column:
     return F.transform(F.split(reps, ","), lambda p: strip_ws(p))
 
 
-def rep_number(piece: Column) -> Column:
-    """An entry as a whole number; NULL if it isn't one, or is too large for a column of reps."""
-    return F.when(piece.rlike(REP_PIECE), F.regexp_replace(piece, r"\.0+$", "").try_cast("int"))
+def rep_numbers(reps: Column) -> Column:
+    """The entries of a reps cell as whole numbers, NULL where an entry is empty.
+
+    NULL for a cell with any other entry that isn't a whole number, or is too large for a column of
+    reps. A cell is checked and tidied as a whole, which is much faster than entry by entry.
+    """
+    entries = F.split(F.regexp_replace(reps, rf"{WS}+|\.0+", ""), ",")
+    fits = F.forall(entries, lambda e: (e == "") | e.try_cast("int").isNotNull())
+    return F.when(reps.rlike(REPS_CELL) & (~reps.rlike("[0-9]{10}") | fits), entries.try_cast("array<int>"))
 
 
-def reps_readable(reps: Column) -> Column:
-    """True when every non-empty entry reads as a whole number; NULL for NULL reps."""
-    return F.forall(rep_pieces(reps), lambda p: (p == "") | rep_number(p).isNotNull())
+def with_rep_numbers(clean: DataFrame) -> DataFrame:
+    """Training rows with `_numbers`, the `rep_numbers` of their Reps, which several steps read."""
+    return clean if "_numbers" in clean.columns else clean.withColumn("_numbers", rep_numbers(F.col("Reps")))
 
 
 def explode_reps(clean: DataFrame) -> DataFrame:
@@ -93,9 +102,9 @@ def list_sets(clean: DataFrame) -> DataFrame:
 
     Rows are matched and shuffled in this form, as there are several times more sets than rows.
     """
-    entry = F.transform(rep_pieces(F.col("Reps")), lambda p, i: F.struct((i + 1).cast("int").alias("Set"), rep_number(p).alias("Reps")))
-    listed = clean.filter(reps_readable(F.col("Reps"))).withColumn("sets", F.filter(entry, lambda s: s["Reps"].isNotNull()))
-    return listed.drop("Reps").filter(F.size("sets") > 0)
+    entry = F.transform("_numbers", lambda n, i: F.struct((i + 1).cast("int").alias("Set"), n.alias("Reps")))
+    listed = with_rep_numbers(clean).withColumn("sets", F.filter(entry, lambda s: s["Reps"].isNotNull()))
+    return listed.drop("Reps", "_numbers").filter(F.size("sets") > 0)
 
 
 def explode_listed(rows: DataFrame) -> DataFrame:

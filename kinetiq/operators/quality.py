@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinetiq.functions import as_decimal, strip_ws
 from kinetiq.operators.body import body_fat_expr
 from kinetiq.operators.keys import lookup
-from kinetiq.operators.prepare import rep_number, rep_pieces
+from kinetiq.operators.prepare import with_rep_numbers
 from kinetiq.schemas import WAREHOUSE
 
 NAME_LIMIT = 100
@@ -63,7 +63,7 @@ def validate_weigh_rows(clean: DataFrame) -> DataFrame:
 
 def training_row_rules(clean: DataFrame) -> dict[str, Column]:
     f = F.col
-    wrong = F.exists(rep_pieces(f("Reps")), lambda p: (p != "") & F.coalesce(rep_number(p) < 0, F.lit(True)))
+    wrong = f("Reps").isNotNull() & (f("_numbers").isNull() | (F.array_min("_numbers") < 0))
     return {
         "name": f("LastName").isNull() | _too_long(f("FirstName"), NAME_LIMIT) | _too_long(f("LastName"), NAME_LIMIT),
         "week": f("Week").isNull() | (f("Week") < 1),
@@ -77,7 +77,8 @@ def training_row_rules(clean: DataFrame) -> dict[str, Column]:
 
 def validate_training_rows(clean: DataFrame) -> DataFrame:
     """Every cleaned training row with the sorted list of rules it breaks."""
-    return clean.withColumn("reasons", reasons(training_row_rules(clean)))
+    rows = with_rep_numbers(clean)
+    return rows.withColumn("reasons", reasons(training_row_rules(rows))).select(*clean.columns, "reasons")
 
 
 def validate_set_targets(sets: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def test_explode_sets_positions_and_unreadable_rows(spark):
     assert got == [(1, 1, 10), (1, 2, 8), (2, 1, 8), (2, 3, 6), (8, 1, 12)]
 
 
+def test_rep_cells_are_read_as_a_whole(spark):
+    # Made-up cells: odd blanks, signs, empty entries, and numbers at the limit of a column of reps.
+    cells = {
+        "\t8\u00a0,+9.00,\n": [8, 9, None], "": [None], "-1": [-1], "2147483647,00000000000012": [2147483647, 12],
+        "5,2147483648": None, "1 2": None, "8.5": None, "8 .0": None, None: None,
+    }
+    rows = spark.createDataFrame([(c,) for c in cells], "Reps string")
+    assert {r["Reps"]: r["_numbers"] for r in prepare.with_rep_numbers(rows).collect()} == cells
+
+
 def test_unstarted_sheet_is_dropped_whole(spark):
     rows = [
         ("Week 41", 0, 1, "Ana Orv", None, "10"),
