@@ -169,35 +169,40 @@ def load_sets(
     `targets` fills RepTarget, RPE and RestPeriodSeconds; sets with values out of range there are
     quarantined, one by one.
     """
-    clean = prepare.clean_training_rows(sheet_rows, keep=_seq_cols(seq)).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [clean]
+    clean = prepare.with_rep_numbers(prepare.clean_training_rows(sheet_rows, keep=_seq_cols(seq)))
+    # Judged once: read for new programmes, for the quarantine and for the sets.
+    validated = quality.validate_training_rows(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [validated]
     try:
         appended = {}
-        new_programs = keys.build_programs(clean, wh.table("programs"), seq)
+        new_programs = keys.build_programs(validated, wh.table("programs"), seq)
         appended["programs"] = wh.append("programs", new_programs, sort=["TrainingProgramID"])
         _done(hook, "programs")
 
-        validated = quality.validate_training_rows(clean)
         wh.quarantine(
             "training_sheet_rows",
             quality.rejected(validated).select(*LINEAGE, "User_name", "Date", "Reps", "Week", "reasons"),
         )
         members = members if members is not None else wh.table("members")
-        ok = matching.resolve_training_rows(prepare.list_sets(quality.valid(validated)), members, wh.table("programs"))
+        performed = quality.valid(validated).filter(F.array_max("_numbers").isNotNull())
+        ok = matching.resolve_training_rows(performed, members, wh.table("programs"))
         # Named and typed as stored, so that any column can be part of the key.
         ok = ok.select(
             *LINEAGE, "UserID", "TrainingProgramID", "Date", F.col("Split").alias("TrainingSplit"), "Exercise",
-            F.col("Weight").try_cast("decimal(6,2)").alias("Weight"), "Week", "sets", *_seq_cols(seq),
+            F.col("Weight").try_cast("decimal(6,2)").alias("Weight"), "Week", "_numbers", *_seq_cols(seq),
         )
         # The key check reads the batch twice (its keys, then its rows).
         ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(ok)
-        new = new_listed_sets(ok, wh.keys("workout_sets", key), seq, key)
+        # Plain numbers take less room in a shuffle than sets, which only a finer key needs here.
+        listed = prepare.list_sets(ok) if set(key).intersection(SET_FIELDS) else ok
+        new = new_listed_sets(listed, wh.keys("workout_sets", key), seq, key)
         if targets is not None:
             new = prepare.with_row_targets(new, targets)
         # Brought together by week while there is one row for all sets of an exercise.
         keys.ensure_checkpoint_dir(wh.spark)
-        new = prepare.explode_listed(wh.gather("workout_sets", new).checkpoint(eager=True))
+        new = wh.gather("workout_sets", new).checkpoint(eager=True)
+        new = prepare.explode_listed(new if "sets" in new.columns else prepare.list_sets(new))
         if targets is not None:
             judged = quality.validate_set_targets(prepare.with_set_targets(new))
             wh.quarantine("training_sets", quality.rejected(judged))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -74,6 +75,16 @@ def test_new_sets_are_found_while_rows_list_them(spark, threshold):
     assert found == {(1, "Dip", 2, 6), (1, None, 1, 7), (1, None, 3, 9), (2, "Dip", 1, 3)}
 
 
+def test_sets_are_shuffled_as_plain_numbers(spark, warehouse, monkeypatch):
+    day = dt.datetime(2026, 1, 1)
+    sheet = [("f.xlsx", "Week 1", 0, 1, day, "Bo Ray", "Base", day.date(), "A", "Dip", 3, 5.0, "8, ,6.0")]  # made up for the test
+    shuffled, gather = [], Warehouse.gather
+    monkeypatch.setattr(Warehouse, "gather", lambda self, table, rows: shuffled.append(dict(rows.dtypes)) or gather(self, table, rows))
+    _, sets = loads.load_sets(warehouse, spark.createDataFrame(sheet, TRAINING_SHEET_ROWS))
+    assert [types.get("_numbers") for types in shuffled] == ["array<int>"] and "sets" not in shuffled[0]
+    assert {(r["UserID"], r["Set"], r["Reps"]) for r in sets.collect()} == {(3, 1, 8), (3, 3, 6)}
+
+
 def test_cleaning_shuffles_sheet_rows_once(spark, tmp_path):
     path, before = str(tmp_path / "rows"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.createDataFrame([], TRAINING_SHEET_ROWS).write.parquet(path)
