@@ -41,11 +41,13 @@ def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
         return b"", []
     wide = ids >> _PAYLOAD != 0
     best = np.full(n, 13, np.int64)
+    narrow = ids.astype(np.uint32) if ids.max() < 1 << 32 else ids  # half as much to go through
     for selector in range(12, -1, -1):
         count = int(COUNTS[selector])
         if count > n:
             break
-        over = np.concatenate(([0], np.cumsum(ids >> WIDTHS[selector] != 0)))
+        over = np.zeros(n + 1, np.int32)
+        np.cumsum(narrow >= narrow.dtype.type(1 << int(WIDTHS[selector])), out=over[1:])
         fits = over[count:] == over[:-count]
         if not fits.any():
             break  # shorter widths fit even fewer ids
@@ -124,7 +126,7 @@ class CachedEncoder:
         self._merged = self._tokenizer.model.tokenize
         self._characters = dict(enumerate(byte_characters()))
         added = [] if plain else [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self._special = [content for content in added if content]
         self._max_pieces = max_pieces
         self._known: dict[str, bytes] = {}  # ids of pieces, without the blank that each begins with
         self._runs: dict[str, bytes] = {}
@@ -133,7 +135,7 @@ class CachedEncoder:
         """The ids of each text, worked out for about ``GROUP_CHARS`` characters at a time."""
         group, size = [], 0
         for text in texts:
-            if self._special.search(text):
+            if any(content in text for content in self._special):
                 group.append([text])
             else:  # blanks after white space may belong to one token with it
                 group.append(self._AFTER_WORD.split(text) if re.search(r"\s ", text) else text.split(" "))
